@@ -1,0 +1,20 @@
+"""Joins whose strategy depends on a measured size.
+
+A side is broadcast only after counting it: below the limit every task gets a copy and the
+large side is not shuffled; above it the join is left to Catalyst (sort-merge or shuffled
+hash join, with adaptive skew handling).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def join_checked(large: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join ``large`` to ``small``, broadcasting ``small`` only when it has at most ``max_rows`` rows."""
+    if small.count() <= max_rows:
+        small = F.broadcast(small)
+    return large.join(small, on, how)
