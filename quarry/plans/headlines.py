@@ -64,11 +64,14 @@ def concat_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return add_all_news(distinct_headlines(spark, data_dir)).select(*KEY, "label", "all_news")
 
 
-CONCAT_TEXT_SQL = (
-    "SELECT DISTINCT feed_id, news_date, label, concat_ws(' ', "
-    + ", ".join(f"coalesce(top{i}, ' ')" for i in range(1, 26))
-    + ") AS all_news FROM daily_headlines"
+# DuckDB expressions for the joined text and its words, shared by the reference SQL.
+ALL_NEWS_SQL = "concat_ws(' ', " + ", ".join(f"coalesce(top{i}, ' ')" for i in range(1, 26)) + ")"
+_PUNCT_SQL = ASCII_PUNCTUATION.replace("'", "''")
+WORDS_SQL = (
+    "list_filter(string_split(translate(TEXT, '" + _PUNCT_SQL + "', '" + " " * len(ASCII_PUNCTUATION) + "'), ' '), "
+    "lambda w: length(w) >= 2)"
 )
+CONCAT_TEXT_SQL = f"SELECT DISTINCT feed_id, news_date, label, {ALL_NEWS_SQL} AS all_news FROM daily_headlines"
 
 
 def tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,11 +79,9 @@ def tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return add_words(add_all_news(distinct_headlines(spark, data_dir))).select(*KEY, "label", "words")
 
 
-_PUNCT_SQL = ASCII_PUNCTUATION.replace("'", "''")
 TOKENS_SQL = (
     f"WITH t AS ({CONCAT_TEXT_SQL})\n"
-    "SELECT feed_id, news_date, label, list_filter(string_split(translate(all_news, "
-    f"'{_PUNCT_SQL}', '{' ' * len(ASCII_PUNCTUATION)}'), ' '), lambda w: length(w) >= 2) AS words FROM t"
+    f"SELECT feed_id, news_date, label, {WORDS_SQL.replace('TEXT', 'all_news')} AS words FROM t"
 )
 
 
