@@ -66,30 +66,20 @@ def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """n, mean, sample stddev (NULL below two values), min and max as double, per column; one scan.
 
     NULLs are skipped. Columns: column_name, n, mean, stddev, min_value, max_value.
+    Each row is unpivoted into one (column, value) entry per column and the statistics are a
+    grouped aggregate over those entries: a narrow aggregate that stays in generated code
+    however many columns are described, with a partial result of one row per column per task.
     """
-    aggs = []
-    for i, c in enumerate(columns):
-        x = F.col(c).cast("double")
-        aggs += [
-            F.count(x).alias(f"_n{i}"),
-            F.avg(x).alias(f"_m{i}"),
-            F.stddev_samp(x).alias(f"_s{i}"),
-            F.min(x).alias(f"_lo{i}"),
-            F.max(x).alias(f"_hi{i}"),
-        ]
-    row = df.agg(*aggs)
-    entries = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.col(f"_n{i}").alias("n"),
-            F.col(f"_m{i}").alias("mean"),
-            F.col(f"_s{i}").alias("stddev"),
-            F.col(f"_lo{i}").alias("min_value"),
-            F.col(f"_hi{i}").alias("max_value"),
-        )
-        for i, c in enumerate(columns)
-    ]
-    return _unpivot_row(row, entries)
+    entries = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in columns])
+    long = df.select(F.inline(entries))
+    stats = long.groupBy("column_name").agg(
+        F.count("v").alias("n"),
+        F.avg("v").alias("mean"),
+        F.stddev_samp("v").alias("stddev"),
+        F.min("v").alias("min_value"),
+        F.max("v").alias("max_value"),
+    )
+    return stats
 
 
 def _as_text(df: DataFrame, name: str, value: Column) -> Column:
@@ -192,26 +182,24 @@ def correlation_pairs(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson r of every pair (a before b), over the rows where both are non-NULL; one scan.
 
     Columns: col_a, col_b, n_pairs, r. r is NULL for fewer than two rows or a constant column.
-    The sums are accumulated per pair, so each pair uses exactly its own complete rows.
+    Each row contributes one (pair, x, y) entry per pair; ``corr`` skips entries where either
+    value is NULL, so every pair uses exactly its own complete rows. The grouped form keeps
+    the aggregate narrow (and in generated code) for any number of columns.
     """
     pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1 :]]
-    aggs = []
-    for k, (a, b) in enumerate(pairs):
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        x = F.when(both, F.col(a).cast("double"))
-        y = F.when(both, F.col(b).cast("double"))
-        aggs += [F.count_if(both).alias(f"_n{k}"), F.corr(x, y).alias(f"_r{k}")]
-    row = df.agg(*aggs)
-    entries = [
-        F.struct(
-            F.lit(a).alias("col_a"),
-            F.lit(b).alias("col_b"),
-            F.col(f"_n{k}").alias("n_pairs"),
-            F.when(~F.isnan(F.col(f"_r{k}")), F.col(f"_r{k}")).alias("r"),
-        )
-        for k, (a, b) in enumerate(pairs)
-    ]
-    return _unpivot_row(row, entries)
+    entries = F.array(
+        *[
+            F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
+                     F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
+            for a, b in pairs
+        ]
+    )
+    long = df.select(F.inline(entries))
+    stats = long.groupBy("col_a", "col_b").agg(
+        F.count_if(F.col("x").isNotNull() & F.col("y").isNotNull()).alias("n_pairs"),
+        F.corr("x", "y").alias("r"),
+    )
+    return stats.select("col_a", "col_b", "n_pairs", F.when(~F.isnan("r"), F.col("r")).alias("r"))
 
 
 def prune_correlated(

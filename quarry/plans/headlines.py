@@ -85,6 +85,17 @@ TOKENS_SQL = (
 )
 
 
+def tokens_python_udf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same words as :func:`tokens`, computed by vectorised Python UDFs instead of native expressions.
+
+    Kept for plugging in custom text logic; Arrow batches carry the text to Python and back.
+    """
+    from quarry.operators.udfs import strip_punctuation_udf, tokenize_udf
+
+    rows = add_all_news(distinct_headlines(spark, data_dir))
+    return rows.select(*KEY, "label", tokenize_udf(strip_punctuation_udf("all_news")).alias("words"))
+
+
 def stopword_bigrams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adjacent pairs of each distinct row's words after removing English stop words."""
     return bigram_rows(distinct_headlines(spark, data_dir)).select(*KEY, "label", "bigrams")

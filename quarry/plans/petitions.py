@@ -681,3 +681,37 @@ EXPORT_BY_YEAR_SQL = """
 SELECT "year", CAST(count(*) AS BIGINT) AS n_rows, CAST(count(DISTINCT case_id) AS BIGINT) AS n_case_ids
 FROM visa_petitions GROUP BY "year"
 """
+
+
+# ---------------------------------------------------------------- SQL text over a named view
+
+# Spark SQL for the flagship report over a named view of the raw petitions.
+TOP_EMPLOYERS_VIEW_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY certified_count DESC, employer_name) AS INT) AS rank,
+       employer_name, certified_count
+FROM (SELECT employer_name, count(employer_name) AS certified_count
+      FROM {view}
+      WHERE case_status = 'CERTIFIED' AND employer_name IS NOT NULL
+      GROUP BY employer_name
+      ORDER BY certified_count DESC, employer_name
+      LIMIT {k})
+"""
+
+
+def top_certified_employers_sql(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The flagship report written as SQL text over a global view of the raw petitions.
+
+    Catalyst plans the text exactly as it plans the DataFrame form: the filter reaches the
+    scan, the count aggregates partially and the ordered limit is a top-k.
+    """
+    from quarry.sources.files import register_view
+
+    view = register_view(raw_petitions(spark, data_dir), "visa_petitions", global_view=True)
+    return spark.sql(TOP_EMPLOYERS_VIEW_SQL.format(view=view, k=int(k)))
+
+
+def read_petitions_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Petitions exported as CSV (header, quoted text, microsecond ISO timestamps), read with the declared schema."""
+    from quarry.sources.files import scan_csv
+
+    return scan_csv(spark, path, tables.PETITIONS_RAW_SCHEMA, multi_line=True)
