@@ -44,3 +44,82 @@ def test_matches_reference_sql(spark, job, sql, folder):
 
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_same_rows(job(spark, data_dir), sql, data_dir)
+
+
+def _exact(spark, data_dir, sql):
+    from compare import duckdb_rows
+
+    return duckdb_rows(sql, data_dir)[1]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_heavy_employers_within_bounds(spark, folder):
+    import os
+
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    exact = dict(_exact(spark, data_dir, "SELECT employer_name, count(*) FROM visa_petitions WHERE employer_name IS NOT NULL GROUP BY 1"))
+    n = sum(exact.values())
+    got = {r.employer_name: r.est_count for r in P.heavy_employers_approx(spark, data_dir).collect()}
+    assert {e for e, c in exact.items() if c >= 0.01 * n} <= set(got)
+    assert all(exact[e] >= 0.005 * n and abs(c - exact[e]) <= 0.001 * n for e, c in got.items())
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_distinct_within_five_percent(spark, folder):
+    import os
+
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    sql = f"""WITH {P.TYPED_PETITIONS_SQL[1:]}
+      SELECT "year", count(*), count(DISTINCT employer_name) FROM typed WHERE "year" IS NOT NULL GROUP BY 1
+      UNION ALL SELECT NULL, count(*), count(DISTINCT employer_name) FROM typed"""
+    exact = {r[0]: (r[1], r[2]) for r in _exact(spark, data_dir, sql)}
+    got = {r.year: (r.n_rows, r.approx_employers) for r in P.approx_distinct_employers(spark, data_dir).collect()}
+    assert got.keys() == exact.keys()
+    for y, (n, d) in exact.items():
+        assert got[y][0] == n and abs(got[y][1] - d) <= 0.05 * d
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_wage_quantiles_rank_error(spark, folder):
+    import math
+    import os
+
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    sql = f"""WITH {P.TYPED_PETITIONS_SQL[1:]}
+      SELECT "year", list(prevailing_wage ORDER BY prevailing_wage) FROM typed
+      WHERE case_status = 'CERTIFIED' AND "year" IS NOT NULL AND prevailing_wage IS NOT NULL GROUP BY 1"""
+    wages = {r[0]: r[1] for r in _exact(spark, data_dir, sql)}
+    for r in P.wage_quantiles_by_year(spark, data_dir).collect():
+        w = wages[r.year]
+        assert r.n_wages == len(w)
+        for q, v in ((0.5, r.wage_p50), (0.9, r.wage_p90)):
+            target = math.ceil(q * len(w))
+            ranks = [i + 1 for i, x in enumerate(w) if x == v]
+            assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * len(w) + 1
+
+
+def test_typed_load_replaces_output(spark, odd_dir, scratch):
+    out = f"{scratch}/typed"
+    first = P.typed_load(spark, odd_dir, out).count()
+    assert P.typed_load(spark, odd_dir, out).count() == first == spark.read.parquet(f"{odd_dir}/visa_petitions.parquet").count()
+
+
+def test_export_reads_back_every_row(spark, odd_dir, scratch):
+    out = f"{scratch}/export"
+    report = P.export_by_year(spark, odd_dir, out)
+    raw = spark.read.parquet(f"{odd_dir}/visa_petitions.parquet")
+    assert report.agg(F.sum("n_rows")).first()[0] == raw.count()
+    from quarry.sources.tables import PETITIONS_RAW_SCHEMA
+
+    back = spark.read.schema(PETITIONS_RAW_SCHEMA).parquet(out).select(*raw.columns)
+    assert back.exceptAll(raw).count() == 0 and raw.exceptAll(back).count() == 0
+
+
+def test_profile_agrees_with_null_profile(spark, odd_dir):
+    prof = {r.column_name: r for r in P.petitions_profile(spark, odd_dir).collect()}
+    nulls = {r.column_name: r for r in P.null_profile(spark, odd_dir).collect()}
+    assert list(prof) == [c for c in nulls if c != "*"]
+    for c, r in prof.items():
+        assert r.non_missing == nulls[c].present and r.n_complete_rows == nulls["*"].present
+    assert prof["full_time_position"].min_value is None and prof["employer_name"].mean is None
+    assert prof["submitted_at"].min_value.endswith("Z")
