@@ -81,7 +81,7 @@ def cross_validate(
     data: DataFrame,
     fold_col: str,
     num_folds: int = 3,
-    parallelism: int = 2,
+    parallelism: int = 4,
     prefer=None,
 ) -> SearchResult:
     """Cross-validate every grid point on the folds named by ``fold_col`` and refit the best on all rows.

@@ -178,28 +178,115 @@ def crosstab_long(
     return wide.select(row, F.inline(F.array(*entries)))
 
 
-def correlation_pairs(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson r of every pair (a before b), over the rows where both are non-NULL; one scan.
+def _pair_moments(columns: list[str], centres: list[float]):
+    """Per task: for every column pair, sums over the rows where both are present.
 
-    Columns: col_a, col_b, n_pairs, r. r is NULL for fewer than two rows or a constant column.
-    Each row contributes one (pair, x, y) entry per pair; ``corr`` skips entries where either
-    value is NULL, so every pair uses exactly its own complete rows. The grouped form keeps
-    the aggregate narrow (and in generated code) for any number of columns.
+    Values are shifted by a per-column centre first, so the sums of squares do not lose
+    precision to a large mean. Emits one row per pair with n, Σx, Σy, Σx², Σy², Σxy and the
+    min/max of both columns over those rows (to recognise a constant column exactly).
     """
-    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1 :]]
-    entries = F.array(
-        *[
-            F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                     F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
-            for a, b in pairs
-        ]
+    import numpy as np
+    import pandas as pd
+
+    k = len(columns)
+    ia, ib = np.triu_indices(k, 1)
+    c = np.asarray(centres, dtype="float64")
+
+    def run(batches):
+        acc = None
+        for pdf in batches:
+            x = pdf[columns].to_numpy(dtype="float64", na_value=np.nan)
+            m = ~np.isnan(x)
+            xc = np.where(m, x - c, 0.0)
+            mf = m.astype("float64")
+            part = {
+                "n": mf.T @ mf,
+                "sx": xc.T @ mf,
+                "sxx": (xc * xc).T @ mf,
+                "sxy": xc.T @ xc,
+            }
+            lo = np.full((k, k), np.inf)
+            hi = np.full((k, k), -np.inf)
+            for j in range(k):
+                rows = m[:, j]
+                if rows.any():
+                    sub = np.where(m[rows], x[rows], np.nan)
+                    with np.errstate(all="ignore"):
+                        lo[:, j] = np.fmin(lo[:, j], np.nanmin(np.where(np.isnan(sub), np.inf, sub), axis=0))
+                        hi[:, j] = np.fmax(hi[:, j], np.nanmax(np.where(np.isnan(sub), -np.inf, sub), axis=0))
+            part["lo"], part["hi"] = lo, hi
+            if acc is None:
+                acc = part
+            else:
+                for key in ("n", "sx", "sxx", "sxy"):
+                    acc[key] += part[key]
+                acc["lo"] = np.fmin(acc["lo"], part["lo"])
+                acc["hi"] = np.fmax(acc["hi"], part["hi"])
+        if acc is None:
+            return
+        # lo[i, j]: min of column i over rows where j is present (and i too).
+        yield pd.DataFrame(
+            {
+                "pair": np.arange(len(ia), dtype="int32"),
+                "n": acc["n"][ia, ib],
+                "sx": acc["sx"][ia, ib],
+                "sy": acc["sx"][ib, ia],
+                "sxx": acc["sxx"][ia, ib],
+                "syy": acc["sxx"][ib, ia],
+                "sxy": acc["sxy"][ia, ib],
+                "x_lo": acc["lo"][ia, ib],
+                "x_hi": acc["hi"][ia, ib],
+                "y_lo": acc["lo"][ib, ia],
+                "y_hi": acc["hi"][ib, ia],
+            }
+        )
+
+    return run
+
+
+_MOMENTS_SCHEMA = (
+    "pair int, n double, sx double, sy double, sxx double, syy double, sxy double, "
+    "x_lo double, x_hi double, y_lo double, y_hi double"
+)
+
+
+def correlation_pairs(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Pearson r of every pair (a before b), over the rows where both are non-NULL.
+
+    Columns: col_a, col_b, n_pairs, r. r is NULL for fewer than two rows or when either
+    column is constant on those rows. A first narrow aggregate finds each column's mean
+    (the centre); then every task turns its Arrow batches into per-pair sums with a few
+    matrix products (the cost per row is a small dense product, not one aggregate update
+    per pair), and a grouped sum combines the tasks' rows. Only one row per pair per task
+    is shuffled.
+    """
+    cols = list(columns)
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1 :]]
+    if not pairs:
+        return df.sparkSession.createDataFrame([], "col_a string, col_b string, n_pairs bigint, r double")
+    values = df.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
+    names = [f"c{i}" for i in range(len(cols))]
+    centre_row = values.agg(*[F.avg(n).alias(n) for n in names]).first()
+    centres = [float(centre_row[n]) if centre_row[n] is not None else 0.0 for n in names]
+    moments = values.mapInPandas(_pair_moments(names, centres), _MOMENTS_SCHEMA)
+    s = moments.groupBy("pair").agg(
+        F.sum("n").alias("n"), F.sum("sx").alias("sx"), F.sum("sy").alias("sy"), F.sum("sxx").alias("sxx"),
+        F.sum("syy").alias("syy"), F.sum("sxy").alias("sxy"), F.min("x_lo").alias("x_lo"),
+        F.max("x_hi").alias("x_hi"), F.min("y_lo").alias("y_lo"), F.max("y_hi").alias("y_hi"),
     )
-    long = df.select(F.inline(entries))
-    stats = long.groupBy("col_a", "col_b").agg(
-        F.count_if(F.col("x").isNotNull() & F.col("y").isNotNull()).alias("n_pairs"),
-        F.corr("x", "y").alias("r"),
+    n = F.col("n")
+    cov = F.col("sxy") - F.col("sx") * F.col("sy") / n
+    vx = F.col("sxx") - F.col("sx") * F.col("sx") / n
+    vy = F.col("syy") - F.col("sy") * F.col("sy") / n
+    varies = (F.col("x_hi") > F.col("x_lo")) & (F.col("y_hi") > F.col("y_lo")) & (vx > 0) & (vy > 0)
+    r = F.when((n >= 2) & varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cov / F.sqrt(vx * vy))))
+    names_df = df.sparkSession.createDataFrame(
+        [(i, a, b) for i, (a, b) in enumerate(pairs)], "pair int, col_a string, col_b string"
+    )
+    return (
+        s.join(F.broadcast(names_df), "pair")
+        .select("col_a", "col_b", n.cast("bigint").alias("n_pairs"), r.alias("r"))
     )
-    return stats.select("col_a", "col_b", "n_pairs", F.when(~F.isnan("r"), F.col("r")).alias("r"))
 
 
 def prune_correlated(

@@ -8,6 +8,7 @@ Training, tuning and any fitted statistic only ever see the training file.
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -59,9 +60,14 @@ def clean_features(df: DataFrame, keep=()) -> DataFrame:
 
 
 def model_rows(df: DataFrame) -> DataFrame:
-    """Cleaned rows with no NULL feature, as (account_id, label, features)."""
-    clean = clean_features(df).na.drop(subset=FEATURES)
-    return features.to_labeled(clean, "churn", FEATURES, keep=["account_id"])
+    """Cleaned rows with no NULL feature: account_id, the 13 features and label (churn as 1.0/0.0)."""
+    return clean_features(df).na.drop(subset=FEATURES).withColumnRenamed("churn", "label")
+
+
+def tree_pipeline(max_depth: int = 5):
+    """Feature vector assembly followed by a Gini tree with 32 bins."""
+    tree = models.decision_tree(max_depth=max_depth, max_bins=32)
+    return Pipeline(stages=[features.assembler(FEATURES, "features"), tree]), tree
 
 
 # ---------------------------------------------------------------- cleaning and profiles
@@ -271,8 +277,8 @@ def _fold_rows(train: DataFrame) -> DataFrame:
 def _untuned(spark: SparkSession, data_dir: str):
     train = model_rows(load(spark, data_dir, "train"))
     test = model_rows(load(spark, data_dir, "test"))
-    model = models.decision_tree(max_depth=5, max_bins=32).fit(train)
-    return train, test, model
+    pipeline, _ = tree_pipeline(5)
+    return train, test, pipeline.fit(train)
 
 
 def test_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -292,7 +298,7 @@ def untuned_tree_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         auc_prob = metrics.score_auc(scored, "p1")
     finally:
         scored.unpersist()
-    depth, nodes = models.tree_facts(model)
+    depth, nodes = models.tree_facts(model.stages[-1])
     return models.one_row(
         spark,
         {"tree_depth": depth, "num_nodes": nodes, "auc_labels": auc_labels, "auc_probability": auc_prob},
@@ -301,11 +307,11 @@ def untuned_tree_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _depth_search(train: DataFrame, depths=range(2, 8)):
-    tree = models.decision_tree(max_bins=32)
+    pipeline, tree = tree_pipeline()
     grid = models.unique_grid(tree, {"maxDepth": list(depths)})
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="prediction", labelCol="label",
                                               metricName="areaUnderROC", numBins=0)
-    return models.cross_validate(tree, grid, evaluator, _fold_rows(train), "fold", num_folds=3)
+    return models.cross_validate(pipeline, grid, evaluator, _fold_rows(train), "fold", num_folds=3)
 
 
 def depth_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -323,7 +329,7 @@ def training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     train = model_rows(load(spark, data_dir, "train")).persist()
     test = model_rows(load(spark, data_dir, "test")).persist()
     try:
-        untuned = models.decision_tree(max_depth=5, max_bins=32).fit(train)
+        untuned = tree_pipeline(5)[0].fit(train)
         auc_untuned = metrics.confusion_auc(untuned.transform(test)).first()["auc"]
         result = _depth_search(train)
         tuned = result.model
@@ -332,7 +338,7 @@ def training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     finally:
         train.unpersist()
         test.unpersist()
-    depth, nodes = models.tree_facts(tuned)
+    depth, nodes = models.tree_facts(tuned.stages[-1])
     return models.one_row(
         spark,
         {

@@ -160,3 +160,29 @@ def test_top_k_ranks_and_ties(spark):
     df = spark.createDataFrame([("b", 2), ("a", 2), ("c", 5), (None, 5)], "k string, n int")
     got = [tuple(r) for r in relational.top_k(df, [F.col("n").desc(), F.col("k").asc_nulls_last()], 3).collect()]
     assert got == [(1, "c", 5), (2, None, 5), (3, "a", 2)]
+
+
+def test_partition_files_are_retry_safe(spark, odd_dir, scratch):
+    from quarry.sources import sinks
+
+    raw = spark.read.parquet(f"{odd_dir}/customer.parquet").repartition(4)
+    folder = os.path.join(scratch, "parts")
+    n = sinks.write_partition_files(raw, folder)
+    # running every task again (as retries would) replaces files instead of adding rows
+    assert sinks.write_partition_files(raw, folder) == n == raw.count()
+    assert sorted(f for f in os.listdir(folder) if not f.startswith(".")) == [f"part-{i:05d}.parquet" for i in range(4)]
+    back = spark.read.parquet(folder)
+    assert back.exceptAll(raw).count() == 0 and raw.exceptAll(back).count() == 0
+
+
+def test_metrics_equal_mllib_evaluators(spark):
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
+
+    reg = spark.createDataFrame([(1.0, 1.5), (2.0, 1.0), (3.0, 3.5), (4.0, 3.0)], "label double, prediction double")
+    m = metrics.regression_metrics(reg).first()
+    assert math.isclose(m.rmse, RegressionEvaluator(metricName="rmse").evaluate(reg))
+    assert math.isclose(m.r2, RegressionEvaluator(metricName="r2").evaluate(reg))
+    cls = spark.createDataFrame([(0.0, 0.0), (1.0, 2.0), (2.0, 2.0), (1.0, 1.0)], "label double, prediction double")
+    a = metrics.accuracy(cls).first()
+    assert math.isclose(a.accuracy, MulticlassClassificationEvaluator(metricName="accuracy").evaluate(cls))
+    assert math.isclose(a.test_error, 0.25)
