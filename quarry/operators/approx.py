@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_by_group_with_total(df: DataFrame, group: str, value: str, rsd: float = 0.01) -> DataFrame:
+def distinct_by_group_with_total(df: DataFrame, group: str, value: str, rsd: float = 0.01,
+                                 out_name: str = "approx_distinct") -> DataFrame:
     """Rows and HyperLogLog distinct ``value`` estimate per non-NULL ``group``, plus one total row.
 
     The total row has ``group`` NULL and covers every row, including those whose group is
     NULL. Both levels come from one ``rollup`` aggregation. Columns: group, n_rows,
-    approx_<value>s as double.
+    ``out_name`` (double).
     """
     out = (
         df.rollup(group)
@@ -29,10 +30,10 @@ def distinct_by_group_with_total(df: DataFrame, group: str, value: str, rsd: flo
         )
         .where((F.col("_total") == 1) | F.col(group).isNotNull())
     )
-    return out.select(group, "n_rows", F.col("approx_distinct").alias("approx_employers"))
+    return out.select(group, "n_rows", F.col("approx_distinct").alias(out_name))
 
 
-def heavy_hitters(df: DataFrame, column: str, share: float, max_items_tracked: int = 65536) -> DataFrame:
+def heavy_hitters(df: DataFrame, column: str, share: float, max_items_tracked: int = 16384) -> DataFrame:
     """Values holding about ``share`` or more of the non-NULL rows, with estimated counts.
 
     A frequent-items sketch (``approx_top_k``) tracks ``max_items_tracked`` counters; its

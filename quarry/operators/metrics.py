@@ -8,7 +8,7 @@ cluster and integrates the exact ROC curve; its default of 1000 bins would down-
 
 from __future__ import annotations
 
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.evaluation import BinaryClassificationEvaluator, Evaluator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -82,3 +82,23 @@ def score_auc(df: DataFrame, score: str, label: str = "label") -> float | None:
         return None
     ev = BinaryClassificationEvaluator(rawPredictionCol=score, labelCol=label, metricName="areaUnderROC", numBins=0)
     return float(ev.evaluate(df))
+
+
+class HardLabelAUC(Evaluator):
+    """ROC AUC of 0/1 predictions, (TPR + TNR) / 2, as one aggregate per evaluation.
+
+    Equal to MLlib's binary evaluator on a 0/1 prediction column, without its distributed
+    sort of the scores; cross-validation evaluates every grid point on every fold, so the
+    saved jobs add up.
+    """
+
+    def __init__(self, label: str = "label", prediction: str = "prediction"):
+        super().__init__()
+        self.label, self.prediction = label, prediction
+
+    def _evaluate(self, dataset: DataFrame) -> float:
+        auc = confusion_auc(dataset, self.label, self.prediction).first()["auc"]
+        return float("nan") if auc is None else float(auc)
+
+    def isLargerBetter(self) -> bool:
+        return True

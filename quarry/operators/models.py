@@ -9,7 +9,8 @@ g * f + 1 times.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator
@@ -55,6 +56,22 @@ def elastic_net(reg: float = 0.3, l1_share: float = 0.8, max_iter: int = 100, fe
                             maxIter=max_iter, fitIntercept=True)
 
 
+@contextmanager
+def training_set(df: DataFrame, key: str | None = None) -> Iterator[DataFrame]:
+    """The training rows persisted for the duration of a fit or search, then released.
+
+    Iterative learners scan their input once per tree level or solver step; without the
+    cache each scan would re-read and re-parse the source. The partitioning is left as the
+    source gives it: on large inputs that is already many partitions, and on small ones
+    more tasks per pass cost more than they save.
+    """
+    rows = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 @dataclass
 class SearchResult:
     """Mean metric per grid point (in grid order), the chosen index and the refitted model."""
@@ -89,7 +106,9 @@ def cross_validate(
     ``prefer`` orders grid indices for breaking ties between equal mean metrics (the first
     in that order wins); by default the earlier grid point wins.
     """
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    owned = not data.is_cached
+    if owned:
+        data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         cv = CrossValidator(estimator=estimator, estimatorParamMaps=grid, evaluator=evaluator,
                             numFolds=num_folds, foldCol=fold_col, parallelism=parallelism, seed=SEED)
@@ -106,7 +125,8 @@ def cross_validate(
         params = [{p.name: v for p, v in pm.items()} for pm in grid]
         return SearchResult(params, metrics, best, model)
     finally:
-        data.unpersist()
+        if owned:
+            data.unpersist()
 
 
 def tree_facts(model) -> tuple[int, int]:

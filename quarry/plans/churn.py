@@ -9,7 +9,6 @@ Training, tuning and any fitted statistic only ever see the training file.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -275,15 +274,15 @@ def _fold_rows(train: DataFrame) -> DataFrame:
 
 
 def _untuned(spark: SparkSession, data_dir: str):
-    train = model_rows(load(spark, data_dir, "train"))
     test = model_rows(load(spark, data_dir, "test"))
-    pipeline, _ = tree_pipeline(5)
-    return train, test, pipeline.fit(train)
+    with models.training_set(model_rows(load(spark, data_dir, "train")), "account_id") as train:
+        model = tree_pipeline(5)[0].fit(train)
+    return test, model
 
 
 def test_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every held-out account with no NULL feature, scored by a depth-5 tree fitted on the training file."""
-    _, test, model = _untuned(spark, data_dir)
+    test, model = _untuned(spark, data_dir)
     return model.transform(test).select(
         "account_id", "label", "prediction", vector_to_array("probability")[1].alias("probability")
     )
@@ -291,7 +290,7 @@ def test_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def untuned_tree_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Depth, node count, AUC of hard labels and AUC of probabilities of the default tree."""
-    _, test, model = _untuned(spark, data_dir)
+    test, model = _untuned(spark, data_dir)
     scored = model.transform(test).withColumn("p1", vector_to_array("probability")[1]).persist()
     try:
         auc_labels = metrics.confusion_auc(scored).first()["auc"]
@@ -309,14 +308,14 @@ def untuned_tree_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def _depth_search(train: DataFrame, depths=range(2, 8)):
     pipeline, tree = tree_pipeline()
     grid = models.unique_grid(tree, {"maxDepth": list(depths)})
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="prediction", labelCol="label",
-                                              metricName="areaUnderROC", numBins=0)
-    return models.cross_validate(pipeline, grid, evaluator, _fold_rows(train), "fold", num_folds=3)
+    evaluator = metrics.HardLabelAUC("label", "prediction")
+    return models.cross_validate(pipeline, grid, evaluator, train, "fold", num_folds=3, parallelism=len(grid))
 
 
 def depth_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean 3-fold AUC of hard predictions for tree depths 2 to 7; the best is flagged (ties to the smaller depth)."""
-    result = _depth_search(model_rows(load(spark, data_dir, "train")))
+    with models.training_set(_fold_rows(model_rows(load(spark, data_dir, "train"))), "account_id") as train:
+        result = _depth_search(train)
     rows = [
         (int(p["maxDepth"]), m, i == result.best_index)
         for i, (p, m) in enumerate(zip(result.params, result.mean_metrics))
@@ -326,17 +325,17 @@ def depth_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean both files, fit the default tree, tune its depth by 3-fold CV, report held-out AUC before and after."""
-    train = model_rows(load(spark, data_dir, "train")).persist()
     test = model_rows(load(spark, data_dir, "test")).persist()
     try:
-        untuned = tree_pipeline(5)[0].fit(train)
-        auc_untuned = metrics.confusion_auc(untuned.transform(test)).first()["auc"]
-        result = _depth_search(train)
+        with models.training_set(_fold_rows(model_rows(load(spark, data_dir, "train"))), "account_id") as train:
+            untuned = tree_pipeline(5)[0].fit(train)
+            result = _depth_search(train)
+            n_train = train.count()
         tuned = result.model
+        auc_untuned = metrics.confusion_auc(untuned.transform(test)).first()["auc"]
         auc_tuned = metrics.confusion_auc(tuned.transform(test)).first()["auc"]
-        n_train, n_test = train.count(), test.count()
+        n_test = test.count()
     finally:
-        train.unpersist()
         test.unpersist()
     depth, nodes = models.tree_facts(tuned.stages[-1])
     return models.one_row(

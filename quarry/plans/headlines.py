@@ -237,7 +237,9 @@ def _featurize(spark: SparkSession, data_dir: str):
     vocab = vocabulary(train)
     vectorizer = features.vocabulary_model(vocab, "bigrams", "features")
     cols = [*KEY, F.col("label").cast("double").alias("label"), "features"]
-    return vectorizer.transform(train).select(*cols), vectorizer.transform(test).select(*cols), len(vectorizer.vocabulary)
+    fold = md5_bucket(FOLD_SEED, "feed_id", "news_date", buckets=3).alias("fold")
+    train_rows = vectorizer.transform(train).select(*cols, fold)
+    return train_rows, vectorizer.transform(test).select(*cols), len(vectorizer.vocabulary)
 
 
 def _forest_search(train: DataFrame):
@@ -245,14 +247,14 @@ def _forest_search(train: DataFrame):
     grid = models.unique_grid(forest, FOREST_GRID)
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label",
                                               metricName="areaUnderROC", numBins=0)
-    folded = train.withColumn("fold", md5_bucket(FOLD_SEED, "feed_id", "news_date", buckets=3))
-    return models.cross_validate(forest, grid, evaluator, folded, "fold", num_folds=3)
+    return models.cross_validate(forest, grid, evaluator, train, "fold", num_folds=3, parallelism=len(grid))
 
 
 def forest_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean 3-fold AUC of predicted probability for each forest size and depth; best flagged."""
     train, _, _ = _featurize(spark, data_dir)
-    result = _forest_search(train)
+    with models.training_set(train, "feed_id") as rows:
+        result = _forest_search(rows)
     rows = [
         (int(p["numTrees"]), int(p["maxDepth"]), m, i == result.best_index)
         for i, (p, m) in enumerate(zip(result.params, result.mean_metrics))
@@ -262,12 +264,9 @@ def forest_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _scored_test(spark: SparkSession, data_dir: str):
     train, test, vocab_size = _featurize(spark, data_dir)
-    train = train.persist()
-    try:
-        result = _forest_search(train)
-        n_train = train.count()
-    finally:
-        train.unpersist()
+    with models.training_set(train, "feed_id") as rows:
+        result = _forest_search(rows)
+        n_train = rows.count()
     p1 = vector_to_array("probability")[1]
     scored = result.model.transform(test).select(
         *KEY, F.col("label").cast("int").alias("label"), p1.alias("probability"),

@@ -623,7 +623,7 @@ def approx_distinct_employers(spark: SparkSession, data_dir: str, rsd: float = 0
     ``rollup`` computes the per-year and overall sketches in one aggregation.
     """
     rows = raw_petitions(spark, data_dir).select(filing_year().alias("year"), "employer_name")
-    return approx.distinct_by_group_with_total(rows, "year", "employer_name", rsd)
+    return approx.distinct_by_group_with_total(rows, "year", "employer_name", rsd, "approx_employers")
 
 
 def wage_quantiles_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -143,12 +143,9 @@ def _fit_perceptron(train: DataFrame):
 def perceptron_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Perceptron (4, 5, 4, classes) on the 60/40 split; test accuracy and error."""
     train, test = _perceptron_split(spark, data_dir)
-    train = train.persist()
-    try:
-        model, _ = _fit_perceptron(train)
-        n_train = train.count()
-    finally:
-        train.unpersist()
+    with models.training_set(train, "point_id") as rows:
+        model, _ = _fit_perceptron(rows)
+        n_train = rows.count()
     m = metrics.accuracy(model.transform(test)).first()
     return models.one_row(
         spark,
@@ -160,7 +157,8 @@ def perceptron_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def perceptron_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class probabilities and predicted class of every test point."""
     train, test = _perceptron_split(spark, data_dir)
-    model, n_classes = _fit_perceptron(train)
+    with models.training_set(train, "point_id") as rows:
+        model, n_classes = _fit_perceptron(rows)
     probs = vector_to_array("probability")
     return model.transform(test).select(
         "point_id", "label", *[probs[i].alias(f"probability_{i}") for i in range(n_classes)], "prediction"
@@ -173,13 +171,14 @@ def indexed_tree_job(spark: SparkSession, data_dir: str) -> DataFrame:
     label_idx = features.label_indexer("label_text", "indexed_label").fit(vecs)
     cat_idx = features.category_indexer("features", "indexed_features", 4).fit(vecs)
     tree = models.decision_tree(max_depth=5, max_bins=32, features="indexed_features", label="indexed_label")
-    train = vecs.where(F.col("split") == "train")
     test = vecs.where(F.col("split") == "test")
-    model = Pipeline(stages=[label_idx, cat_idx, tree]).fit(train)
+    with models.training_set(vecs.where(F.col("split") == "train"), "point_id") as train:
+        model = Pipeline(stages=[label_idx, cat_idx, tree]).fit(train)
+        n_train = train.count()
     m = metrics.accuracy(model.transform(test), label="indexed_label").first()
     depth, nodes = models.tree_facts(model.stages[-1])
     return models.one_row(
         spark,
-        {"n_train": train.count(), "n_test": m["n"], "test_error": m["test_error"], "tree_depth": depth, "num_nodes": nodes},
+        {"n_train": n_train, "n_test": m["n"], "test_error": m["test_error"], "tree_depth": depth, "num_nodes": nodes},
         "n_train bigint, n_test bigint, test_error double, tree_depth int, num_nodes int",
     )

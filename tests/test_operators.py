@@ -186,3 +186,13 @@ def test_metrics_equal_mllib_evaluators(spark):
     a = metrics.accuracy(cls).first()
     assert math.isclose(a.accuracy, MulticlassClassificationEvaluator(metricName="accuracy").evaluate(cls))
     assert math.isclose(a.test_error, 0.25)
+
+
+def test_hard_label_auc_equals_mllib(spark):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    rows = [(1.0, 1.0)] * 3 + [(1.0, 0.0)] * 5 + [(0.0, 1.0)] * 2 + [(0.0, 0.0)] * 11
+    df = spark.createDataFrame(rows, "label double, prediction double")
+    ours = metrics.HardLabelAUC().evaluate(df)
+    theirs = BinaryClassificationEvaluator(rawPredictionCol="prediction", numBins=0).evaluate(df)
+    assert math.isclose(ours, theirs)
