@@ -7,7 +7,6 @@ files between tasks by ``spark.sql.files.maxPartitionBytes``.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,7 +97,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     matches only that file, because the file source needs a folder or a pattern.
     """
     path = table_path(data_dir, name)
-    if not os.path.isdir(path) and "://" not in path:
+    if not is_directory(spark, path):
         path = path[:-1] + "[" + path[-1] + "]"
     reader = spark.readStream.schema(DECLARED_SCHEMAS[name])
     if max_files_per_trigger:
@@ -106,6 +105,14 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     return reader.parquet(path)
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, asked of the Hadoop file system that serves it (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The folder every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -123,9 +130,3 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_output_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/quarry/{job}/{uuid.uuid4().hex}"
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point ``SparkContext.setCheckpointDir`` at the shared folder if it is not set yet."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/quarry/rdd-checkpoints")
