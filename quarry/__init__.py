@@ -12,3 +12,21 @@ The package is a set of plain functions that take and return DataFrames:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_worker_code_by_value() -> None:
+    """Pickle this package's functions by value when Spark sends them to Python workers.
+
+    Vectorised UDFs and ``mapInPandas`` steps defined here then run on executors where the
+    package is not installed, as long as numpy, pandas and pyarrow are.
+    """
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_worker_code_by_value()
