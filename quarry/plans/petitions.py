@@ -715,3 +715,129 @@ def read_petitions_csv(spark: SparkSession, path: str) -> DataFrame:
     from quarry.sources.files import scan_csv
 
     return scan_csv(spark, path, tables.PETITIONS_RAW_SCHEMA, multi_line=True)
+
+
+# ---------------------------------------------------------------- job-title questions
+
+
+def _title_matches(term: str):
+    """Job title contains ``term``, ignoring case (titles are mostly upper case already)."""
+    return F.upper(F.col("job_title")).contains(term.upper())
+
+
+def job_title_trend(spark: SparkSession, data_dir: str, term: str = "DATA SCIENTIST") -> DataFrame:
+    """Is the number of petitions for a job title growing? Per filing year: all petitions, those whose
+    title contains ``term`` (any case), their share, and the change from the previous year.
+
+    One aggregate per year; the change is a ``lag`` over the per-year rows (one row per year).
+    """
+    rows = raw_petitions(spark, data_dir).select(filing_year().alias("year"), _title_matches(term).alias("hit"))
+    per_year = rows.where(F.col("year").isNotNull()).groupBy("year").agg(
+        F.count(F.lit(1)).alias("n_petitions"), F.count_if(F.col("hit")).alias("n_matching")
+    )
+    prev = F.lag("n_matching").over(Window.orderBy("year"))
+    return per_year.select(
+        "year", "n_petitions", "n_matching",
+        (F.col("n_matching") / F.col("n_petitions")).alias("share"),
+        (F.col("n_matching") - prev).alias("change_from_previous_year"),
+    )
+
+
+JOB_TITLE_TREND_SQL = f"""
+WITH {TYPED_PETITIONS_SQL[1:]},
+y AS (SELECT "year", count(*) AS n, count(*) FILTER (WHERE strpos(upper(job_title), 'DATA SCIENTIST') > 0) AS m
+      FROM typed WHERE "year" IS NOT NULL GROUP BY 1)
+SELECT "year", CAST(n AS BIGINT) AS n_petitions, CAST(m AS BIGINT) AS n_matching, m / n AS share,
+       CAST(m - lag(m) OVER (ORDER BY "year") AS BIGINT) AS change_from_previous_year
+FROM y
+"""
+
+
+def job_title_top_states(spark: SparkSession, data_dir: str, term: str = "DATA SCIENTIST", k: int = 10) -> DataFrame:
+    """Which part of the country has the most petitions for a job title? The ``k`` worksite states
+    (text after the worksite's last comma) with the most petitions whose title contains ``term``."""
+    rows = (
+        raw_petitions(spark, data_dir)
+        .where(_title_matches(term))
+        .select(last_part("worksite", ",").alias("state"))
+        .where(F.col("state").isNotNull())
+    )
+    return relational.top_counts(rows, "state", k, "n_petitions")
+
+
+JOB_TITLE_TOP_STATES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY n_petitions DESC, state) AS INTEGER) AS rank, state, n_petitions
+FROM (SELECT upper(trim(string_split(worksite, ',')[-1])) AS state, CAST(count(*) AS BIGINT) AS n_petitions
+      FROM visa_petitions WHERE strpos(upper(job_title), 'DATA SCIENTIST') > 0 AND strpos(worksite, ',') > 0 GROUP BY 1)
+ORDER BY n_petitions DESC, state LIMIT 10
+"""
+
+
+def job_title_top_occupations(spark: SparkSession, data_dir: str, term: str = "DATA SCIENTIST", k: int = 10) -> DataFrame:
+    """Which occupations employ a job title most? The ``k`` occupation names (soc_name, exact text,
+    the text NA included) with the most petitions whose title contains ``term``."""
+    rows = raw_petitions(spark, data_dir).where(_title_matches(term) & F.col("soc_name").isNotNull())
+    return relational.top_counts(rows, "soc_name", k, "n_petitions")
+
+
+JOB_TITLE_TOP_OCCUPATIONS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY n_petitions DESC, soc_name) AS INTEGER) AS rank, soc_name, n_petitions
+FROM (SELECT soc_name, CAST(count(*) AS BIGINT) AS n_petitions FROM visa_petitions
+      WHERE strpos(upper(job_title), 'DATA SCIENTIST') > 0 AND soc_name IS NOT NULL GROUP BY 1)
+ORDER BY n_petitions DESC, soc_name LIMIT 10
+"""
+
+
+def top_filing_employers_each_year(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Which employers file the most petitions each year, whatever the outcome? Top ``k`` per filing year."""
+    rows = (
+        raw_petitions(spark, data_dir)
+        .where(F.col("employer_name").isNotNull())
+        .select(filing_year().alias("year"), "employer_name")
+        .where(F.col("year").isNotNull())
+    )
+    return relational.top_counts_per_group(rows, "year", "employer_name", k, "n_petitions")
+
+
+TOP_FILING_EMPLOYERS_EACH_YEAR_SQL = f"""
+WITH {TYPED_PETITIONS_SQL[1:]},
+counts AS (SELECT "year", employer_name, CAST(count(*) AS BIGINT) AS n_petitions
+           FROM typed WHERE employer_name IS NOT NULL AND "year" IS NOT NULL GROUP BY 1, 2),
+ranked AS (SELECT "year", CAST(row_number() OVER (PARTITION BY "year" ORDER BY n_petitions DESC, employer_name) AS INTEGER) AS rank,
+                  employer_name, n_petitions FROM counts)
+SELECT * FROM ranked WHERE rank <= 10
+"""
+
+
+def null_profile_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where do missing values cluster? Per filing year (NULL year its own group) and typed column:
+    rows, rows where the column is present (not NULL, not NaN), and missing rows.
+
+    One grouped aggregate with a presence counter per column, unpivoted inside Spark.
+    """
+    typed = typed_petitions(raw_petitions(spark, data_dir))
+    cols = [c for c in typed.columns if c != "year"]
+    aggs = [F.count(F.lit(1)).alias("n_rows")] + [
+        F.count_if(profiling.is_present(typed, c)).alias(f"_p{i}") for i, c in enumerate(cols)
+    ]
+    wide = typed.groupBy("year").agg(*aggs)
+    entries = [F.struct(F.lit(c).alias("column_name"), F.col(f"_p{i}").alias("present")) for i, c in enumerate(cols)]
+    return wide.select("year", "n_rows", F.inline(F.array(*entries))).select(
+        "year", "column_name", "n_rows", "present", (F.col("n_rows") - F.col("present")).alias("missing")
+    )
+
+
+NULL_PROFILE_BY_YEAR_SQL = f"""
+WITH {TYPED_PETITIONS_SQL[1:]},
+p AS (
+  SELECT "year", count(*) AS n_rows,
+    count(case_id) AS case_id, count(case_status) AS case_status, count(employer_name) AS employer_name,
+    count(soc_name) AS soc_name, count(job_title) AS job_title, count(full_time_position) AS full_time_position,
+    count(prevailing_wage) AS prevailing_wage, count(worksite) AS worksite,
+    count(lon) AS lon, count(lat) AS lat, count(submitted_at) AS submitted_at
+  FROM typed GROUP BY "year")
+SELECT "year", column_name, CAST(n_rows AS BIGINT) AS n_rows, CAST(present AS BIGINT) AS present,
+       CAST(n_rows - present AS BIGINT) AS missing
+FROM p UNPIVOT (present FOR column_name IN (case_id, case_status, employer_name, soc_name, job_title,
+  full_time_position, prevailing_wage, worksite, lon, lat, submitted_at))
+"""

@@ -34,6 +34,12 @@ EXACT = [
     (P.cast_failures, P.CAST_FAILURES_SQL),
     (P.sample_tenth, P.SAMPLE_TENTH_SQL),
     (P.export_by_year, P.EXPORT_BY_YEAR_SQL),
+    (P.top_certified_employers_sql, P.TOP_CERTIFIED_EMPLOYERS_SQL),
+    (P.job_title_trend, P.JOB_TITLE_TREND_SQL),
+    (P.job_title_top_states, P.JOB_TITLE_TOP_STATES_SQL),
+    (P.job_title_top_occupations, P.JOB_TITLE_TOP_OCCUPATIONS_SQL),
+    (P.top_filing_employers_each_year, P.TOP_FILING_EMPLOYERS_EACH_YEAR_SQL),
+    (P.null_profile_by_year, P.NULL_PROFILE_BY_YEAR_SQL),
 ]
 
 
