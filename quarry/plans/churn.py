@@ -34,7 +34,6 @@ FEATURES = [
     "total_intl_calls",
     "customer_service_calls",
 ]
-UNUSED = ["state", "area_code", "total_day_charge", "total_eve_charge", "total_night_charge", "total_intl_charge"]
 FOLD_SEED = "7"
 
 
@@ -346,3 +345,17 @@ def training_job(spark: SparkSession, data_dir: str) -> DataFrame:
         },
         "n_train bigint, n_test bigint, auc_untuned double, auc_tuned double, best_depth int, tree_depth int, num_nodes int",
     )
+
+
+def tree_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which account facts drive the default tree: each feature's importance (they sum to 1), ranked.
+
+    Importance is the tree's total Gini gain from splits on the feature, weighted by the rows
+    reaching each split and normalised. Columns: rank, feature, importance.
+    """
+    _, model = _untuned(spark, data_dir)
+    weights = model.stages[-1].featureImportances.toArray()
+    ranked = sorted(zip(FEATURES, (float(w) for w in weights)), key=lambda fw: (-fw[1], fw[0]))
+    return spark.createDataFrame(
+        [(i + 1, f, w) for i, (f, w) in enumerate(ranked)], "rank int, feature string, importance double"
+    )

@@ -25,7 +25,6 @@ from quarry.operators import approx, profiling, relational
 from quarry.sources import tables
 
 CERTIFIED = "CERTIFIED"
-TYPED_COLUMNS = ["full_time_position", "prevailing_wage", "year", "lon", "lat"]
 
 # Outcome group of each case status, for the lookup join: (status, outcome).
 STATUS_OUTCOMES = [

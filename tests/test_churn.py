@@ -63,3 +63,10 @@ def test_depth_tuning_and_job(spark, sf001):
     assert job.tree_depth <= job.best_depth and job.num_nodes % 2 == 1
     assert job.num_nodes <= 2 ** (job.tree_depth + 1) - 1
     assert 0 <= job.auc_untuned <= 1 and 0 <= job.auc_tuned <= 1
+
+
+def test_feature_importance(spark, sf001):
+    rows = C.tree_feature_importance(spark, sf001).collect()
+    assert [r.rank for r in rows] == list(range(1, 14)) and {r.feature for r in rows} == set(C.FEATURES)
+    assert abs(sum(r.importance for r in rows) - 1) < 1e-9 and all(r.importance >= 0 for r in rows)
+    assert [r.importance for r in rows] == sorted((r.importance for r in rows), reverse=True)
