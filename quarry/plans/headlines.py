@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.hashing import md5_bucket
 from quarry.functions.text import ASCII_PUNCTUATION, concat_with_fill, words
-from quarry.operators import approx, features, joins, metrics, models, relational
+from quarry.operators import approx, features, joins, metrics, models
 from quarry.sources import tables
 from quarry.sources.tables import HEADLINE_COLUMNS
 

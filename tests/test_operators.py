@@ -6,7 +6,6 @@ import datetime as dt
 import math
 import os
 
-import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
