@@ -29,7 +29,7 @@ def parse_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _num(x: str) -> str:
-    return f"COALESCE(list_max(list_transform(list_filter(pairs, lambda q: q[1] = {x}), lambda q: q[2])), 0.0)"
+    return f"COALESCE(list_filter(pairs, lambda q: q[1] = {x})[-1][2], 0.0)"
 
 
 PARSE_POINTS_SQL = f"""

@@ -19,12 +19,18 @@ def scan_libsvm(spark: SparkSession, path: str, num_features: int) -> DataFrame:
     return spark.read.format("libsvm").option("numFeatures", str(num_features)).load(path)
 
 
+def _has_index(i: int):
+    """A one-argument predicate on (i, v) entries; array functions read two arguments as (entry, position)."""
+    return lambda p: p["i"] == i
+
+
 def parse_libsvm(c, num_features: int) -> Column:
     """struct(label double, features array<double>) from one LIBSVM line.
 
     Tokens are separated by runs of white space; leading and trailing white space is ignored.
     Index i fills position i - 1; absent positions are 0.0 and indices beyond
-    ``num_features`` are ignored.
+    ``num_features`` are ignored. A repeated index (not valid LIBSVM, but text may hold
+    anything) takes its last value instead of failing the job.
     """
     tokens = F.filter(F.split(as_col(c), r"\s+", -1), lambda t: t != "")
     pairs = F.transform(
@@ -34,6 +40,8 @@ def parse_libsvm(c, num_features: int) -> Column:
             F.substring_index(t, ":", -1).try_cast("double").alias("v"),
         ),
     )
-    entries = F.map_from_entries(F.filter(pairs, lambda p: p["i"].between(1, num_features)))
-    values = [F.coalesce(F.element_at(entries, F.lit(i)), F.lit(0.0)) for i in range(1, num_features + 1)]
+    values = [
+        F.coalesce(F.try_element_at(F.filter(pairs, _has_index(i)), F.lit(-1))["v"], F.lit(0.0))
+        for i in range(1, num_features + 1)
+    ]
     return F.struct(F.get(tokens, 0).try_cast("double").alias("label"), F.array(*values).alias("features"))

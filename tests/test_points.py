@@ -28,10 +28,10 @@ def test_matches_reference_sql(spark, job, sql, folder):
 
 
 def test_parser_cases(spark):
-    lines = ["1 1:2 3:4", "  0 2:1.3e-07   4:-1 ", "2", "1 5:9 1:0.5"]
+    lines = ["1 1:2 3:4", "  0 2:1.3e-07   4:-1 ", "2", "1 5:9 1:0.5", "0 2:1 2:3"]
     df = spark.createDataFrame([(s,) for s in lines], "line string").select(parse_libsvm("line", 4).alias("p"))
     got = [(r.p.label, list(r.p.features)) for r in df.collect()]
-    assert got == [(1.0, [2.0, 0.0, 4.0, 0.0]), (0.0, [0.0, 1.3e-07, 0.0, -1.0]), (2.0, [0.0] * 4), (1.0, [0.5, 0, 0, 0])]
+    assert got == [(1.0, [2.0, 0.0, 4.0, 0.0]), (0.0, [0.0, 1.3e-07, 0.0, -1.0]), (2.0, [0.0] * 4), (1.0, [0.5, 0, 0, 0]), (0.0, [0.0, 3.0, 0.0, 0.0])]
 
 
 def test_libsvm_file_source_agrees(spark, scratch):
