@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 
 def _ratio(num, den):
-    return F.when(den != 0, num / den)
+    return F.try_divide(num, den)
 
 
 def confusion_auc(df: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
@@ -60,8 +60,8 @@ def regression_metrics(df: DataFrame, label: str = "label", prediction: str = "p
     sst = F.col("var_y") * F.col("n")
     return row.select(
         "n",
-        F.sqrt(F.col("sse") / F.col("n")).alias("rmse"),
-        F.when(sst > 0, 1 - F.col("sse") / sst).alias("r2"),
+        F.sqrt(F.try_divide(F.col("sse"), F.col("n"))).alias("rmse"),
+        F.when(sst > 0, 1 - F.try_divide(F.col("sse"), sst)).alias("r2"),
     )
 
 

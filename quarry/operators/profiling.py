@@ -275,17 +275,17 @@ def correlation_pairs(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.max("x_hi").alias("x_hi"), F.min("y_lo").alias("y_lo"), F.max("y_hi").alias("y_hi"),
     )
     n = F.col("n")
-    cov = F.col("sxy") - F.col("sx") * F.col("sy") / n
-    vx = F.col("sxx") - F.col("sx") * F.col("sx") / n
-    vy = F.col("syy") - F.col("sy") * F.col("sy") / n
+    cov = F.col("sxy") - F.try_divide(F.col("sx") * F.col("sy"), n)
+    vx = F.col("sxx") - F.try_divide(F.col("sx") * F.col("sx"), n)
+    vy = F.col("syy") - F.try_divide(F.col("sy") * F.col("sy"), n)
     varies = (F.col("x_hi") > F.col("x_lo")) & (F.col("y_hi") > F.col("y_lo")) & (vx > 0) & (vy > 0)
-    r = F.when((n >= 2) & varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cov / F.sqrt(vx * vy))))
+    r = F.when((n >= 2) & varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(cov, F.sqrt(vx * vy)))))
     names_df = df.sparkSession.createDataFrame(
         [(i, a, b) for i, (a, b) in enumerate(pairs)], "pair int, col_a string, col_b string"
     )
-    return (
-        s.join(F.broadcast(names_df), "pair")
-        .select("col_a", "col_b", n.cast("bigint").alias("n_pairs"), r.alias("r"))
+    # every pair gets a row, also when no row reached it; both sides hold one row per pair
+    return names_df.join(s, "pair", "left").select(
+        "col_a", "col_b", F.coalesce(n.cast("bigint"), F.lit(0)).alias("n_pairs"), r.alias("r")
     )
 
 

@@ -195,3 +195,17 @@ def test_hard_label_auc_equals_mllib(spark):
     ours = metrics.HardLabelAUC().evaluate(df)
     theirs = BinaryClassificationEvaluator(rawPredictionCol="prediction", numBins=0).evaluate(df)
     assert math.isclose(ours, theirs)
+
+
+def test_degenerate_inputs_give_null_not_errors(spark):
+    """Constant and empty inputs: statistics come back NULL instead of failing the job."""
+    const = spark.createDataFrame([(1.0, 2.0), (1.0, 3.0), (1.0, None)], "a double, b double")
+    r = profiling.correlation_pairs(const, ["a", "b"]).first()
+    assert r.n_pairs == 2 and r.r is None
+    none = profiling.correlation_pairs(const.limit(0), ["a", "b"]).collect()
+    assert [(x.col_a, x.col_b, x.n_pairs, x.r) for x in none] == [("a", "b", 0, None)]
+    empty = spark.createDataFrame([], "label double, prediction double")
+    m = metrics.regression_metrics(empty).first()
+    assert m.n == 0 and m.rmse is None and m.r2 is None
+    acc = metrics.accuracy(empty).first()
+    assert acc.accuracy is None
