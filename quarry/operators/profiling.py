@@ -96,8 +96,10 @@ def _as_text(df: DataFrame, name: str, value: Column) -> Column:
 def table_profile(df: DataFrame) -> DataFrame:
     """Size, duplicates, complete rows and per-column statistics of a typed table.
 
-    Every figure comes from one aggregate. The distinct-row count makes Spark shuffle once on
-    the whole row, carrying the partial per-column statistics along. Columns: column_name, n_rows, n_distinct_rows,
+    The per-column figures are one aggregate that needs no shuffle (one partial row per
+    task). The distinct-row count is a second branch that shuffles the rows alone; carrying
+    the statistics' partial buffers through that shuffle would widen every shuffled row
+    several times over. Columns: column_name, n_rows, n_distinct_rows,
     n_complete_rows, non_missing, mean, stddev, min_value, max_value, one row per column in
     table order.
     """
@@ -108,7 +110,6 @@ def table_profile(df: DataFrame) -> DataFrame:
         complete = complete & p
     aggs = [
         F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct(F.struct(*[F.col(c) for c in cols])).alias("n_distinct_rows"),
         F.count_if(complete).alias("n_complete_rows"),
     ]
     for i, c in enumerate(cols):
@@ -120,7 +121,11 @@ def table_profile(df: DataFrame) -> DataFrame:
             aggs += [F.avg(xd).alias(f"_m{i}"), F.stddev_samp(xd).alias(f"_s{i}")]
         if not isinstance(t, T.BooleanType):
             aggs += [F.min(x).alias(f"_lo{i}"), F.max(x).alias(f"_hi{i}")]
-    row = df.agg(*aggs)
+    stats = df.agg(*aggs)
+    distinct = df.distinct().agg(F.count(F.lit(1)).alias("n_distinct_rows"))
+    # two one-row results side by side without a join: stack them and keep each column's value
+    stacked = stats.unionByName(distinct, allowMissingColumns=True)
+    row = stacked.agg(*[F.max(c).alias(c) for c in stacked.columns])
     entries = []
     for i, c in enumerate(cols):
         t = column_type(df, c)

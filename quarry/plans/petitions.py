@@ -447,20 +447,26 @@ LEFT JOIN c ON c."year" IS NOT DISTINCT FROM y."year" AND c.case_status IS NOT D
 def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, distinct rows, distinct case numbers, distinct content (all but case_id), and the repeats.
 
-    One aggregate with three distinct counts; Spark expands each row once per distinct key
-    and shuffles once.
+    Whole rows are grouped once, keeping each distinct row's multiplicity (so the row count
+    needs no second scan); the case-number and content counts then run over the distinct
+    rows only. That shuffles the table about twice, where three distinct counts over the raw
+    rows would expand and shuffle every row three times.
     """
     raw = raw_petitions(spark, data_dir)
     content = [c for c in raw.columns if c != "case_id"]
-    row = raw.agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct(F.struct(*raw.columns)).alias("n_distinct_rows"),
+    distinct_rows = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    row = distinct_rows.agg(
+        F.sum("_copies").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_distinct_rows"),
         F.count_distinct("case_id").alias("n_distinct_case_ids"),
         F.count_distinct(F.struct(*content)).alias("n_distinct_content"),
     )
     return row.select(
-        "*",
-        (F.col("n_rows") - F.col("n_distinct_rows")).alias("repeated_rows"),
+        F.coalesce(F.col("n_rows"), F.lit(0)).cast("bigint").alias("n_rows"),
+        "n_distinct_rows",
+        "n_distinct_case_ids",
+        "n_distinct_content",
+        (F.coalesce(F.col("n_rows"), F.lit(0)) - F.col("n_distinct_rows")).cast("bigint").alias("repeated_rows"),
         (F.col("n_distinct_rows") - F.col("n_distinct_content")).alias("repeated_content"),
     )
 

@@ -129,3 +129,15 @@ def test_profile_agrees_with_null_profile(spark, odd_dir):
         assert r.non_missing == nulls[c].present and r.n_complete_rows == nulls["*"].present
     assert prof["full_time_position"].min_value is None and prof["employer_name"].mean is None
     assert prof["submitted_at"].min_value.endswith("Z")
+
+
+def test_profile_figures_against_sql(spark, odd_dir):
+    prof = {r.column_name: r for r in P.petitions_profile(spark, odd_dir).collect()}
+    (n_rows, n_distinct), = _exact(spark, odd_dir, "SELECT count(*), (SELECT count(*) FROM (SELECT DISTINCT * FROM visa_petitions)) FROM visa_petitions")
+    assert all(r.n_rows == n_rows and r.n_distinct_rows == n_distinct for r in prof.values())
+    desc = {r.column_name: r for r in P.wage_describe(spark, odd_dir).collect()}
+    for c in ("prevailing_wage", "year", "lon", "lat"):
+        assert math.isclose(prof[c].mean, desc[c].mean, rel_tol=1e-9)
+        assert float(prof[c].min_value) == desc[c].min_value and float(prof[c].max_value) == desc[c].max_value
+    (lo, hi), = _exact(spark, odd_dir, "SELECT min(employer_name), max(employer_name) FROM visa_petitions")
+    assert (prof["employer_name"].min_value, prof["employer_name"].max_value) == (lo, hi)
