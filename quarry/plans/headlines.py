@@ -64,7 +64,7 @@ def concat_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return add_all_news(distinct_headlines(spark, data_dir)).select(*KEY, "label", "all_news")
 
 
-# DuckDB expressions for the joined text and its words, shared by the reference SQL.
+# DuckDB expressions for the joined text and its words, shared by the SQL statements.
 ALL_NEWS_SQL = "concat_ws(' ', " + ", ".join(f"coalesce(top{i}, ' ')" for i in range(1, 26)) + ")"
 _PUNCT_SQL = ASCII_PUNCTUATION.replace("'", "''")
 WORDS_SQL = (

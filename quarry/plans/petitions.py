@@ -9,7 +9,7 @@ scan and only the named columns are read. Counts per employer aggregate partiall
 task, so one employer with a tenth of all rows costs one partial count per task, not a hot
 reducer. Top-k reports plan as ``TakeOrderedAndProject``.
 
-Each job with a fixed answer has reference SQL beside it (a ``*_SQL`` constant written for
+Each job with a fixed answer has an equivalent SQL statement beside it (a ``*_SQL`` constant written for
 DuckDB over the raw table registered as ``visa_petitions``); the tests compare the two.
 """
 
@@ -73,7 +73,7 @@ def wage_bigint(c="prevailing_wage"):
     return lenient_integral(c, "bigint")
 
 
-# DuckDB form of typed_petitions, shared by the reference SQL below.
+# DuckDB form of typed_petitions, shared by the SQL statements below.
 TYPED_PETITIONS_SQL = """
 typed AS (
   SELECT case_id, case_status, employer_name, soc_name, job_title,

@@ -1,4 +1,4 @@
-"""Comparing a Spark result with DuckDB's answer to the reference SQL over the same Parquet tables."""
+"""Comparing a Spark result with DuckDB's answer to an equivalent SQL statement over the same Parquet tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Churn jobs: exact answers against the reference SQL, and properties of the fitted trees."""
+"""Churn jobs: exact answers against their SQL statements, and properties of the fitted trees."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Headline jobs: exact answers against the reference SQL, brute-force text checks, model properties."""
+"""Headline jobs: exact answers against their SQL statements, brute-force text checks, model properties."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Petition jobs: exact answers against the reference SQL, laws, and approximate bounds."""
+"""Petition jobs: exact answers against their SQL statements, laws, and approximate bounds."""
 
 from __future__ import annotations
 

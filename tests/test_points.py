@@ -1,4 +1,4 @@
-"""LIBSVM point jobs: exact answers against the reference SQL, parser cases, model properties."""
+"""LIBSVM point jobs: exact answers against their SQL statements, parser cases, model properties."""
 
 from __future__ import annotations
 

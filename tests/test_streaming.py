@@ -1,4 +1,4 @@
-"""Streaming jobs: final results against the reference SQL, restarts from the checkpoint, upsert laws."""
+"""Streaming jobs: final results against their SQL statements, restarts from the checkpoint, upsert laws."""
 
 from __future__ import annotations
 
