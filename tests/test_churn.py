@@ -24,7 +24,7 @@ EXACT = [
 
 @pytest.mark.parametrize("job,sql", EXACT, ids=[j.__name__ for j, _ in EXACT])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, job, sql, folder):
+def test_matches_sql(spark, job, sql, folder):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_same_rows(job(spark, data_dir), sql, data_dir)
 
