@@ -7,6 +7,7 @@ files between tasks by ``spark.sql.files.maxPartitionBytes``.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -116,12 +117,17 @@ def is_directory(spark: SparkSession, path: str) -> bool:
 def shared_dir(spark: SparkSession) -> str:
     """The folder every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Jobs that write tables, checkpoints or exports put them under this folder. It is never
-    a machine-local temporary folder: the cluster configuration names it.
+    Jobs that write tables, checkpoints or exports put them under this folder. On a cluster
+    the configuration must name it; only a local-mode session, whose executors all run on
+    this machine, gets a fresh scratch folder when the setting is missing.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
+    if not base and spark.sparkContext.master.startswith("local"):
+        # one machine runs every executor here, so a fresh local folder is shared by all of them
+        base = tempfile.mkdtemp(prefix="run-")
+        spark.conf.set("spark.checkpoint.dir", base)
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; name a folder shared by all executors")
     return base.rstrip("/")
