@@ -94,3 +94,9 @@ def test_forest_tuning_and_job(spark, sf001):
     assert len(scores) == job.n_test == len({(s.feed_id, s.news_date) for s in scores})
     assert all(s.news_date >= N.CUTOFF and 0 <= s.probability <= 1 for s in scores)
     assert all(s.prediction == (1.0 if s.probability > 0.5 else 0.0) for s in scores)
+
+
+def test_direction_job_reports_consistent_counts(spark, sf001):
+    split = {r.split: r.n_rows for r in N.date_split(spark, sf001).collect()}
+    job = N.direction_job(spark, sf001).first()
+    assert (job.n_train, job.n_test) == (split["train"], split["test"])

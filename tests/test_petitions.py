@@ -141,3 +141,12 @@ def test_profile_figures_against_sql(spark, odd_dir):
         assert float(prof[c].min_value) == desc[c].min_value and float(prof[c].max_value) == desc[c].max_value
     (lo, hi), = _exact(spark, odd_dir, "SELECT min(employer_name), max(employer_name) FROM visa_petitions")
     assert (prof["employer_name"].min_value, prof["employer_name"].max_value) == (lo, hi)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_typed_load_round_trip(spark, folder, scratch):
+    import os
+
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    got = P.typed_load(spark, data_dir, f"{scratch}/typed")
+    assert_same_rows(got, f"WITH {P.TYPED_PETITIONS_SQL[1:]} SELECT * FROM typed", data_dir)

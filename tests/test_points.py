@@ -63,3 +63,12 @@ def test_perceptron_and_tree(spark, sf001):
     tree = V.indexed_tree_job(spark, sf001).first()
     assert tree.tree_depth <= 5 and tree.num_nodes % 2 == 1 and tree.num_nodes <= 63
     assert 0 <= tree.test_error <= 1 and tree.n_train > tree.n_test > 0
+
+
+def test_models_beat_the_majority_class(spark, sf001):
+    counts = {r.label: r.n_points for r in V.label_counts(spark, sf001).collect()}
+    majority = max(counts.values()) / sum(counts.values())
+    job = V.perceptron_job(spark, sf001).first()
+    assert job.accuracy > majority + 0.1
+    tree = V.indexed_tree_job(spark, sf001).first()
+    assert 1 - tree.test_error > majority + 0.1
