@@ -669,19 +669,29 @@ def typed_load(spark: SparkSession, data_dir: str, output_dir: str | None = None
 def export_by_year(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every petition from the executors, one folder per raw year text, and report the folders.
 
-    The file commit protocol writes each task's files under an attempt folder and publishes
-    them only when the task commits, so a retried or speculative task never leaves partial or
-    doubled files. The report reads the folders back: rows and distinct case numbers per year.
+    The folder value is the year text behind a fixed prefix ('t2016', 't' for empty text,
+    the default folder for NULL), so every distinct text, the empty one included, gets its
+    own folder and no folder name is read back as a number; the files keep the exact year
+    text. The file commit protocol writes each task's files under an attempt folder and
+    publishes them only when the task commits, so a retried or speculative task never
+    leaves partial or doubled files. The report reads the folders back: rows and distinct
+    case numbers per year text.
     """
     out = output_dir or tables.fresh_output_dir(spark, "petitions_by_year")
     raw = raw_petitions(spark, data_dir)
-    raw.write.mode("overwrite").partitionBy("year").parquet(out)
-    back = spark.read.schema(tables.PETITIONS_RAW_SCHEMA).parquet(out)
+    folders = raw.withColumn("year_folder", F.concat(F.lit("t"), F.col("year")))
+    folders.write.mode("overwrite").partitionBy("year_folder").parquet(out)
+    back = read_export(spark, out)
     return back.groupBy("year").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct("case_id").alias("n_case_ids")
     )
 
 
+def read_export(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a by-year export, exactly as they were written (raw columns, in table order)."""
+    return spark.read.parquet(path).select(*tables.PETITIONS_RAW_SCHEMA.fieldNames())
+
+
 EXPORT_BY_YEAR_SQL = """
 SELECT "year", CAST(count(*) AS BIGINT) AS n_rows, CAST(count(DISTINCT case_id) AS BIGINT) AS n_case_ids
 FROM visa_petitions GROUP BY "year"

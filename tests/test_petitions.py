@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -111,14 +112,33 @@ def test_typed_load_replaces_output(spark, odd_dir, scratch):
 
 
 def test_export_reads_back_every_row(spark, odd_dir, scratch):
+    import os
+
     out = f"{scratch}/export"
     report = P.export_by_year(spark, odd_dir, out)
     raw = spark.read.parquet(f"{odd_dir}/visa_petitions.parquet")
     assert report.agg(F.sum("n_rows")).first()[0] == raw.count()
+    back = P.read_export(spark, out)
+    assert back.exceptAll(raw).count() == 0 and raw.exceptAll(back).count() == 0
+    folders = sorted(f for f in os.listdir(out) if f.startswith("year_folder="))
+    years = {r.year for r in raw.select("year").distinct().collect()}
+    assert len(folders) == len(years) and ("year_folder=__HIVE_DEFAULT_PARTITION__" in folders) == (None in years)
+
+
+def test_export_keeps_empty_and_null_year_apart(spark, scratch):
+    """Made-up rows: an empty year text and a NULL year must come back as they went in."""
+    import datetime as dt
+
     from quarry.sources.tables import PETITIONS_RAW_SCHEMA
 
-    back = spark.read.schema(PETITIONS_RAW_SCHEMA).parquet(out).select(*raw.columns)
-    assert back.exceptAll(raw).count() == 0 and raw.exceptAll(back).count() == 0
+    rows = [(1, "CERTIFIED", "A", None, None, "Y", "1", "", None, None, None, dt.datetime(2016, 1, 1)),
+            (2, "DENIED", "B", None, None, "N", "2", None, None, None, None, dt.datetime(2016, 1, 2)),
+            (3, "DENIED", "C", None, None, "N", "3", "2016", None, None, None, dt.datetime(2016, 1, 3))]
+    src = os.path.join(scratch, "src")
+    os.makedirs(src)
+    spark.createDataFrame(rows, PETITIONS_RAW_SCHEMA).write.parquet(f"{src}/visa_petitions.parquet")
+    report = {r.year: r.n_rows for r in P.export_by_year(spark, src, os.path.join(scratch, "out")).collect()}
+    assert report == {"": 1, None: 1, "2016": 1}
 
 
 def test_profile_agrees_with_null_profile(spark, odd_dir):
