@@ -57,7 +57,7 @@ def elastic_net(reg: float = 0.3, l1_share: float = 0.8, max_iter: int = 100, fe
 
 
 @contextmanager
-def training_set(df: DataFrame, key: str | None = None) -> Iterator[DataFrame]:
+def training_set(df: DataFrame) -> Iterator[DataFrame]:
     """The training rows persisted for the duration of a fit or search, then released.
 
     Iterative learners scan their input once per tree level or solver step; without the

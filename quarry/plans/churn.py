@@ -274,7 +274,7 @@ def _fold_rows(train: DataFrame) -> DataFrame:
 
 def _untuned(spark: SparkSession, data_dir: str):
     test = model_rows(load(spark, data_dir, "test"))
-    with models.training_set(model_rows(load(spark, data_dir, "train")), "account_id") as train:
+    with models.training_set(model_rows(load(spark, data_dir, "train"))) as train:
         model = tree_pipeline(5)[0].fit(train)
     return test, model
 
@@ -313,7 +313,7 @@ def _depth_search(train: DataFrame, depths=range(2, 8)):
 
 def depth_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean 3-fold AUC of hard predictions for tree depths 2 to 7; the best is flagged (ties to the smaller depth)."""
-    with models.training_set(_fold_rows(model_rows(load(spark, data_dir, "train"))), "account_id") as train:
+    with models.training_set(_fold_rows(model_rows(load(spark, data_dir, "train")))) as train:
         result = _depth_search(train)
     rows = [
         (int(p["maxDepth"]), m, i == result.best_index)
@@ -326,7 +326,7 @@ def training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean both files, fit the default tree, tune its depth by 3-fold CV, report held-out AUC before and after."""
     test = model_rows(load(spark, data_dir, "test")).persist()
     try:
-        with models.training_set(_fold_rows(model_rows(load(spark, data_dir, "train"))), "account_id") as train:
+        with models.training_set(_fold_rows(model_rows(load(spark, data_dir, "train")))) as train:
             untuned = tree_pipeline(5)[0].fit(train)
             result = _depth_search(train)
             n_train = train.count()

@@ -253,18 +253,18 @@ def _forest_search(train: DataFrame):
 def forest_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean 3-fold AUC of predicted probability for each forest size and depth; best flagged."""
     train, _, _ = _featurize(spark, data_dir)
-    with models.training_set(train, "feed_id") as rows:
+    with models.training_set(train) as rows:
         result = _forest_search(rows)
-    rows = [
+    report = [
         (int(p["numTrees"]), int(p["maxDepth"]), m, i == result.best_index)
         for i, (p, m) in enumerate(zip(result.params, result.mean_metrics))
     ]
-    return spark.createDataFrame(rows, "num_trees int, max_depth int, mean_auc double, is_best boolean")
+    return spark.createDataFrame(report, "num_trees int, max_depth int, mean_auc double, is_best boolean")
 
 
 def _scored_test(spark: SparkSession, data_dir: str):
     train, test, vocab_size = _featurize(spark, data_dir)
-    with models.training_set(train, "feed_id") as rows:
+    with models.training_set(train) as rows:
         result = _forest_search(rows)
         n_train = rows.count()
     p1 = vector_to_array("probability")[1]

@@ -143,7 +143,7 @@ def _fit_perceptron(train: DataFrame):
 def perceptron_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Perceptron (4, 5, 4, classes) on the 60/40 split; test accuracy and error."""
     train, test = _perceptron_split(spark, data_dir)
-    with models.training_set(train, "point_id") as rows:
+    with models.training_set(train) as rows:
         model, _ = _fit_perceptron(rows)
         n_train = rows.count()
     m = metrics.accuracy(model.transform(test)).first()
@@ -157,7 +157,7 @@ def perceptron_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def perceptron_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class probabilities and predicted class of every test point."""
     train, test = _perceptron_split(spark, data_dir)
-    with models.training_set(train, "point_id") as rows:
+    with models.training_set(train) as rows:
         model, n_classes = _fit_perceptron(rows)
     probs = vector_to_array("probability")
     return model.transform(test).select(
@@ -172,7 +172,7 @@ def indexed_tree_job(spark: SparkSession, data_dir: str) -> DataFrame:
     cat_idx = features.category_indexer("features", "indexed_features", 4).fit(vecs)
     tree = models.decision_tree(max_depth=5, max_bins=32, features="indexed_features", label="indexed_label")
     test = vecs.where(F.col("split") == "test")
-    with models.training_set(vecs.where(F.col("split") == "train"), "point_id") as train:
+    with models.training_set(vecs.where(F.col("split") == "train")) as train:
         model = Pipeline(stages=[label_idx, cat_idx, tree]).fit(train)
         n_train = train.count()
     m = metrics.accuracy(model.transform(test), label="indexed_label").first()
