@@ -13,6 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from quarry.sources import tables
 
@@ -30,20 +31,31 @@ class StreamLocations:
         return cls(f"{base}/checkpoint", f"{base}/table")
 
 
-def run_complete_aggregate(spark: SparkSession, aggregate: DataFrame, where: StreamLocations, name: str) -> DataFrame:
-    """Run a streaming aggregation until the source is drained; return the table it wrote."""
+def start_complete_aggregate(
+    aggregate: DataFrame, where: StreamLocations, name: str, processing_time: str | None = None
+) -> StreamingQuery:
+    """Start a streaming aggregation whose every micro-batch replaces ``where.table`` with the full result.
+
+    With ``processing_time`` (for example ``"1 minute"``) the query keeps running and picks up
+    new files as they arrive; without it the query drains what the source holds and stops.
+    """
 
     def write_snapshot(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(where.table)
 
-    query = (
+    writer = (
         aggregate.writeStream.queryName(name)
         .outputMode("complete")
         .option("checkpointLocation", where.checkpoint)
         .foreachBatch(write_snapshot)
-        .trigger(availableNow=True)
-        .start()
     )
+    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def run_complete_aggregate(spark: SparkSession, aggregate: DataFrame, where: StreamLocations, name: str) -> DataFrame:
+    """Run a streaming aggregation until the source is drained; return the table it wrote."""
+    query = start_complete_aggregate(aggregate, where, name)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -87,3 +87,24 @@ def test_upsert_laws(spark, odd_dir, scratch):
         # re-applying every batch with a fresh checkpoint against the same table changes nothing
         again = StreamLocations(f"{d}/ckpt2", f"{d}/table")
         assert _rows(SP.dedup_upsert(spark, d, again)) == expected
+
+
+def test_long_running_query_picks_up_new_files(spark, odd_dir, scratch):
+    """A query started with a processing-time trigger keeps counting files that arrive later."""
+    from quarry.sources import tables
+    from quarry.streaming.runner import start_complete_aggregate
+
+    _split_table(spark, odd_dir, scratch, 2)
+    where = StreamLocations(f"{scratch}/ckpt", f"{scratch}/table")
+    rows = tables.stream_table(spark, scratch, "visa_petitions")
+    query = start_complete_aggregate(rows.groupBy().count(), where, "running_rows", processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        first = spark.read.parquet(where.table).first()[0]
+        os.link(f"{scratch}/visa_petitions.parquet/part-000.parquet", f"{scratch}/visa_petitions.parquet/part-901.parquet")
+        query.processAllAvailable()
+        second = spark.read.parquet(where.table).first()[0]
+    finally:
+        query.stop()
+    extra = spark.read.parquet(f"{scratch}/visa_petitions.parquet/part-000.parquet").count()
+    assert first == spark.read.parquet(f"{odd_dir}/visa_petitions.parquet").count() and second == first + extra
