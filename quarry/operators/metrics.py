@@ -1,13 +1,16 @@
 """Evaluation metrics as aggregates.
 
 Hard-label metrics (confusion counts, the AUC of 0/1 predictions, accuracy, RMSE, R²) are
-one aggregate over (label, prediction) and stay DataFrames. The AUC of continuous scores
-uses MLlib's evaluator with ``numBins=0``, which sorts the distinct scores across the
-cluster and integrates the exact ROC curve; its default of 1000 bins would down-sample it.
+one aggregate over (label, prediction) and stay DataFrames. The AUC of continuous scores is
+exact: a score histogram in one aggregate, finished on the driver when it is small (checked),
+else MLlib's evaluator with ``numBins=0``, which sorts the distinct scores across the
+cluster; its default of 1000 bins would down-sample the curve.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, Evaluator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -77,11 +80,8 @@ def score_auc(df: DataFrame, score: str, label: str = "label") -> float | None:
     Ties between a positive and a negative count one half. NULL scores must be removed by
     the caller. Returns None when either class is absent.
     """
-    p, q = class_counts(df, label)
-    if p == 0 or q == 0:
-        return None
-    ev = BinaryClassificationEvaluator(rawPredictionCol=score, labelCol=label, metricName="areaUnderROC", numBins=0)
-    return float(ev.evaluate(df))
+    auc = ScoreAUC(score, label).evaluate(df)
+    return None if math.isnan(auc) else auc
 
 
 class HardLabelAUC(Evaluator):
@@ -102,3 +102,58 @@ class HardLabelAUC(Evaluator):
 
     def isLargerBetter(self) -> bool:
         return True
+
+
+def _auc_from_histogram(rows) -> float | None:
+    """Exact AUC from (score, positives, negatives) rows; ties between classes count one half."""
+    rows = sorted(rows, key=lambda r: r[0])
+    total_p = sum(r[1] for r in rows)
+    total_q = sum(r[2] for r in rows)
+    if total_p == 0 or total_q == 0:
+        return None
+    below = 0.0
+    area = 0.0
+    for _, p, q in rows:
+        area += p * (below + q / 2.0)
+        below += q
+    return area / (total_p * total_q)
+
+
+class ScoreAUC(Evaluator):
+    """Exact ROC AUC of a score column (a double, or a probability vector's positive entry).
+
+    The score histogram (distinct score -> positives, negatives) is one aggregate. When it
+    has at most ``max_distinct`` rows, a checked bound, it is finished on the driver, which
+    is one job instead of the several of a distributed sort; otherwise MLlib's evaluator
+    (``numBins=0``) sorts the scores across the cluster. Both give the same value.
+    """
+
+    def __init__(self, score: str = "probability", label: str = "label", max_distinct: int = 100_000):
+        super().__init__()
+        self.score, self.label, self.max_distinct = score, label, max_distinct
+
+    def _score_column(self, dataset: DataFrame):
+        from pyspark.ml.functions import vector_to_array
+        from pyspark.sql import types as T
+
+        if isinstance(dataset.schema[self.score].dataType, T.NumericType):
+            return F.col(self.score).cast("double")
+        return vector_to_array(self.score)[1]
+
+    def _evaluate(self, dataset: DataFrame) -> float:
+        y = F.col(self.label)
+        hist = (
+            dataset.select(self._score_column(dataset).alias("s"), y.alias("y"))
+            .groupBy("s")
+            .agg(F.count_if(F.col("y") == 1).alias("p"), F.count_if(F.col("y") != 1).alias("q"))
+        )
+        rows = hist.limit(self.max_distinct + 1).collect()
+        if len(rows) <= self.max_distinct:
+            auc = _auc_from_histogram([(r["s"], r["p"], r["q"]) for r in rows])
+        else:
+            ev = BinaryClassificationEvaluator(rawPredictionCol=self.score, labelCol=self.label, numBins=0)
+            auc = ev.evaluate(dataset)
+        return float("nan") if auc is None else float(auc)
+
+    def isLargerBetter(self) -> bool:
+        return True

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import NGram, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -245,8 +244,7 @@ def _featurize(spark: SparkSession, data_dir: str):
 def _forest_search(train: DataFrame):
     forest = models.random_forest(max_bins=200)
     grid = models.unique_grid(forest, FOREST_GRID)
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label",
-                                              metricName="areaUnderROC", numBins=0)
+    evaluator = metrics.ScoreAUC("probability", "label")
     return models.cross_validate(forest, grid, evaluator, train, "fold", num_folds=3, parallelism=len(grid))
 
 

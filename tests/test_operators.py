@@ -209,3 +209,20 @@ def test_degenerate_inputs_give_null_not_errors(spark):
     assert m.n == 0 and m.rmse is None and m.r2 is None
     acc = metrics.accuracy(empty).first()
     assert acc.accuracy is None
+
+
+def test_score_auc_evaluator_matches_mllib_on_both_paths(spark):
+    import random
+
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    from pyspark.ml.functions import array_to_vector
+
+    rng = random.Random(7)
+    rows = [(float(rng.randint(0, 30)) / 30, float(rng.random() < 0.3)) for _ in range(500)]
+    df = spark.createDataFrame(rows, "s double, label double").withColumn(
+        "probability", array_to_vector(F.array(1 - F.col("s"), F.col("s")))
+    )
+    theirs = BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0).evaluate(df)
+    assert math.isclose(metrics.ScoreAUC("probability").evaluate(df), theirs, rel_tol=1e-12)
+    assert math.isclose(metrics.ScoreAUC("probability", max_distinct=5).evaluate(df), theirs, rel_tol=1e-12)
+    assert math.isclose(metrics.ScoreAUC("s").evaluate(df), theirs, rel_tol=1e-12)
