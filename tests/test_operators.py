@@ -226,3 +226,11 @@ def test_score_auc_evaluator_matches_mllib_on_both_paths(spark):
     assert math.isclose(metrics.ScoreAUC("probability").evaluate(df), theirs, rel_tol=1e-12)
     assert math.isclose(metrics.ScoreAUC("probability", max_distinct=5).evaluate(df), theirs, rel_tol=1e-12)
     assert math.isclose(metrics.ScoreAUC("s").evaluate(df), theirs, rel_tol=1e-12)
+
+
+def test_crosstab_in_chunks_equals_one_pass(spark):
+    rows = [(f"r{i % 7}", f"c{i % 11}") for i in range(200)] + [(None, "c1"), ("r1", None)]
+    df = spark.createDataFrame(rows, "r string, c string")
+    one = sorted((tuple(x) for x in profiling.crosstab_long(df, "r", "c").collect()), key=repr)
+    chunked = sorted((tuple(x) for x in profiling.crosstab_long(df, "r", "c", chunk=3).collect()), key=repr)
+    assert one == chunked and len(one) == 8 * 12
