@@ -234,3 +234,15 @@ def test_crosstab_in_chunks_equals_one_pass(spark):
     one = sorted((tuple(x) for x in profiling.crosstab_long(df, "r", "c").collect()), key=repr)
     chunked = sorted((tuple(x) for x in profiling.crosstab_long(df, "r", "c", chunk=3).collect()), key=repr)
     assert one == chunked and len(one) == 8 * 12
+
+
+def test_command_line_runs_a_job(spark, sf0001, scratch, capsys):
+    from quarry.__main__ import main, resolve
+    from quarry.plans import petitions
+
+    assert resolve("petitions.top_certified_employers") is petitions.top_certified_employers
+    assert main(["petitions.top_certified_employers", sf0001, "--show", "3"]) == 0
+    assert "certified_count" in capsys.readouterr().out
+    out = os.path.join(scratch, "top")
+    main(["churn.class_balance", sf0001, "--out", out])
+    assert spark.read.parquet(out).count() == 4
