@@ -1,8 +1,10 @@
 """Profiling: presence counts, summary statistics, crosstabs, correlations and pruning.
 
-Each profile is one aggregate over the table -- every column's statistics are computed in
-the same scan and the same partial/final aggregation -- and the single result row is then
-unpivoted into one row per column with ``inline`` inside Spark.
+Every profile reads the table once. Presence counts and the table profile are one aggregate
+with a counter per column; summary statistics are one grouped aggregate over (column, value)
+entries, which stays narrow and inside generated code however many columns there are;
+pairwise correlations come from per-task Gram sums over Arrow batches, added up by a grouped
+aggregate. Results are unpivoted into one row per column (or pair) inside Spark.
 """
 
 from __future__ import annotations
