@@ -1,7 +1,7 @@
 """Profiling: presence counts, summary statistics, crosstabs, correlations and pruning.
 
-Every profile reads the table once. Presence counts and the table profile are one aggregate
-with a counter per column; summary statistics are one grouped aggregate over (column, value)
+Presence counts are one aggregate with a counter per column (one scan); the table profile
+adds a second, narrow branch that counts distinct rows; summary statistics are one grouped aggregate over (column, value)
 entries, which stays narrow and inside generated code however many columns there are;
 pairwise correlations come from per-task Gram sums over Arrow batches, added up by a grouped
 aggregate. Results are unpivoted into one row per column (or pair) inside Spark.
