@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.casts import flag_to_double
 from quarry.functions.hashing import md5_bucket
+from quarry.functions.numbers import round_places, round_places_sql, round_significant, round_significant_sql
 from quarry.operators import features, metrics, models, profiling, relational
 from quarry.sources import tables
 
@@ -106,7 +107,8 @@ def describe_both(spark: SparkSession, data_dir: str) -> DataFrame:
     for which in ("train", "test"):
         df = load(spark, data_dir, which)
         parts.append(profiling.describe_numeric(df, numeric_profile_columns(df)).select(F.lit(which).alias("dataset"), "*"))
-    return parts[0].unionByName(parts[1])
+    both = parts[0].unionByName(parts[1])
+    return both.withColumns({c: round_significant(c) for c in ("mean", "stddev")})
 
 
 _NUMERIC = ["account_length", "area_code", "number_vmail_messages", "total_day_minutes", "total_day_calls",
@@ -115,8 +117,9 @@ _NUMERIC = ["account_length", "area_code", "number_vmail_messages", "total_day_m
             "customer_service_calls"]
 
 DESCRIBE_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{d}' AS dataset, '{c}' AS column_name, CAST(count({c}) AS BIGINT) AS n, avg({c}) AS mean, "
-    f"stddev_samp({c}) AS stddev, CAST(min({c}) AS DOUBLE) AS min_value, CAST(max({c}) AS DOUBLE) AS max_value "
+    f"SELECT '{d}' AS dataset, '{c}' AS column_name, CAST(count({c}) AS BIGINT) AS n, "
+    f"{round_significant_sql(f'avg({c})')} AS mean, {round_significant_sql(f'stddev_samp({c})')} AS stddev, "
+    f"CAST(min({c}) AS DOUBLE) AS min_value, CAST(max({c}) AS DOUBLE) AS max_value "
     f"FROM churn_{d}"
     for d in ("train", "test")
     for c in _NUMERIC
@@ -140,12 +143,12 @@ FROM (SELECT dataset, churn, count(*) AS n FROM
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson r of every pair of numeric training columns, over the rows where both are present."""
     df = load(spark, data_dir, "train")
-    return profiling.correlation_pairs(df, numeric_profile_columns(df))
+    return profiling.correlation_pairs(df, numeric_profile_columns(df)).withColumn("r", round_places("r", 10))
 
 
 FEATURE_CORRELATIONS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{a}' AS col_a, '{b}' AS col_b, CAST(count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) AS BIGINT) AS n_pairs, "
-    f"CASE WHEN isfinite(corr({a}, {b})) THEN corr({a}, {b}) END AS r FROM churn_train"
+    f"{round_places_sql(f'CASE WHEN isfinite(corr({a}, {b})) THEN corr({a}, {b}) END', 10)} AS r FROM churn_train"
     for i, a in enumerate(_NUMERIC)
     for b in _NUMERIC[i + 1 :]
 )
@@ -251,17 +254,18 @@ def service_calls_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     p, q = metrics.class_counts(df)
     auc = metrics.score_auc(df, "score") if p and q else None
-    return models.one_row(spark, {"n_positive": p, "n_negative": q, "auc": auc},
-                          "n_positive bigint, n_negative bigint, auc double")
+    row = models.one_row(spark, {"n_positive": p, "n_negative": q, "auc": auc},
+                         "n_positive bigint, n_negative bigint, auc double")
+    return row.withColumn("auc", round_significant("auc"))
 
 
-SERVICE_CALLS_AUC_SQL = """
+SERVICE_CALLS_AUC_SQL = f"""
 WITH g AS (SELECT customer_service_calls AS s, count(*) FILTER (WHERE churn) AS p, count(*) FILTER (WHERE NOT churn) AS q
            FROM churn_test WHERE customer_service_calls IS NOT NULL GROUP BY 1),
 r AS (SELECT p, q, sum(q) OVER (ORDER BY s ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS c FROM g),
 t AS (SELECT sum(p) AS pp, sum(q) AS qq, sum(p * (c - q / 2.0)) AS num FROM r)
 SELECT CAST(coalesce(pp, 0) AS BIGINT) AS n_positive, CAST(coalesce(qq, 0) AS BIGINT) AS n_negative,
-       CASE WHEN pp > 0 AND qq > 0 THEN num / (pp * qq) END AS auc FROM t
+       {round_significant_sql('CASE WHEN pp > 0 AND qq > 0 THEN num / (pp * qq) END')} AS auc FROM t
 """
 
 

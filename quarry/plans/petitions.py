@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.casts import lenient_double, lenient_flag, lenient_integral
 from quarry.functions.hashing import md5_bucket
+from quarry.functions.numbers import round_significant, round_significant_sql
 from quarry.functions.text import last_part, name_key
 from quarry.operators import approx, profiling, relational
 from quarry.sources import tables
@@ -516,21 +517,23 @@ FROM p UNPIVOT (present FOR column_name IN (case_id, case_status, employer_name,
 def wage_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """n, mean, sample stddev, min and max of the typed wage, year, lon and lat; one scan."""
     typed = typed_petitions(raw_petitions(spark, data_dir))
-    return profiling.describe_numeric(typed, ["prevailing_wage", "year", "lon", "lat"])
+    stats = profiling.describe_numeric(typed, ["prevailing_wage", "year", "lon", "lat"])
+    return stats.withColumns({c: round_significant(c) for c in ("mean", "stddev")})
 
 
+_RS = round_significant_sql
 WAGE_DESCRIBE_SQL = f"""
 WITH {TYPED_PETITIONS_SQL[1:]}
-SELECT 'prevailing_wage' AS column_name, CAST(count(prevailing_wage) AS BIGINT) AS n, avg(prevailing_wage) AS mean,
-       stddev_samp(prevailing_wage) AS stddev, CAST(min(prevailing_wage) AS DOUBLE) AS min_value,
+SELECT 'prevailing_wage' AS column_name, CAST(count(prevailing_wage) AS BIGINT) AS n, {_RS('avg(prevailing_wage)')} AS mean,
+       {_RS('stddev_samp(prevailing_wage)')} AS stddev, CAST(min(prevailing_wage) AS DOUBLE) AS min_value,
        CAST(max(prevailing_wage) AS DOUBLE) AS max_value FROM typed
 UNION ALL
-SELECT 'year', CAST(count("year") AS BIGINT), avg("year"), stddev_samp("year"), CAST(min("year") AS DOUBLE),
+SELECT 'year', CAST(count("year") AS BIGINT), {_RS('avg("year")')}, {_RS('stddev_samp("year")')}, CAST(min("year") AS DOUBLE),
        CAST(max("year") AS DOUBLE) FROM typed
 UNION ALL
-SELECT 'lon', CAST(count(lon) AS BIGINT), avg(lon), stddev_samp(lon), min(lon), max(lon) FROM typed
+SELECT 'lon', CAST(count(lon) AS BIGINT), {_RS('avg(lon)')}, {_RS('stddev_samp(lon)')}, min(lon), max(lon) FROM typed
 UNION ALL
-SELECT 'lat', CAST(count(lat) AS BIGINT), avg(lat), stddev_samp(lat), min(lat), max(lat) FROM typed
+SELECT 'lat', CAST(count(lat) AS BIGINT), {_RS('avg(lat)')}, {_RS('stddev_samp(lat)')}, min(lat), max(lat) FROM typed
 """
 
 

@@ -75,3 +75,23 @@ def lower_col(c):
 def test_md5_bucket_matches_hashlib(spark, keys):
     got = [r[0] for r in one_column(spark, keys, "bigint").select(md5_bucket("1234", "v")).collect()]
     assert got == [int(hashlib.md5(f"1234:{k}".encode()).hexdigest()[:8], 16) % 10000 for k in keys]
+
+
+@SETTINGS
+@given(st.lists(st.one_of(st.floats(allow_nan=False, allow_infinity=False, min_value=-1e12, max_value=1e12),
+                          st.floats(allow_nan=False, allow_infinity=False)), min_size=1, max_size=60))
+def test_round_significant_matches_duckdb(spark, values):
+    import duckdb
+
+    from quarry.functions.numbers import round_places, round_places_sql, round_significant, round_significant_sql
+
+    got = [r[0] for r in one_column(spark, values, "double").select(round_significant("v")).collect()]
+    got_places = [r[0] for r in one_column(spark, values, "double").select(round_places("v", 10)).collect()]
+    con = duckdb.connect()
+    con.execute("CREATE TABLE t (i INTEGER, v DOUBLE)")
+    con.executemany("INSERT INTO t VALUES (?, ?)", list(enumerate(values)))
+    expected = [r[0] for r in con.execute(f"SELECT {round_significant_sql('v')} FROM t ORDER BY i").fetchall()]
+    expected_places = [r[0] for r in con.execute(f"SELECT {round_places_sql('v', 10)} FROM t ORDER BY i").fetchall()]
+    assert got == expected and got_places == expected_places
+    for g, v in zip(got, values):
+        assert abs(g - v) <= abs(v) * 1e-11 + 1e-300
