@@ -312,7 +312,7 @@ def _depth_search(train: DataFrame, depths=range(2, 8)):
     pipeline, tree = tree_pipeline()
     grid = models.unique_grid(tree, {"maxDepth": list(depths)})
     evaluator = metrics.HardLabelAUC("label", "prediction")
-    return models.cross_validate(pipeline, grid, evaluator, train, "fold", num_folds=3, parallelism=len(grid))
+    return models.cross_validate(pipeline, grid, evaluator, train, "fold", num_folds=3, parallelism=min(len(grid), 4))
 
 
 def depth_tuning(spark: SparkSession, data_dir: str) -> DataFrame:

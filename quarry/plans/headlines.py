@@ -245,7 +245,7 @@ def _forest_search(train: DataFrame):
     forest = models.random_forest(max_bins=200)
     grid = models.unique_grid(forest, FOREST_GRID)
     evaluator = metrics.ScoreAUC("probability", "label")
-    return models.cross_validate(forest, grid, evaluator, train, "fold", num_folds=3, parallelism=len(grid))
+    return models.cross_validate(forest, grid, evaluator, train, "fold", num_folds=3, parallelism=min(len(grid), 4))
 
 
 def forest_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
