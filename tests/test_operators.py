@@ -246,3 +246,13 @@ def test_command_line_runs_a_job(spark, sf0001, scratch, capsys):
     out = os.path.join(scratch, "top")
     main(["churn.class_balance", sf0001, "--out", out])
     assert spark.read.parquet(out).count() == 4
+
+
+def test_csv_inference_and_session_view(spark, scratch):
+    path = os.path.join(scratch, "infer.csv")
+    with open(path, "w") as f:
+        f.write("State,Account length,Churn\nKS,128,False\nOH,107,True\n")
+    df = files.scan_csv(spark, path, infer_schema=True, null_value=None)
+    assert dict(df.dtypes) == {"State": "string", "Account length": "int", "Churn": "boolean"}
+    name = files.register_view(df, "accounts_view", global_view=False)
+    assert spark.sql(f"SELECT sum(`Account length`) FROM {name} WHERE NOT Churn").first()[0] == 128
