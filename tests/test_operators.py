@@ -256,3 +256,14 @@ def test_csv_inference_and_session_view(spark, scratch):
     assert dict(df.dtypes) == {"State": "string", "Account length": "int", "Churn": "boolean"}
     name = files.register_view(df, "accounts_view", global_view=False)
     assert spark.sql(f"SELECT sum(`Account length`) FROM {name} WHERE NOT Churn").first()[0] == 128
+
+
+def test_command_line_rejects_unknown_jobs():
+    from quarry.__main__ import resolve
+
+    try:
+        resolve("petitions.no_such_job")
+    except SystemExit as exit_:
+        assert "no job named" in str(exit_)
+    else:
+        raise AssertionError("an unknown job name must stop the runner")
