@@ -8,7 +8,6 @@ their shingles, links are joined to components, and of each component the first
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from quarry.llm.common import components, documents, materialised
@@ -20,7 +19,7 @@ MIN_CHARS = 16
 #: Shingles start wherever a Latin word, or any other single character, starts; they hold that word
 #: and the nine characters after it, so that every character of a line is in some shingle.
 LATIN = r"[\x21-\x7EÀ-ɏ]"
-SHINGLE = rf"(?<!{LATIN})(?=({LATIN}*+.{{1,9}}))"
+SHINGLE = rf"(?<!{LATIN})(?=.)(?=({LATIN}*+.{{0,9}}))"
 FILTER_WORDS = 1 << 17
 
 
@@ -56,31 +55,39 @@ def likely_in(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     return joined.where(F.col("filter_bits").bitwiseAND(F.col("own_bit")) != 0).select(*rows.columns)
 
 
+def scored(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs(a, b)`` with the Jaccard similarity of their ``sets(node, shingles)``, each pair once."""
+    sides = [sets.select(F.col("node").alias(c), F.col("shingles").alias(f"of_{c}")) for c in ("a", "b")]
+    common = F.size(F.array_intersect("of_a", "of_b"))
+    return pairs.distinct().join(sides[0], "a").join(sides[1], "b").select(
+        "a", "b", (common / (F.size("of_a") + F.size("of_b") - common)).alias("near"))
+
+
 def similar_lines(buckets: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Links ``(a, b)`` between lines of common ``buckets(bucket, node)``, by their ``sets(node, shingles)``.
+    """Links ``(a, b)`` that join all lines which share one of ``buckets(bucket, node)`` and are alike.
 
-    In each round, the first lines of a bucket are compared with all lines of it that have no link
-    in it yet. There are eight times as many first lines from round to round, until every line has
-    a link or has been compared with all others that have none.
+    All lines of a bucket are compared with its first line, the hub. Only lines that this does not
+    bring into the hub's component, the strays, are compared with the others of the bucket, so a
+    large group of copies costs one comparison per member. Jaccard distances obey the triangle
+    inequality: two lines whose distances to the hub differ by more than the limit are not alike.
     """
-    left_open, links, hubs = buckets, None, 1
-    while True:
-        first = left_open.withColumn("n", F.row_number().over(W.partitionBy("bucket").orderBy("node"))).where(F.col("n") <= hubs)
-        pairs = left_open.join(first.select("bucket", F.col("node").alias("hub")), "bucket").where("hub < node")
-        compared = pairs.select("node", "hub").distinct().join(sets, "node").join(
-            sets.select(F.col("node").alias("hub"), F.col("shingles").alias("others")), "hub")
-        common = F.size(F.array_intersect("shingles", "others"))
-        alike = common >= similarity * (F.size("shingles") + F.size("others") - common)
-        found = materialised(compared.where(alike).select(F.col("node").alias("a"), F.col("hub").alias("b")), "line_links")
-        links = found if links is None else links.unionByName(found)
-        linked = pairs.join(found, (F.col("node") == F.col("a")) & (F.col("hub") == F.col("b")), "left_semi").select("bucket", "node")
-        done = first.select("bucket", "node").unionByName(linked).distinct()
-        left_open = left_open.join(done, ["bucket", "node"], "left_anti")
-        waiting = left_open.groupBy("bucket").count().where("count > 1").select("bucket")
-        left_open = materialised(left_open.join(waiting, "bucket", "left_semi"), "open_lines")
-        if left_open.isEmpty():
-            return links
-        hubs *= 8
+    hubs = buckets.groupBy("bucket").agg(F.min("node").alias("hub"))
+    placed = materialised(buckets.join(hubs, "bucket"), "line_hubs")
+    to_hub = materialised(scored(placed.where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")), sets), "hub_scores")
+    links = to_hub.where(F.col("near") >= similarity).select("a", "b")
+    groups = materialised(components(links), "hub_groups")
+    members = placed.join(to_hub.select(F.col("a").alias("node"), F.col("b").alias("hub"), "near"), ["node", "hub"], "left")
+    members = members.join(groups, "node", "left").join(
+        groups.select(F.col("node").alias("hub"), F.col("component").alias("hub_component")), "hub", "left")
+    members = materialised(members.select(
+        "bucket", "node", F.coalesce("near", F.lit(1.0)).alias("near"), F.coalesce("component", "node").alias("component"),
+        (F.coalesce("component", "node") != F.coalesce("hub_component", "hub")).alias("stray")), "line_members")
+    strays = members.where("stray").select("bucket", F.col("node").alias("a"), F.col("near").alias("near_a"), F.col("component").alias("component_a"))
+    others = strays.join(members.where("near < 1"), "bucket").where(
+        (F.col("component_a") != F.col("component")) & (F.abs(F.col("near_a") - F.col("near")) <= 1 - similarity + 1e-9))
+    pairs = others.select(F.greatest("a", "node").alias("a"), F.least("a", "node").alias("b"))
+    more = scored(pairs, sets).where(F.col("near") >= similarity).select("a", "b")
+    return materialised(links.unionByName(more), "line_links")
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
