@@ -7,7 +7,10 @@ their shingles, links are joined to components, and of each component the first
 
 from __future__ import annotations
 
+from random import Random
+
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from quarry.llm.common import components, documents, materialised
@@ -41,6 +44,12 @@ def shingles() -> Column:
     return F.regexp_extract_all("line", F.lit(SHINGLE), F.lit(1))
 
 
+def masks(count: int) -> list[int]:
+    """Fixed 32-bit numbers; a hash's bits are turned by one of them to give another order of hashes."""
+    random = Random(20)
+    return [random.getrandbits(32) - 2**31 for _ in range(count)]
+
+
 def likely_in(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     """``rows`` whose ``column`` is in ``keys``, and few others, without moving them.
 
@@ -64,30 +73,30 @@ def scored(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def similar_lines(buckets: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Links ``(a, b)`` that join all lines which share one of ``buckets(bucket, node)`` and are alike.
+    """``(node, component)`` of the lines that share one of ``buckets(bucket, node)`` and are alike.
 
-    All lines of a bucket are compared with its first line, the hub. Only lines that this does not
-    bring into the hub's component, the strays, are compared with the others of the bucket, so a
-    large group of copies costs one comparison per member. Jaccard distances obey the triangle
-    inequality: two lines whose distances to the hub differ by more than the limit are not alike.
+    In each round a few lines of every bucket, the hubs, are compared with all others of it that
+    are not in their component yet, and then leave the bucket. Buckets whose lines are all in one
+    component are done. So every two lines of a bucket are joined or have been compared, while a
+    large group of copies costs few comparisons per member.
     """
-    hubs = buckets.groupBy("bucket").agg(F.min("node").alias("hub"))
-    placed = materialised(buckets.join(hubs, "bucket"), "line_hubs")
-    to_hub = materialised(scored(placed.where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")), sets), "hub_scores")
-    links = to_hub.where(F.col("near") >= similarity).select("a", "b")
-    groups = materialised(components(links), "hub_groups")
-    members = placed.join(to_hub.select(F.col("a").alias("node"), F.col("b").alias("hub"), "near"), ["node", "hub"], "left")
-    members = members.join(groups, "node", "left").join(
-        groups.select(F.col("node").alias("hub"), F.col("component").alias("hub_component")), "hub", "left")
-    members = materialised(members.select(
-        "bucket", "node", F.coalesce("near", F.lit(1.0)).alias("near"), F.coalesce("component", "node").alias("component"),
-        (F.coalesce("component", "node") != F.coalesce("hub_component", "hub")).alias("stray")), "line_members")
-    strays = members.where("stray").select("bucket", F.col("node").alias("a"), F.col("near").alias("near_a"), F.col("component").alias("component_a"))
-    others = strays.join(members.where("near < 1"), "bucket").where(
-        (F.col("component_a") != F.col("component")) & (F.abs(F.col("near_a") - F.col("near")) <= 1 - similarity + 1e-9))
-    pairs = others.select(F.greatest("a", "node").alias("a"), F.least("a", "node").alias("b"))
-    more = scored(pairs, sets).where(F.col("near") >= similarity).select("a", "b")
-    return materialised(links.unionByName(more), "line_links")
+    waiting, links, hubs = buckets.withColumn("component", F.col("node")), None, 1
+    while True:
+        place = F.row_number().over(W.partitionBy("bucket").orderBy(F.xxhash64("node"), "node"))
+        hub = materialised(waiting.withColumn("place", place).where(F.col("place") <= hubs).select(
+            "bucket", F.col("node").alias("hub"), F.col("component").alias("hub_component")), "line_hubs")
+        pairs = waiting.join(hub, "bucket").where("component != hub_component").select(
+            F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b"))
+        found = scored(pairs, sets).where(F.col("near") >= similarity).select("a", "b")
+        links = materialised(found if links is None else links.unionByName(found), "line_links")
+        groups = materialised(components(links), "line_groups")
+        rest = waiting.select("bucket", "node").join(hub.select("bucket", F.col("hub").alias("node")), ["bucket", "node"], "left_anti")
+        rest = rest.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        varied = rest.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+        waiting = materialised(rest.join(varied.select("bucket"), "bucket", "left_semi"), "waiting_lines")
+        if waiting.isEmpty():
+            return groups
+        hubs *= 8
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -97,9 +106,9 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     the place in the text. Lines under MIN_CHARS characters are never repeated lines.
     """
     lines = lines_of(docs)
-    minima = [F.min(F.hash("h", F.lit(i))).alias(f"m{i}") for i in range(BANDS * ROWS)]
+    minima = [F.min(F.col("h").bitwiseXOR(F.lit(mask))).alias(f"m{i}") for i, mask in enumerate(masks(BANDS * ROWS))]
     hashed = lines.select("node", F.xxhash64("row", "line_no").alias("place"), F.explode(shingles()).alias("s"))
-    signed = hashed.select("node", "place", F.xxhash64("s").alias("h")).groupBy("node").agg(
+    signed = hashed.select("node", "place", F.shiftright(F.xxhash64("s"), 32).cast("int").alias("h")).groupBy("node").agg(
         (F.min("place") != F.max("place")).alias("repeated"), *minima)
     bands = F.array(*(F.xxhash64(F.lit(b), *(f"m{b * ROWS + r}" for r in range(ROWS))) for b in range(BANDS)))
     signed = materialised(signed.select("node", "repeated", bands.alias("bands")), "line_bands")
@@ -108,9 +117,10 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     shared = banded.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first != last").select("bucket")
     buckets = materialised(banded.join(shared, "bucket", "left_semi"), "line_buckets")
     alike = buckets.select("node").distinct()
-    texts = likely_in(lines.select("node", "line"), alike, "node").join(alike, "node", "left_semi").dropDuplicates(["node"])
+    # an inner join: a semi join would be moved below the filter, and all texts across the network
+    texts = likely_in(lines.select("node", "line"), alike, "node").groupBy("node").agg(F.first("line").alias("line")).join(alike, "node")
     sets = materialised(texts.select("node", F.array_distinct(F.transform(shingles(), lambda s: F.xxhash64(s))).alias("shingles")), "line_shingles")
-    groups = materialised(components(similar_lines(buckets, sets, similarity)), "line_groups")
+    groups = similar_lines(buckets, sets, similarity)
 
     grouped = materialised(groups.unionByName(
         signed.where("repeated").select("node", F.col("node").alias("component")).join(groups, "node", "left_anti")), "repeated_lines")
