@@ -25,22 +25,28 @@ FALSE_WORDS = ("N", "NO", "F", "FALSE", "0")
 def lenient_integral(c, type_name: str = "bigint") -> Column:
     """Text read as a decimal number and truncated toward zero ('12.7' -> 12, '-12.7' -> -12).
 
-    The value goes through ``decimal(38,18)`` so that fractions are accepted and then cut,
-    and values that do not fit the integer type become NULL.
+    The value goes through ``decimal(38,18)`` so that fractions are accepted and then cut; digits
+    beyond the 18th are cut before, because the cast would round them up. Values that do not fit
+    the integer type and digits other than 0 to 9 give NULL.
     """
-    return as_col(c).try_cast("decimal(38,18)").try_cast(type_name)
+    col = as_col(c).cast("string")
+    cut = F.regexp_replace(col, r"(\.[0-9]{18})[0-9]+", "$1")
+    return F.when(col.rlike(DECIMAL_TEXT), cut.try_cast("decimal(38,18)").try_cast(type_name))
 
 
 def lenient_double(c) -> Column:
-    """Text read as a decimal number (exponent allowed); NaN, Infinity and anything else give NULL."""
-    col = as_col(c)
-    return F.when(col.rlike(DECIMAL_TEXT), col.try_cast("double"))
+    """Text read as a decimal number (exponent allowed); anything else, or a number too large, gives NULL."""
+    return _finite(as_col(c), "double")
 
 
 def lenient_float(c) -> Column:
-    """Text read as a decimal number and rounded to the nearest 32-bit float, else NULL."""
-    col = as_col(c)
-    return F.when(col.rlike(DECIMAL_TEXT), col.try_cast("float"))
+    """Text read as a decimal number and rounded to the nearest 32-bit float; too large or no number gives NULL."""
+    return _finite(as_col(c), "float")
+
+
+def _finite(col: Column, type_name: str) -> Column:
+    value = col.try_cast(type_name)
+    return F.when(col.rlike(DECIMAL_TEXT) & (F.abs(value) < float("inf")), value)
 
 
 def lenient_flag(c) -> Column:

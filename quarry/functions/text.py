@@ -59,10 +59,15 @@ def name_key(c) -> Column:
     return F.regexp_replace(collapsed, r"\.$", "")
 
 
+def strip(c) -> Column:
+    """The text without ASCII white space around it."""
+    return F.trim(as_col(c), F.lit(" \t\n\r\f\v"))
+
+
 def last_part(c, sep: str = ",") -> Column:
     """The text after the last ``sep``, trimmed and upper-cased; NULL when there is no ``sep``."""
     col = as_col(c)
-    return F.when(F.instr(col, sep) > 0, F.upper(F.trim(F.substring_index(col, sep, -1))))
+    return F.when(F.instr(col, sep) > 0, F.upper(strip(F.substring_index(col, sep, -1))))
 
 
 def text_lines(c) -> Column:

@@ -33,20 +33,21 @@ def distinct_by_group_with_total(df: DataFrame, group: str, value: str, rsd: flo
     return out.select(group, "n_rows", F.col("approx_distinct").alias(out_name))
 
 
-def heavy_hitters(df: DataFrame, column: str, share: float, max_items_tracked: int = 16384) -> DataFrame:
+def heavy_hitters(df: DataFrame, column: str, share: float) -> DataFrame:
     """Values holding about ``share`` or more of the non-NULL rows, with estimated counts.
 
-    A frequent-items sketch (``approx_top_k``) tracks ``max_items_tracked`` counters; its
-    count error is a small fraction of N (about 3.5 / counters). Values are reported when the
+    A frequent-items sketch (``approx_top_k``) tracks enough counters for the share: its count
+    error, about 3.5 / counters of N, stays below a quarter of ``share``. Values are reported when the
     estimate reaches 0.75 * share * N: every value at or above ``share`` is included and none
     below half of it. At most ``1 / (0.75 * share)`` values can pass, which bounds the result.
     Columns: item, est_count (double).
     """
     n_expr = F.count(F.col(column))
     k = int(math.ceil(1.0 / (0.75 * share))) + 1
+    counters = max(16384, 2 ** math.ceil(math.log2(14 / share)))
     sketch = df.agg(
         n_expr.alias("n"),
-        F.expr(f"approx_top_k({_q(column)}, {k}, {max_items_tracked})").alias("top"),
+        F.expr(f"approx_top_k({_q(column)}, {k}, {counters})").alias("top"),
     )
     return (
         sketch.select("n", F.inline("top"))

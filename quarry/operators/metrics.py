@@ -104,33 +104,16 @@ class HardLabelAUC(Evaluator):
         return True
 
 
-def _auc_from_histogram(rows) -> float | None:
-    """Exact AUC from (score, positives, negatives) rows; ties between classes count one half."""
-    rows = sorted(rows, key=lambda r: r[0])
-    total_p = sum(r[1] for r in rows)
-    total_q = sum(r[2] for r in rows)
-    if total_p == 0 or total_q == 0:
-        return None
-    below = 0.0
-    area = 0.0
-    for _, p, q in rows:
-        area += p * (below + q / 2.0)
-        below += q
-    return area / (total_p * total_q)
-
-
 class ScoreAUC(Evaluator):
     """Exact ROC AUC of a score column (a double, or a probability vector's positive entry).
 
-    The score histogram (distinct score -> positives, negatives) is one aggregate. When it
-    has at most ``max_distinct`` rows, a checked bound, it is finished on the driver, which
-    is one job instead of the several of a distributed sort; otherwise MLlib's evaluator
-    (``numBins=0``) sorts the scores across the cluster. Both give the same value.
+    MLlib's evaluator with ``numBins=0`` sorts all scores across the cluster. With labels of one
+    class only there is no AUC, and the value is NaN.
     """
 
-    def __init__(self, score: str = "probability", label: str = "label", max_distinct: int = 100_000):
+    def __init__(self, score: str = "probability", label: str = "label"):
         super().__init__()
-        self.score, self.label, self.max_distinct = score, label, max_distinct
+        self.score, self.label = score, label
 
     def _score_column(self, dataset: DataFrame):
         from pyspark.ml.functions import vector_to_array
@@ -141,19 +124,10 @@ class ScoreAUC(Evaluator):
         return vector_to_array(self.score)[1]
 
     def _evaluate(self, dataset: DataFrame) -> float:
-        y = F.col(self.label)
-        hist = (
-            dataset.select(self._score_column(dataset).alias("s"), y.alias("y"))
-            .groupBy("s")
-            .agg(F.count_if(F.col("y") == 1).alias("p"), F.count_if(F.col("y") != 1).alias("q"))
-        )
-        rows = hist.limit(self.max_distinct + 1).collect()
-        if len(rows) <= self.max_distinct:
-            auc = _auc_from_histogram([(r["s"], r["p"], r["q"]) for r in rows])
-        else:
-            ev = BinaryClassificationEvaluator(rawPredictionCol=self.score, labelCol=self.label, numBins=0)
-            auc = ev.evaluate(dataset)
-        return float("nan") if auc is None else float(auc)
+        if 0 in class_counts(dataset, self.label):
+            return float("nan")
+        rows = dataset.select(self._score_column(dataset).alias("score"), F.col(self.label).cast("double").alias("label"))
+        return BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label", numBins=0).evaluate(rows)
 
     def isLargerBetter(self) -> bool:
         return True

@@ -149,51 +149,17 @@ def table_profile(df: DataFrame) -> DataFrame:
     return _unpivot_row(row, entries)
 
 
-def distinct_column_values(df: DataFrame, column: str, max_values: int = 1_000_000) -> list:
-    """The distinct values of a column, gathered to the driver after a check.
-
-    Used only for the header dimension of a crosstab, whose output has one row per row value
-    and header value anyway. Raises beyond ``max_values``: such a table would hold at least
-    that many rows for every row value.
-    """
-    vals = [r[0] for r in df.select(column).distinct().limit(max_values + 1).collect()]
-    if len(vals) > max_values:
-        raise ValueError(f"column {column!r} has more than {max_values} distinct values")
-    return vals
-
-
-def crosstab_long(
-    df: DataFrame, row: str, col: str, count_name: str = "n", col_values: Sequence | None = None,
-    chunk: int = 500,
-) -> DataFrame:
+def crosstab_long(df: DataFrame, row: str, col: str, count_name: str = "n") -> DataFrame:
     """Frequency table of ``row`` by ``col`` in long form, with 0 for every absent pair.
 
-    One row per distinct ``row`` value (NULL included) and every ``col`` value. The ``col``
-    values form the pivot header (taken from the data when not given); counting is a
-    partial/final aggregate keyed by ``row`` with one counter per header value, followed by
-    an unpivot -- no join and no product of the two key sets. A header longer than ``chunk``
-    values is counted in several such aggregates (one scan each) whose rows are unioned, so
-    no single aggregate grows too wide to compile.
+    One row per distinct ``row`` value and distinct ``col`` value, NULL included on both sides.
+    Pairs are counted by one aggregate; the distinct values of both sides come from those counts,
+    and their product is the size of the answer itself.
     """
-    values = list(col_values) if col_values is not None else distinct_column_values(df, col)
-    col_type = column_type(df, col)
-    if not values:
-        schema = T.StructType([df.schema[row], df.schema[col], T.StructField(count_name, T.LongType())])
-        return df.sparkSession.createDataFrame([], schema)
-    target = F.col(col)
-    parts = []
-    for start in range(0, len(values), chunk):
-        part = values[start : start + chunk]
-        aggs = [F.count_if(target.eqNullSafe(F.lit(v).cast(col_type))).alias(f"_c{i}") for i, v in enumerate(part)]
-        wide = df.groupBy(row).agg(*aggs)
-        entries = [
-            F.struct(F.lit(v).cast(col_type).alias(col), F.col(f"_c{i}").alias(count_name)) for i, v in enumerate(part)
-        ]
-        parts.append(wide.select(row, F.inline(F.array(*entries))))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    counts = df.groupBy(row, col).agg(F.count(F.lit(1)).alias(count_name))
+    pairs = counts.select(F.col(row).alias("_row")).distinct().crossJoin(counts.select(F.col(col).alias("_col")).distinct())
+    joined = pairs.join(counts, F.col("_row").eqNullSafe(F.col(row)) & F.col("_col").eqNullSafe(F.col(col)), "left")
+    return joined.select(F.col("_row").alias(row), F.col("_col").alias(col), F.coalesce(count_name, F.lit(0)).cast("long").alias(count_name))
 
 
 def _pair_moments(columns: list[str], centres: list[float]):

@@ -13,6 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.text import strip
 from quarry.functions.casts import flag_to_double
 from quarry.functions.hashing import md5_bucket
 from quarry.functions.numbers import round_places, round_places_sql, round_significant, round_significant_sql
@@ -181,7 +182,7 @@ FROM churn_train
 
 def state_churn_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts, churned accounts and churn rate per state code (trimmed, upper case)."""
-    df = load(spark, data_dir, "train").select(F.upper(F.trim("state")).alias("state_code"), "churn")
+    df = load(spark, data_dir, "train").select(F.upper(strip("state")).alias("state_code"), "churn")
     return (
         df.groupBy("state_code")
         .agg(F.count(F.lit(1)).alias("n_accounts"), F.count_if(F.col("churn")).alias("n_churned"))
@@ -226,7 +227,7 @@ def rule_auc_from_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     df = load(spark, data_dir, "test")
     rule = (F.coalesce(F.col("customer_service_calls") >= 4, F.lit(False))) | (
-        F.coalesce(F.lower(F.trim("international_plan")) == "yes", F.lit(False))
+        F.coalesce(F.lower(strip("international_plan")) == "yes", F.lit(False))
     )
     scored = df.select(F.col("churn").cast("int").alias("label"), rule.cast("int").alias("prediction"))
     return metrics.confusion_auc(scored)

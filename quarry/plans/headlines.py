@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.hashing import md5_bucket
 from quarry.functions.text import ASCII_PUNCTUATION, concat_with_fill, words
-from quarry.operators import approx, features, joins, metrics, models
+from quarry.operators import approx, features, metrics, models
 from quarry.sources import tables
 from quarry.sources.tables import HEADLINE_COLUMNS
 
@@ -159,7 +159,7 @@ def with_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("quote_date").alias("news_date"), "open", "close", "volume"
     )
     rows = distinct_headlines(spark, data_dir).select(*KEY, "label")
-    return joins.join_checked(rows, quotes, "news_date").select(*KEY, "label", "open", "close", "volume")
+    return rows.join(quotes, "news_date").select(*KEY, "label", "open", "close", "volume")
 
 
 WITH_QUOTES_SQL = """
@@ -186,7 +186,7 @@ def label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("label").alias("_lo"),
         F.max("label").alias("_hi"),
     )
-    joined = joins.join_checked(per_date, direction, "news_date", "left")
+    joined = per_date.join(direction, "news_date", "left")
     d = F.col("direction")
     consistent = F.when(d.isNull(), F.lit(None)).otherwise((F.col("_lo") == d) & (F.col("_hi") == d))
     return joined.select("news_date", "n_rows", "n_label_one", d.cast("int").alias("direction"), consistent.alias("consistent"))

@@ -19,6 +19,8 @@ from quarry.sources.libsvm import parse_libsvm
 
 NUM_FEATURES = 4
 SPLIT_SEED = "1234"
+#: Labels are 0, 1 and 2, whichever of them the training rows hold.
+CLASSES = 3
 HIDDEN_LAYERS = [5, 4]
 
 
@@ -135,16 +137,15 @@ def _perceptron_split(spark: SparkSession, data_dir: str):
 
 
 def _fit_perceptron(train: DataFrame):
-    n_classes = int(train.agg(F.max("label")).first()[0]) + 1
-    layers = [NUM_FEATURES, *HIDDEN_LAYERS, n_classes]
-    return models.perceptron(layers, max_iter=100, block_size=128, seed=1234).fit(train), n_classes
+    layers = [NUM_FEATURES, *HIDDEN_LAYERS, CLASSES]
+    return models.perceptron(layers, max_iter=100, block_size=128, seed=1234).fit(train)
 
 
 def perceptron_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Perceptron (4, 5, 4, classes) on the 60/40 split; test accuracy and error."""
     train, test = _perceptron_split(spark, data_dir)
     with models.training_set(train) as rows:
-        model, _ = _fit_perceptron(rows)
+        model = _fit_perceptron(rows)
         n_train = rows.count()
     m = metrics.accuracy(model.transform(test)).first()
     return models.one_row(
@@ -158,10 +159,10 @@ def perceptron_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class probabilities and predicted class of every test point."""
     train, test = _perceptron_split(spark, data_dir)
     with models.training_set(train) as rows:
-        model, n_classes = _fit_perceptron(rows)
+        model = _fit_perceptron(rows)
     probs = vector_to_array("probability")
     return model.transform(test).select(
-        "point_id", "label", *[probs[i].alias(f"probability_{i}") for i in range(n_classes)], "prediction"
+        "point_id", "label", *[probs[i].alias(f"probability_{i}") for i in range(CLASSES)], "prediction"
     )
 
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,9 +70,10 @@ FROM w GROUP BY 1, 2, 3
 
 
 def _batch_identity(batch: DataFrame) -> str:
-    """A name for a delivered batch that does not depend on the run: a digest of its source files."""
-    files = sorted(r[0] for r in batch.select(F.input_file_name()).distinct().collect())
-    return hashlib.md5("\n".join(files).encode()).hexdigest()
+    """A name for a delivered batch that follows from its rows: a replay has the same name, new content another."""
+    row = F.xxhash64(*batch.columns)
+    facts = batch.agg(F.count(F.lit(1)), F.bit_xor(row), F.sum(row.cast("decimal(38,0)"))).first()
+    return hashlib.md5(repr(tuple(facts)).encode()).hexdigest()
 
 
 def upsert_by_key(spark: SparkSession, batch: DataFrame, target: str, key: str, batch_name: str) -> None:
@@ -84,16 +84,14 @@ def upsert_by_key(spark: SparkSession, batch: DataFrame, target: str, key: str,
     so repeats and replays change nothing.
     """
     rows = batch.dropDuplicates([key])
-    try:
+    if tables.is_directory(spark, target):  # else no batch has been committed yet
         existing = spark.read.parquet(target).where(F.col("batch") != batch_name).select(key)
         rows = rows.join(existing, key, "left_anti")
-    except AnalysisException:
-        pass  # the target has no committed batch yet
     rows.write.mode("overwrite").parquet(f"{target}/batch={batch_name}")
 
 
 def dedup_upsert(spark: SparkSession, data_dir: str, where: StreamLocations | None = None,
-                 max_files_per_trigger: int | None = 1) -> DataFrame:
+                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Merge delivered petition files into one table keyed by case_id; returns the merged table.
 
     The files are read as a stream, one or more per micro-batch, with progress in the
@@ -119,6 +117,8 @@ def dedup_upsert(spark: SparkSession, data_dir: str, where: StreamLocations | No
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    if not tables.is_directory(spark, where.table):  # nothing was delivered
+        return spark.createDataFrame([], tables.PETITIONS_RAW_SCHEMA).select(*columns)
     return spark.read.schema(tables.PETITIONS_RAW_SCHEMA).parquet(where.table).select(*columns)
 
 

@@ -96,12 +96,12 @@ def test_score_auc_counts_ties_half(spark):
     assert math.isclose(metrics.score_auc(df, "score"), 0.875)
 
 
-def test_prune_on_charges(spark):
-    rows = [(m, m * 0.17, c) for m, c in [(265.1, 110), (161.6, 123), (243.4, 114), (299.4, 71), (166.7, 113)]]
-    df = spark.createDataFrame(rows, "minutes double, charge double, calls int")
-    cols = ["minutes", "charge", "calls"]
-    out = {r.column_name: r.kept for r in profiling.prune_correlated(spark, profiling.correlation_pairs(df, cols), cols).collect()}
-    assert out == {"minutes": True, "charge": False, "calls": True}
+def test_prune_keeps_constant_and_partly_missing_columns(spark):
+    rows = [(float(i), 3.0 * i + 1, 7.0, float(i % 4) if i % 3 else None) for i in range(24)]
+    df = spark.createDataFrame(rows, "base double, scaled double, constant double, gaps double")
+    pairs = profiling.correlation_pairs(df, df.columns)
+    out = {r.column_name: r.kept for r in profiling.prune_correlated(spark, pairs, df.columns).collect()}
+    assert out == {"base": True, "scaled": False, "constant": True, "gaps": True}
 
 
 def test_crosstab_fills_zeros_and_keeps_null(spark):
@@ -111,13 +111,18 @@ def test_crosstab_fills_zeros_and_keeps_null(spark):
                    (None, "x"): 0, (None, None): 0, (None, "y"): 1}
 
 
-def test_join_and_reduce_on_literal_pairs(spark):
-    left = relational.inline_table(spark, [("spark", 1), ("hadoop", 4)], "key string, v bigint")
-    right = relational.inline_table(spark, [("spark", 2), ("hadoop", 5)], "key string, w bigint")
-    got = sorted(tuple(r) for r in relational.lookup_join(left, right.withColumnRenamed("key", "k"), "key", "k").select("key", "v", "w").collect())
-    assert got == [("hadoop", 4, 5), ("spark", 1, 2)]
-    nums = relational.inline_table(spark, [(i,) for i in range(1, 6)], "value bigint")
-    assert nums.agg(F.sum("value")).first()[0] == 15
+def test_lookup_join_with_repeated_null_and_missing_keys(spark):
+    left = relational.inline_table(spark, [("a", 1), ("a", 2), (None, 3), ("only left", 4)], "key string, v bigint")
+    right = relational.inline_table(spark, [("a", 10), (None, 20), ("only right", 30)], "k string, w bigint")
+    got = sorted(tuple(r) for r in relational.lookup_join(left, right, "key", "k").select("key", "v", "w").collect())
+    assert got == [("a", 1, 10), ("a", 2, 10)]
+
+
+def test_numbers_at_the_edges_of_their_types(spark):
+    texts = ["12.9999999999999999999", "-12.99999999999999999999", "1e999", "１２", "1.5e1", "\t7\r", "9" * 30]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").orderBy("i")
+    assert [r[0] for r in df.select(lenient_integral("t")).collect()] == [12, -12, None, None, 15, 7, None]
+    assert [r[0] for r in df.select(lenient_double("t")).collect()][2:4] == [None, None]
 
 
 def test_hash_split_ignores_partitioning(spark):
@@ -211,7 +216,7 @@ def test_degenerate_inputs_give_null_not_errors(spark):
     assert acc.accuracy is None
 
 
-def test_score_auc_evaluator_matches_mllib_on_both_paths(spark):
+def test_score_auc_evaluator_matches_mllib(spark):
     import random
 
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -224,16 +229,14 @@ def test_score_auc_evaluator_matches_mllib_on_both_paths(spark):
     )
     theirs = BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0).evaluate(df)
     assert math.isclose(metrics.ScoreAUC("probability").evaluate(df), theirs, rel_tol=1e-12)
-    assert math.isclose(metrics.ScoreAUC("probability", max_distinct=5).evaluate(df), theirs, rel_tol=1e-12)
+    assert math.isclose(metrics.ScoreAUC("probability").evaluate(df), theirs, rel_tol=1e-12)
     assert math.isclose(metrics.ScoreAUC("s").evaluate(df), theirs, rel_tol=1e-12)
 
 
-def test_crosstab_in_chunks_equals_one_pass(spark):
-    rows = [(f"r{i % 7}", f"c{i % 11}") for i in range(200)] + [(None, "c1"), ("r1", None)]
-    df = spark.createDataFrame(rows, "r string, c string")
-    one = sorted((tuple(x) for x in profiling.crosstab_long(df, "r", "c").collect()), key=repr)
-    chunked = sorted((tuple(x) for x in profiling.crosstab_long(df, "r", "c", chunk=3).collect()), key=repr)
-    assert one == chunked and len(one) == 8 * 12
+def test_crosstab_with_a_long_header(spark):
+    df = spark.range(3000).selectExpr("id % 2 as r", "cast(id % 1500 as string) as c")
+    out = profiling.crosstab_long(df, "r", "c").agg(F.count("*"), F.sum("n"), F.count_if(F.col("n") == 0)).first()
+    assert tuple(out) == (3000, 3000, 1500)
 
 
 def test_command_line_runs_a_job(spark, sf0001, scratch, capsys):

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, duckdb_rows, norm
+from quarry.streaming import petitions as petition_upsert
 from quarry.functions.hashing import md5_bucket
 from quarry.streaming import headlines as SH
 from quarry.streaming import petitions as SP
@@ -108,3 +109,12 @@ def test_long_running_query_picks_up_new_files(spark, odd_dir, scratch):
         query.stop()
     extra = spark.read.parquet(f"{scratch}/visa_petitions.parquet/part-000.parquet").count()
     assert first == spark.read.parquet(f"{odd_dir}/visa_petitions.parquet").count() and second == first + extra
+
+
+def test_upsert_keeps_rows_when_a_file_name_returns_with_new_content(spark, scratch):
+    target = f"{scratch}/table"
+    for ids in ([1, 2, 3], [3, 4], [3, 4]):  # the last delivery is a replay
+        spark.createDataFrame([(i, "x") for i in ids], "case_id long, v string").coalesce(1).write.mode("overwrite").parquet(f"{scratch}/in")
+        batch = spark.read.parquet(f"{scratch}/in")
+        petition_upsert.upsert_by_key(spark, batch, target, "case_id", petition_upsert._batch_identity(batch))
+    assert sorted(r.case_id for r in spark.read.parquet(target).collect()) == [1, 2, 3, 4]
