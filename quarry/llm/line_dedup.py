@@ -142,7 +142,7 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> Data
     lines = F.split("doc.text", "\n", -1)
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
     text = F.when(F.col("removed").isNull(), F.col("doc.text")).otherwise(
-        F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
+        F.array_join(F.flatten(F.transform(F.array(lines), lambda own: F.transform(kept, lambda i: F.get(own, i)))), "\n"))
     return joined.select(*(text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns))
 
 

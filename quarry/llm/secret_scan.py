@@ -16,8 +16,8 @@ from quarry.llm.common import documents, materialised
 # Kind, pattern, group whose length counts, least length. A match that is too short is used up.
 STRONG = [
     ("assign", r"""((?i)password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
-    ("access", r"AKIA[A-Z0-9]+", 0, 16),
-    ("hex", r"[0-9a-f]+", 0, 32),
+    ("access", r"AKIA[A-Z0-9]{12,}+", 0, 16),
+    ("hex", r"[0-9a-f]{32,}+", 0, 32),
 ]
 WEAK = [
     ("key", r"(?<![A-Za-z0-9+/=])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])", 0, 40),
@@ -30,13 +30,12 @@ SCOPE = 400
 
 def matches(text: Column, pattern: str, group: int, least: int) -> Column:
     """All matches as ``(gap, length, fits)``; ``gap`` counts the characters since the last match."""
-    # a cheap test first: most texts have no match that is long enough
-    quick = {"[0-9a-f]+": "[0-9a-f]{32}", "AKIA[A-Z0-9]+": "AKIA[A-Z0-9]{12}"}.get(pattern, pattern)
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     judged = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else found
-    gaps = F.split(text, pattern, -1)
-    return F.when(text.rlike(quick), F.transform(found, lambda m, i: F.struct(
-        F.length(F.get(gaps, i)).alias("gap"), F.length(m).alias("length"), (F.length(F.get(judged, i)) >= least).alias("fits"))))
+    # zipped, each array is made once; inside the function it would be made again for every match
+    each = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("match"), judged.alias("judged"))
+    return F.when(text.rlike(pattern), F.transform(F.filter(each, lambda m: m["match"].isNotNull()), lambda m: F.struct(
+        F.length(m["gap"]).alias("gap"), F.length(m["match"]).alias("length"), (F.length(m["judged"]) >= least).alias("fits"))))
 
 
 def find_secrets(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
