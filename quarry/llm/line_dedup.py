@@ -22,7 +22,11 @@ MIN_CHARS = 16
 #: Shingles start wherever a Latin word, or any other single character, starts; they hold that word
 #: and the nine characters after it, so that every character of a line is in some shingle.
 LATIN = r"[\x21-\x7EÀ-ɏ]"
-SHINGLE = rf"(?<!{LATIN})(?=.)(?=({LATIN}*+.{{0,9}}))"
+SHINGLE = rf"(?=({LATIN}*+.{{0,9}}))(?:{LATIN}++.?|.)"
+#: Shingles of a line are also drawn as so many 64-bit words, to rule out most unlike pairs at once.
+DRAWN_WORDS = 4
+#: Lines of each bucket that the first round compares with the others; each later round takes 64 times as many.
+HUBS = 32
 FILTER_WORDS = 1 << 17
 
 
@@ -64,39 +68,59 @@ def likely_in(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     return joined.where(F.col("filter_bits").bitwiseAND(F.col("own_bit")) != 0).select(*rows.columns)
 
 
-def scored(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``pairs(a, b)`` with the Jaccard similarity of their ``sets(node, shingles)``, each pair once."""
+def drawn() -> Column:
+    """The column ``shingles`` as a picture of ``DRAWN_WORDS`` 64-bit words: each shingle turns one bit."""
+    return F.array(*(F.expr(
+        f"aggregate(shingles, 0L, (bits, s) -> if(pmod(s, {DRAWN_WORDS}) = {i}, bits ^ shiftleft(1L, cast(pmod(shiftright(s, 8), 64) as int)), bits))")
+        for i in range(DRAWN_WORDS)))
+
+
+def may_be_alike(similarity: float) -> Column:
+    """False only for a line and a hub whose similarity is below ``similarity``.
+
+    Pictures of two sets differ in at most as many bits as the sets differ in shingles, and sets
+    of a given similarity differ in at most a fixed share of their shingles.
+    """
+    differing = sum((F.bit_count(F.col("drawn")[i].bitwiseXOR(F.col("hub_drawn")[i])) for i in range(DRAWN_WORDS)), F.lit(0))
+    return differing <= (F.col("size") + F.col("hub_size")) * ((1 - similarity) / (1 + similarity)) + 1e-6
+
+
+def alike(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Those of ``pairs(a, b)`` whose ``sets(node, shingles)`` have at least that Jaccard similarity."""
     sides = [sets.select(F.col("node").alias(c), F.col("shingles").alias(f"of_{c}")) for c in ("a", "b")]
     common = F.size(F.array_intersect("of_a", "of_b"))
-    return pairs.distinct().join(sides[0], "a").join(sides[1], "b").select(
-        "a", "b", (common / (F.size("of_a") + F.size("of_b") - common)).alias("near"))
+    near = common / (F.size("of_a") + F.size("of_b") - common)
+    return pairs.distinct().join(sides[0], "a").join(sides[1], "b").where(near >= similarity).select("a", "b")
 
 
 def similar_lines(buckets: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """``(node, component)`` of the lines that share one of ``buckets(bucket, node)`` and are alike.
 
-    In each round a few lines of every bucket, the hubs, are compared with all others of it that
+    In each round some lines of every bucket, the hubs, are compared with all others of it that
     are not in their component yet, and then leave the bucket. Buckets whose lines are all in one
     component are done. So every two lines of a bucket are joined or have been compared, while a
     large group of copies costs few comparisons per member.
     """
-    waiting, links, hubs = buckets.withColumn("component", F.col("node")), None, 1
+    pictures = sets.select("node", F.size("shingles").alias("size"), drawn().alias("drawn"))
+    waiting = materialised(buckets.join(pictures, "node").withColumn("component", F.col("node")), "waiting_lines")
+    groups, hubs = None, HUBS
     while True:
         place = F.row_number().over(W.partitionBy("bucket").orderBy(F.xxhash64("node"), "node"))
-        hub = materialised(waiting.withColumn("place", place).where(F.col("place") <= hubs).select(
-            "bucket", F.col("node").alias("hub"), F.col("component").alias("hub_component")), "line_hubs")
-        pairs = waiting.join(hub, "bucket").where("component != hub_component").select(
-            F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b"))
-        found = scored(pairs, sets).where(F.col("near") >= similarity).select("a", "b")
-        links = materialised(found if links is None else links.unionByName(found), "line_links")
+        placed = materialised(waiting.withColumn("place", place), "placed_lines")
+        hub = placed.where(F.col("place") <= hubs).select("bucket", *(F.col(c).alias(f"hub_{c}") for c in ("node", "component", "place", "size", "drawn")))
+        # of two hubs, only the later one is compared with the earlier one
+        unjoined = (F.col("component") != F.col("hub_component")) & (F.col("place") > F.col("hub_place"))
+        pairs = placed.alias("w").join(hub.alias("h"), (F.col("w.bucket") == F.col("h.bucket")) & unjoined & may_be_alike(similarity))
+        links = alike(pairs.select(F.greatest("node", "hub_node").alias("a"), F.least("node", "hub_node").alias("b")), sets, similarity)
+        if groups is not None:
+            links = links.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
         groups = materialised(components(links), "line_groups")
-        rest = waiting.select("bucket", "node").join(hub.select("bucket", F.col("hub").alias("node")), ["bucket", "node"], "left_anti")
-        rest = rest.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        rest = placed.where(F.col("place") > hubs).drop("component", "place").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
         varied = rest.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
         waiting = materialised(rest.join(varied.select("bucket"), "bucket", "left_semi"), "waiting_lines")
         if waiting.isEmpty():
             return groups
-        hubs *= 8
+        hubs *= 64
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -116,9 +140,9 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     banded = signed.select("node", F.explode("bands").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first != last").select("bucket")
     buckets = materialised(banded.join(shared, "bucket", "left_semi"), "line_buckets")
-    alike = buckets.select("node").distinct()
+    grouped_nodes = buckets.select("node").distinct()
     # an inner join: a semi join would be moved below the filter, and all texts across the network
-    texts = likely_in(lines.select("node", "line"), alike, "node").groupBy("node").agg(F.first("line").alias("line")).join(alike, "node")
+    texts = likely_in(lines.select("node", "line"), grouped_nodes, "node").groupBy("node").agg(F.first("line").alias("line")).join(grouped_nodes, "node")
     sets = materialised(texts.select("node", F.array_distinct(F.transform(shingles(), lambda s: F.xxhash64(s))).alias("shingles")), "line_shingles")
     groups = similar_lines(buckets, sets, similarity)
 
