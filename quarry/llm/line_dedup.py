@@ -150,9 +150,10 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
         signed.where("repeated").select("node", F.col("node").alias("component")).join(groups, "node", "left_anti")), "repeated_lines")
     copies = likely_in(lines.select("row", "doc_id", "line_no", "node"), grouped, "node").join(grouped, "node")
     copies = materialised(copies.select("component", F.struct("doc_id", "row", "line_no").alias("place")), "line_copies")
-    first = copies.groupBy("component").agg(F.min("place").alias("kept"))
-    return copies.join(first, "component").where("not (place <=> kept)").groupBy(F.col("place.row").alias("row")).agg(
-        F.collect_set("place.line_no").alias("removed"))
+    kept = copies.groupBy("component").agg(F.min("place").alias("kept")).select("kept.row", "kept.line_no")
+    # joined by place, not by component, of which one may hold a large share of all lines
+    return copies.select("place.row", "place.line_no").join(kept, ["row", "line_no"], "left_anti").groupBy("row").agg(
+        F.collect_set("line_no").alias("removed"))
 
 
 def drop_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
