@@ -292,6 +292,26 @@ def test_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def calibration(scores: DataFrame, bands: int = 10) -> DataFrame:
+    """Bands of equal width of ``scores(label, probability)`` with their mean probability and observed rate.
+
+    A probability on a border belongs to the upper band, 1 to the last. Bands without rows are left out.
+    """
+    borders = F.array(*(F.lit(b / bands) for b in range(1, bands)))
+    band = F.size(F.filter(borders, lambda low: low <= F.col("probability")))
+    return scores.groupBy(band.alias("band")).agg(
+        F.count(F.lit(1)).alias("n_accounts"),
+        F.count_if(F.col("label") == 1).alias("n_churned"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg(F.col("label").cast("double")).alias("observed_rate"),
+    )
+
+
+def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the default tree's churn probabilities can be taken at their word, on the held-out file."""
+    return calibration(test_scores(spark, data_dir))
+
+
 def untuned_tree_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Depth, node count, AUC of hard labels and AUC of probabilities of the default tree."""
     test, model = _untuned(spark, data_dir)

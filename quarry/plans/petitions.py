@@ -649,6 +649,32 @@ def wage_quantiles_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def wage_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median certified wage per worksite state and filing year (rank error 1/10000), to compare regions.
+
+    Rows without a wage, year or state are left out. Wages count as stated, hourly amounts included.
+    """
+    rows = (
+        raw_petitions(spark, data_dir)
+        .where(F.col("case_status") == CERTIFIED)
+        .select(last_part("worksite", ",").alias("state"), filing_year().alias("year"), wage_bigint().alias("wage"))
+        .dropna()
+    )
+    return rows.groupBy("state", "year").agg(
+        F.count(F.lit(1)).alias("n_wages"), F.percentile_approx("wage", 0.5, 10000).alias("wage_p50")
+    )
+
+
+# Exact lower medians; the sketch gives the same for groups of up to 10,000 rows.
+WAGE_BY_STATE_SQL = f"""
+WITH {TYPED_PETITIONS_SQL[1:]},
+s AS (SELECT CASE WHEN strpos(worksite, ',') > 0 THEN upper(trim(string_split(worksite, ',')[-1])) END AS state, "year", prevailing_wage AS wage
+      FROM typed WHERE case_status = 'CERTIFIED')
+SELECT state, "year", count(*) AS n_wages, quantile_disc(wage, 0.5) AS wage_p50
+FROM s WHERE state IS NOT NULL AND "year" IS NOT NULL AND wage IS NOT NULL GROUP BY ALL
+"""
+
+
 def heavy_employers_approx(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """Employers filing at least ``share`` of all petitions, with estimated counts, from a frequent-items sketch."""
     rows = raw_petitions(spark, data_dir).where(F.col("employer_name").isNotNull()).select("employer_name")

@@ -70,3 +70,16 @@ def test_feature_importance(spark, sf001):
     assert [r.rank for r in rows] == list(range(1, 14)) and {r.feature for r in rows} == set(C.FEATURES)
     assert abs(sum(r.importance for r in rows) - 1) < 1e-9 and all(r.importance >= 0 for r in rows)
     assert [r.importance for r in rows] == sorted((r.importance for r in rows), reverse=True)
+
+
+def test_calibration_bands_by_hand(spark):
+    rows = [(0.0, 0), (0.05, 1), (0.3, 1), (0.7, 0), (0.95, 1), (1.0, 1)]
+    got = C.calibration(spark.createDataFrame(rows, "probability double, label int")).orderBy("band").collect()
+    assert [(r.band, r.n_accounts, r.n_churned, r.observed_rate) for r in got] == [(0, 2, 1, 0.5), (3, 1, 1, 1.0), (7, 1, 0, 0.0), (9, 2, 2, 1.0)]
+    assert got[0].mean_probability == 0.025
+
+
+def test_calibration_covers_all_scored_accounts(spark, sf001):
+    got = C.probability_calibration(spark, sf001).collect()
+    assert sum(r.n_accounts for r in got) == C.test_scores(spark, sf001).count()
+    assert all(r.band / 10 - 1e-9 <= r.mean_probability <= (r.band + 1) / 10 + 1e-9 for r in got)
