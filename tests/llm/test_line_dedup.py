@@ -5,6 +5,9 @@ from __future__ import annotations
 import random
 import re
 
+from pyspark.sql import functions as F
+
+from quarry.llm import line_dedup
 from quarry.llm.line_dedup import MIN_CHARS, SHINGLE, deduplicated_documents, drop_repeated_lines
 from quarry.sources.tables import read_table
 
@@ -64,3 +67,18 @@ def test_documents(spark, sf0001):
     got = {r.doc_id: r.text for r in deduplicated_documents(spark, sf0001).collect()}
     want = plain_dedup(rows)
     assert sum(got[k] != want[k] for k in want) <= 2
+
+
+def test_bit_bound_never_rules_out_alike_sets(spark):
+    rng, rows = random.Random(3), []
+    for _ in range(300):
+        own = {rng.getrandbits(63) - 2**62 for _ in range(rng.randint(5, 400))}
+        other = set(list(own)[: round(len(own) * rng.uniform(0.7, 1))]) | {rng.getrandbits(62) for _ in range(rng.randint(0, 9))}
+        rows.append((list(own), list(other), len(own & other) / len(own | other)))
+    sides = spark.createDataFrame(rows, "own array<long>, other array<long>, near double")
+    hub = sides.select("own", "near", F.col("other").alias("shingles")).select(
+        "own", "near", F.size("shingles").alias("hub_size"), line_dedup.drawn().alias("hub_drawn"))
+    both = hub.withColumnRenamed("own", "shingles").select("*", F.size("shingles").alias("size"), line_dedup.drawn().alias("drawn"))
+    got = both.select("near", line_dedup.may_be_alike(0.8).alias("kept")).collect()
+    assert all(r.kept for r in got if r.near >= 0.8)
+    assert not all(r.kept for r in got)
