@@ -22,7 +22,7 @@ MIN_CHARS = 16
 #: Shingles start wherever a Latin word, or any other single character, starts; they hold that word
 #: and the nine characters after it, so that every character of a line is in some shingle.
 LATIN = r"[\x21-\x7EÀ-ɏ]"
-SHINGLE = rf"(?=({LATIN}*+.{{0,9}}))(?:{LATIN}++.?|.)"
+SHINGLE = rf"(?=({LATIN}*.{{0,9}}))(?:{LATIN}+.?|.)"
 #: Shingles of a line are also drawn as so many 64-bit words, to rule out most unlike pairs at once.
 DRAWN_WORDS = 4
 #: Lines of each bucket that the first round compares with the others; each later round takes 64 times as many.
@@ -35,8 +35,10 @@ def lines_of(docs: DataFrame) -> DataFrame:
 
     ``row`` names a row by its id and text, ``node`` a line by its letters in lower case.
     """
-    lines = docs.select(row_key().alias("row"), "doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line"))
-    lines = lines.withColumn("line", F.lower(F.trim("line"))).where(F.length("line") >= MIN_CHARS)
+    # the key is made before the lines are cut, or it would hash the whole text again for each of them
+    keyed = docs.select(row_key().alias("row"), "doc_id", "text")
+    lines = keyed.select("row", "doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line"))
+    lines = lines.where(F.length(F.trim("line")) >= MIN_CHARS).withColumn("line", F.lower(F.trim("line")))
     return lines.select("row", "doc_id", "line_no", F.xxhash64("line").alias("node"), "line")
 
 
@@ -139,9 +141,10 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
 
     banded = signed.select("node", F.explode("bands").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first != last").select("bucket")
-    buckets = materialised(banded.join(shared, "bucket", "left_semi"), "line_buckets")
+    shared = materialised(shared, "shared_buckets")
+    # inner joins here and below: a semi join would be moved below the filter, and all rows across the network
+    buckets = materialised(likely_in(banded, shared, "bucket").join(shared, "bucket"), "line_buckets")
     grouped_nodes = buckets.select("node").distinct()
-    # an inner join: a semi join would be moved below the filter, and all texts across the network
     texts = likely_in(lines.select("node", "line"), grouped_nodes, "node").groupBy("node").agg(F.first("line").alias("line")).join(grouped_nodes, "node")
     sets = materialised(texts.select("node", F.array_distinct(F.transform(shingles(), lambda s: F.xxhash64(s))).alias("shingles")), "line_shingles")
     groups = similar_lines(buckets, sets, similarity)

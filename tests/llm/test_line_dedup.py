@@ -19,7 +19,7 @@ def plain_dedup(rows, similarity=0.8):
         for n, line in enumerate((text or "").split("\n")):
             line = line.strip(" ").lower()
             if len(line) >= MIN_CHARS:
-                lines.append((key, n, set(re.findall(SHINGLE.replace("*+", "*"), line))))
+                lines.append((key, n, set(re.findall(SHINGLE, line))))
     group = list(range(len(lines)))
 
     def top(i):
