@@ -56,15 +56,18 @@ def vector_column(c: str) -> Column:
     return vector_to_array(F.col(c))
 
 
-def term_counts(df: DataFrame, terms: str, row_key: Sequence[str]) -> DataFrame:
+def term_counts(df: DataFrame, terms: str) -> DataFrame:
     """Per term: total occurrences over all rows' arrays and the number of rows containing it.
 
-    Per-row counts are aggregated first, then summed per term; both steps aggregate
-    partially, so a very common term never gathers its raw occurrences in one task.
+    A row gives each occurrence, and once more each distinct term as a mark of the row. Both are
+    summed per term before the only shuffle, which so moves one row per term and task.
     """
-    exploded = df.select(*row_key, F.explode(terms).alias("term"))
-    per_row = exploded.groupBy(*row_key, "term").agg(F.count(F.lit(1)).alias("n"))
-    return per_row.groupBy("term").agg(F.sum("n").alias("n_occurrences"), F.count(F.lit(1)).alias("n_rows"))
+    def entries(values: Column, occurrence: int) -> Column:
+        return F.transform(values, lambda t: F.struct(
+            t.alias("term"), F.lit(occurrence).alias("occurrence"), F.lit(1 - occurrence).alias("row")))
+
+    each = df.select(F.explode(F.concat(entries(F.col(terms), 1), entries(F.array_distinct(terms), 0))).alias("e"))
+    return each.groupBy("e.term").agg(F.sum("e.occurrence").alias("n_occurrences"), F.sum("e.row").alias("n_rows"))
 
 
 def top_vocabulary(counts: DataFrame, size: int) -> DataFrame:

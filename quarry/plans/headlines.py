@@ -2,11 +2,11 @@
 
 Text work is column expressions (``concat_ws``, ``translate``, ``split``, ``filter``) plus
 MLlib's ``StopWordsRemover`` and ``NGram`` transformers, all on the JVM. The vocabulary is
-counted with two partial aggregations and capped at 1,000 terms, the only text that reaches
+counted in one partial aggregation and capped at 1,000 terms, the only text that reaches
 the driver. The vocabulary and the forest are fitted on training dates only.
 
 A feed has at most one distinct row per date and a repeat is a copy of the whole row, so
-exact repeats are removed by (feed_id, news_date).
+exact repeats are removed on the few columns that a job needs, by hashing instead of sorting.
 """
 
 from __future__ import annotations
@@ -36,7 +36,8 @@ def raw_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return raw_headlines(spark, data_dir).dropDuplicates(KEY)
+    """Key and label of each distinct row."""
+    return raw_headlines(spark, data_dir).select(*KEY, "label").distinct()
 
 
 def add_all_news(df: DataFrame) -> DataFrame:
@@ -54,13 +55,9 @@ def add_bigrams(df: DataFrame) -> DataFrame:
     return ngram.transform(remover.transform(df)).drop("_kept")
 
 
-def bigram_rows(df: DataFrame) -> DataFrame:
-    return add_bigrams(add_words(add_all_news(df)))
-
-
 def concat_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """A row's 25 headlines joined with single spaces, a NULL headline read as one space."""
-    return add_all_news(distinct_headlines(spark, data_dir)).select(*KEY, "label", "all_news")
+    return add_all_news(raw_headlines(spark, data_dir)).select(*KEY, "label", "all_news").distinct()
 
 
 # DuckDB expressions for the joined text and its words, shared by the SQL statements.
@@ -75,7 +72,7 @@ CONCAT_TEXT_SQL = f"SELECT DISTINCT feed_id, news_date, label, {ALL_NEWS_SQL} AS
 
 def tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of each distinct row: ASCII punctuation to spaces, split on spaces, 2+ characters."""
-    return add_words(add_all_news(distinct_headlines(spark, data_dir))).select(*KEY, "label", "words")
+    return add_words(concat_text(spark, data_dir)).select(*KEY, "label", "words")
 
 
 TOKENS_SQL = (
@@ -91,13 +88,13 @@ def tokens_python_udf(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from quarry.operators.udfs import strip_punctuation_udf, tokenize_udf
 
-    rows = add_all_news(distinct_headlines(spark, data_dir))
+    rows = concat_text(spark, data_dir)
     return rows.select(*KEY, "label", tokenize_udf(strip_punctuation_udf("all_news")).alias("words"))
 
 
 def stopword_bigrams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adjacent pairs of each distinct row's words after removing English stop words."""
-    return bigram_rows(distinct_headlines(spark, data_dir)).select(*KEY, "label", "bigrams")
+    return add_bigrams(tokens(spark, data_dir)).select(*KEY, "label", "bigrams")
 
 
 def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +155,7 @@ def with_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     quotes = tables.read_table(spark, data_dir, "index_quotes").select(
         F.col("quote_date").alias("news_date"), "open", "close", "volume"
     )
-    rows = distinct_headlines(spark, data_dir).select(*KEY, "label")
+    rows = distinct_headlines(spark, data_dir)
     return rows.join(quotes, "news_date").select(*KEY, "label", "open", "close", "volume")
 
 
@@ -207,7 +204,7 @@ FROM h LEFT JOIN d ON h.news_date = d.quote_date
 
 def heavy_bigrams_approx(spark: SparkSession, data_dir: str, share: float = 0.002) -> DataFrame:
     """Bigrams holding at least ``share`` of all bigram occurrences (repeats included), estimated by a sketch."""
-    b = bigram_rows(raw_headlines(spark, data_dir)).select(F.explode("bigrams").alias("bigram"))
+    b = add_bigrams(add_words(add_all_news(raw_headlines(spark, data_dir)))).select(F.explode("bigrams").alias("bigram"))
     return approx.heavy_hitters(b, "bigram", share).withColumnRenamed("item", "bigram")
 
 
@@ -215,14 +212,14 @@ def heavy_bigrams_approx(spark: SparkSession, data_dir: str, share: float = 0.00
 
 
 def training_and_test_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    rows = bigram_rows(distinct_headlines(spark, data_dir)).select(*KEY, "label", "bigrams")
+    rows = stopword_bigrams(spark, data_dir)
     before = F.col("news_date") < F.lit(CUTOFF)
     return rows.where(before), rows.where(~before)
 
 
 def vocabulary(train: DataFrame, size: int = VOCAB_SIZE) -> DataFrame:
     """The ``size`` most frequent training bigrams: rank (0-based feature index), term, occurrences, rows."""
-    return features.top_vocabulary(features.term_counts(train, "bigrams", KEY), size)
+    return features.top_vocabulary(features.term_counts(train, "bigrams"), size)
 
 
 def bigram_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -264,9 +264,9 @@ def employer_certification_rates(spark: SparkSession, data_dir: str, min_petitio
     """Per employer with at least ``min_petitions`` distinct petitions: filed, certified, denied, share.
 
     Exact repeated rows count once. Rows equal in case_id are copies of each other, so
-    dropping repeats by case_id is the same as comparing whole rows and hashes one column.
+    comparing the three columns is the same as comparing whole rows.
     """
-    rows = raw_petitions(spark, data_dir).select("case_id", "employer_name", "case_status").dropDuplicates(["case_id"])
+    rows = raw_petitions(spark, data_dir).select("case_id", "employer_name", "case_status").distinct()
     s = F.col("case_status")
     return (
         rows.where(F.col("employer_name").isNotNull())

@@ -133,15 +133,22 @@ def test_hash_split_ignores_partitioning(spark):
 
 
 def test_csv_round_trip_keeps_odd_text(spark, scratch):
-    # made-up rows: quotes, commas, newlines, surrounding spaces, empty text and NULL
+    # made-up rows: quotes, commas, newlines, surrounding spaces, empty text, NULL and text like its marker
     rows = [(1, ' lead, "quoted"', "line1\nline2", dt.datetime(2016, 1, 2, 3, 4, 5, 123456)),
-            (2, "", None, None), (3, "trail ", "é", dt.datetime(2011, 1, 1))]
+            (2, "", None, None), (3, "trail ", "é", dt.datetime(2011, 1, 1)),
+            (4, r"\N", r"\\N", None), (5, r"\Na", r"a\N", None)]
     schema = "id bigint, a string, b string, t timestamp"
     df = spark.createDataFrame(rows, schema)
     path = os.path.join(scratch, "csv")
     files.write_csv(df, path)
     back = files.scan_csv(spark, path, schema, multi_line=True)
-    assert sorted(back.collect()) == sorted(df.collect())
+    assert {tuple(r) for r in back.collect()} == set(rows)
+
+
+def test_term_counts(spark):
+    df = spark.createDataFrame([(["a b", "a b", "b c"],), (["a b"],), ([],), (None,)], "terms array<string>")
+    got = {tuple(r) for r in features.term_counts(df, "terms").collect()}
+    assert got == {("a b", 3, 2), ("b c", 1, 1)}
 
 
 def test_text_and_positional_and_view(spark, scratch):
