@@ -675,6 +675,58 @@ FROM s WHERE state IS NOT NULL AND "year" IS NOT NULL AND wage IS NOT NULL GROUP
 """
 
 
+def wage_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Petitions whose wage is far outside its occupation's usual range, such as hourly amounts and typing errors.
+
+    The range reaches one and a half times the distance between the exact quartiles below the
+    first and above the third. Repeated rows count once; missing occupation names are one group.
+    """
+    rows = raw_petitions(spark, data_dir).select("case_id", "soc_name", wage_bigint().alias("wage")).where("wage IS NOT NULL").distinct()
+    ranges = rows.groupBy(F.col("soc_name").alias("occupation")).agg(*(
+        F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY wage)").cast("bigint").alias(name)
+        for name, share in (("q1", 0.25), ("q3", 0.75))))
+    reach = (F.col("q3") - F.col("q1")) * 1.5
+    side = F.when(F.col("wage") < F.col("q1") - reach, "low").when(F.col("wage") > F.col("q3") + reach, "high")
+    joined = rows.join(ranges, F.col("soc_name").eqNullSafe(F.col("occupation")))
+    return joined.select("case_id", "soc_name", "wage", "q1", "q3", side.alias("side")).where("side IS NOT NULL")
+
+
+WAGE_OUTLIERS_SQL = f"""
+WITH {TYPED_PETITIONS_SQL[1:]},
+w AS (SELECT DISTINCT case_id, soc_name, prevailing_wage AS wage FROM typed WHERE prevailing_wage IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY soc_name ORDER BY wage) AS place, count(*) OVER (PARTITION BY soc_name) AS n FROM w),
+q AS (SELECT soc_name, max(wage) FILTER (WHERE place = ceil(0.25 * n)) AS q1, max(wage) FILTER (WHERE place = ceil(0.75 * n)) AS q3
+      FROM r GROUP BY soc_name)
+SELECT case_id, w.soc_name, wage, q1, q3, CASE WHEN wage < q1 THEN 'low' ELSE 'high' END AS side
+FROM w JOIN q ON w.soc_name IS NOT DISTINCT FROM q.soc_name
+WHERE wage < q1 - 1.5 * (q3 - q1) OR wage > q3 + 1.5 * (q3 - q1)
+"""
+
+
+def employer_filing_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employers grouped by their first filing year, and how many of them file in each later year."""
+    filed = raw_petitions(spark, data_dir).select("employer_name", filing_year().alias("year")).dropna().distinct()
+    first = filed.groupBy("employer_name").agg(F.min("year").alias("cohort_year"))
+    active = filed.join(first, "employer_name").groupBy("cohort_year", "year").agg(F.count(F.lit(1)).alias("n_employers"))
+    sizes = first.groupBy("cohort_year").agg(F.count(F.lit(1)).alias("n_cohort"))
+    # one row per year on either side
+    spans = sizes.join(filed.select("year").distinct(), F.col("year") >= F.col("cohort_year"))
+    n = F.coalesce("n_employers", F.lit(0))
+    return spans.join(active, ["cohort_year", "year"], "left").select(
+        "cohort_year", "year", n.alias("n_employers"), (n / F.col("n_cohort")).alias("retained_share"))
+
+
+EMPLOYER_FILING_COHORTS_SQL = f"""
+WITH {TYPED_PETITIONS_SQL[1:]},
+f AS (SELECT DISTINCT employer_name, year FROM typed WHERE employer_name IS NOT NULL AND year IS NOT NULL),
+c AS (SELECT employer_name, min(year) AS cohort_year FROM f GROUP BY employer_name),
+y AS (SELECT DISTINCT year FROM f)
+SELECT cohort_year, y.year, count(f.year) AS n_employers, count(f.year) / count(*) AS retained_share
+FROM c JOIN y ON y.year >= cohort_year LEFT JOIN f ON f.employer_name = c.employer_name AND f.year = y.year
+GROUP BY cohort_year, y.year
+"""
+
+
 def heavy_employers_approx(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """Employers filing at least ``share`` of all petitions, with estimated counts, from a frequent-items sketch."""
     rows = raw_petitions(spark, data_dir).where(F.col("employer_name").isNotNull()).select("employer_name")

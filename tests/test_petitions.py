@@ -24,6 +24,8 @@ EXACT = [
     (P.worksite_state_counts, P.WORKSITE_STATE_COUNTS_SQL),
     (P.certified_wage_total_by_year, P.CERTIFIED_WAGE_TOTAL_BY_YEAR_SQL),
     (P.wage_by_state, P.WAGE_BY_STATE_SQL),
+    (P.wage_outliers, P.WAGE_OUTLIERS_SQL),
+    (P.employer_filing_cohorts, P.EMPLOYER_FILING_COHORTS_SQL),
     (P.full_time_flag_counts, P.FULL_TIME_FLAG_COUNTS_SQL),
     (P.employer_name_contains, P.EMPLOYER_NAME_CONTAINS_SQL),
     (P.status_group_counts, P.STATUS_GROUP_COUNTS_SQL),
