@@ -3,21 +3,15 @@
 :func:`for_each_partition` runs ``fn(partition_id, batches)`` once per partition inside the
 tasks and returns the number of rows each call reported, so nothing but counts reaches the
 driver. A task may run more than once (retries, speculation, lost executors), so ``fn``
-must make its effect idempotent. :func:`partition_file_writer` is such a function: it writes
-the partition to a temporary name and publishes it by renaming to a name fixed by the
-partition number, so a retry replaces the file instead of adding a second one.
+must make its effect idempotent. For files, use Spark's own writers.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 PartitionFn = Callable[[int, Iterable[pa.RecordBatch]], int]
 
@@ -35,35 +29,3 @@ def for_each_partition(df: DataFrame, fn: PartitionFn) -> DataFrame:
         )
 
     return df.mapInArrow(run, "partition_id int, n_rows long")
-
-
-def partition_file_writer(folder: str) -> PartitionFn:
-    """A partition function writing ``part-<id>.parquet`` under ``folder`` (a path every executor can reach)."""
-
-    def write(pid: int, batches: Iterable[pa.RecordBatch]) -> int:
-        os.makedirs(folder, exist_ok=True)
-        final = os.path.join(folder, f"part-{pid:05d}.parquet")
-        temp = os.path.join(folder, f".tmp-{pid:05d}-{uuid.uuid4().hex}")
-        n = 0
-        writer = None
-        try:
-            for batch in batches:
-                if writer is None:
-                    writer = pq.ParquetWriter(temp, batch.schema)
-                writer.write_batch(batch)
-                n += batch.num_rows
-        finally:
-            if writer is not None:
-                writer.close()
-        if writer is None:
-            return 0
-        os.replace(temp, final)
-        return n
-
-    return write
-
-
-def write_partition_files(df: DataFrame, folder: str) -> int:
-    """Write every row from the executors, one file per partition; returns the rows written."""
-    report = for_each_partition(df, partition_file_writer(folder))
-    return int(report.agg(F.sum("n_rows")).first()[0] or 0)

@@ -173,17 +173,19 @@ def test_top_k_ranks_and_ties(spark):
     assert got == [(1, "c", 5), (2, None, 5), (3, "a", 2)]
 
 
-def test_partition_files_are_retry_safe(spark, odd_dir, scratch):
+def test_each_partition_reaches_user_code_once(spark, scratch):
     from quarry.sources import sinks
 
-    raw = spark.read.parquet(f"{odd_dir}/customer.parquet").repartition(4)
-    folder = os.path.join(scratch, "parts")
-    n = sinks.write_partition_files(raw, folder)
-    # running every task again (as retries would) replaces files instead of adding rows
-    assert sinks.write_partition_files(raw, folder) == n == raw.count()
-    assert sorted(f for f in os.listdir(folder) if not f.startswith(".")) == [f"part-{i:05d}.parquet" for i in range(4)]
-    back = spark.read.parquet(folder)
-    assert back.exceptAll(raw).count() == 0 and raw.exceptAll(back).count() == 0
+    def note(partition_id, batches):
+        ids = [i for batch in batches for i in batch.column("id").to_pylist()]
+        with open(os.path.join(scratch, str(partition_id)), "w") as f:
+            f.write(" ".join(map(str, ids)))
+        return len(ids)
+
+    report = sinks.for_each_partition(spark.range(0, 10, 1, 4), note).collect()
+    seen = {int(name): open(os.path.join(scratch, name)).read().split() for name in os.listdir(scratch)}
+    assert {r.partition_id: r.n_rows for r in report} == {k: len(v) for k, v in seen.items()}
+    assert sorted(int(i) for ids in seen.values() for i in ids) == list(range(10)) and len(seen) == 4
 
 
 def test_metrics_equal_mllib_evaluators(spark):
