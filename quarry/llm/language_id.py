@@ -23,6 +23,8 @@ from quarry.llm.common import documents
 PAIRS_AT, SINGLES_AT, CODES = 2**24, 2**24 + 2**16, 2**24 + 2**16 + 2**8
 UNDETERMINED = "und"
 BLOCK_BYTES, BLOCK_TEXTS = 1 << 20, 256
+#: Lower-case letters and all bytes beyond ASCII as they are, digits as zero bytes, all others as blanks.
+SPELLED = bytes(b if b >= 128 or chr(b).islower() else 0 if chr(b).isdigit() else 32 for b in range(256))
 
 
 def gram_codes(raw: np.ndarray) -> list[np.ndarray]:
@@ -55,7 +57,7 @@ class LanguageModel:
     offsets: np.ndarray
 
     def __post_init__(self) -> None:
-        self.column = None
+        self.column = self.known = None
 
     def presence(self, texts: list[str]) -> np.ndarray:
         """Which n-grams of the vocabulary each text has, as a 0/1 matrix."""
@@ -74,6 +76,26 @@ class LanguageModel:
                 out[owner[at:at + len(codes)], self.column[codes]] = 1
         return out[:, :-1]
 
+    def familiarity(self, text: str | None) -> float:
+        """Share of the text's letters that stand between the same neighbours in some landmark.
+
+        Unlike the scores, which only rank the languages, it is low for text in none of them. Letters
+        beside a digit do not count. It is 0 for a text that is null or has no letter, and 1 if no letter counts.
+        """
+        if not self.languages or not text or not any(map(str.isalpha, text)):
+            return 0.0
+        if self.known is None:
+            self.known = np.zeros(CODES, bool)
+            self.known[self.vocabulary] = True
+        raw = np.frombuffer(b" " + text.lower().encode().translate(SPELLED) + b" ", np.uint8)
+        familiar = letters = 0
+        for at in range(0, len(raw) - 2, BLOCK_BYTES):
+            block = raw[at:at + BLOCK_BYTES + 2]
+            counted = (block[1:-1] > 32) & (block[:-2] != 0) & (block[2:] != 0)
+            familiar += int(self.known[gram_codes(block)[0][counted]].sum())
+            letters += int(counted.sum())
+        return familiar / letters if letters else 1.0
+
     def scores(self, texts: list[str]) -> np.ndarray:
         """One row per text, one column per language, values from 0 to 1."""
         present = self.presence(texts)
@@ -164,14 +186,14 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(predict, f"doc_id {kind}, lang_pred string, score double")
 
 
-def drop_unrecognised(docs: DataFrame, model: LanguageModel, min_score: float) -> DataFrame:
-    """``docs`` without the rows whose text has no letter or scores below ``min_score`` in every language."""
+def drop_unrecognised(docs: DataFrame, model: LanguageModel, min_familiarity: float) -> DataFrame:
+    """``docs`` without the rows whose text has no letter or is less familiar than ``min_familiarity``."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            best, score = shared.value.predict(batch.column("text").to_pylist())
-            yield batch.filter(pa.array([b != UNDETERMINED and s >= min_score for b, s in zip(best, score)], pa.bool_()))
+            familiar = map(shared.value.familiarity, batch.column("text").to_pylist())
+            yield batch.filter(pa.array([f > 0 and f >= min_familiarity for f in familiar], pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import random
 import zlib
 
+from corpus_pipeline import recognised_language
 from quarry.llm.language_id import document_languages, drop_unrecognised, fit, predict_languages
 from quarry.sources.tables import read_table
 
@@ -27,3 +29,16 @@ def test_odd_rows(spark):
     kept = drop_unrecognised(docs, model, 0.1)
     assert kept.schema == docs.schema and kept.count() == 12
     assert {r.lang_pred for r in predict_languages(docs, fit(docs.limit(0))).collect()} == {"und"}
+
+
+def test_text_in_no_known_language_is_dropped(spark, sf001):
+    docs = read_table(spark, sf001, "documents")
+    rng = random.Random(5)
+    # made-up junk: random letters, and scripts that none of the documents has
+    junk = [" ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(3, 9))) for _ in range(n)) for n in (20, 50, 400)]
+    junk += ["Это предложение написано кириллицей.", "漢字仮名交文です", "Ж"]
+    rows = spark.createDataFrame([(-1 - i, t) for i, t in enumerate(junk)], "doc_id long, text string")
+    kept = recognised_language(spark, docs.unionByName(rows, allowMissingColumns=True), sf001)
+    lost = {r.doc_id for r in docs.select("doc_id").subtract(kept.select("doc_id")).collect()}
+    assert kept.where("doc_id < 0").count() == 0
+    assert all(not any(map(str.isalpha, r.text or "")) for r in docs.where(docs.doc_id.isin(list(lost))).collect())
