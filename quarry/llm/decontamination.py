@@ -171,24 +171,39 @@ def remove_leaks(docs: DataFrame, items: DataFrame, window: int = 10, max_share:
     """``docs`` with all leaked words cut out of ``text``.
 
     A document of which more than ``max_share`` of the words are leaked is dropped. Documents
-    without a leak stay as they are, all other columns too.
+    without a leak stay as they are, all other columns too. The leaks of all items are marked
+    before anything is cut, so the result does not depend on how items are dealt to automata.
     """
+    # ``hits`` has a byte for each word of the text, or is null as long as no word is leaked
+    marked = docs.select(F.struct("*").alias("doc"), F.lit(None).cast("binary").alias("hits"))
     for automaton in automata(items, window, shard_words):
         shared = docs.sparkSession.sparkContext.broadcast(automaton)
 
-        def clean(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+        def mark(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                texts, keep = batch.column("text").to_pylist(), []
-                for i, text in enumerate(texts):
+                hits = []
+                for text, old in zip(batch.column("doc").field("text").to_pylist(), batch.column("hits").to_pylist()):
                     hit, _ = shared.value.leaks(words_of(text))
-                    keep.append(not hit.any() or hit.mean() <= max_share)
-                    if keep[-1] and hit.any():
-                        texts[i] = without_leaks(text, hit)
-                at = batch.schema.get_field_index("text")
-                yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type)).filter(pa.array(keep, pa.bool_()))
-
-        docs = docs.mapInArrow(clean, docs.schema)
-    return docs
+                    if old is not None:
+                        hit |= np.frombuffer(old, bool)
+                    hits.append(hit.tobytes() if hit.any() else None)
+                yield batch.set_column(1, batch.schema.field(1), pa.array(hits, batch.schema.field(1).type))
+
+        marked = marked.mapInArrow(mark, marked.schema)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            doc = pa.RecordBatch.from_struct_array(batch.column("doc"))
+            texts, keep = doc.column("text").to_pylist(), []
+            for i, marks in enumerate(batch.column("hits").to_pylist()):
+                hit = np.frombuffer(marks or b"", bool)
+                keep.append(marks is None or hit.mean() <= max_share)
+                if keep[-1] and marks is not None:
+                    texts[i] = without_leaks(texts[i], hit)
+            at = doc.schema.get_field_index("text")
+            yield doc.set_column(at, doc.schema.field(at), pa.array(texts, doc.schema.field(at).type)).filter(pa.array(keep, pa.bool_()))
+
+    return marked.mapInArrow(cut, docs.schema)
 
 
 def document_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,3 +62,15 @@ def test_leaks_are_cut_out(spark):
                                  "doc_id long, text string")
     out = {r.doc_id: r.text for r in remove_leaks(docs, spark.createDataFrame([(0, item)], "item_id long, text string")).collect()}
     assert out == {1: "Before it, . And after it all the rest of the long text stays here.", 3: "Clean. ", 4: None}
+
+
+def test_cuts_do_not_depend_on_the_size_of_automata(spark):
+    stem = "which of these answers to the question is"
+    items = [(0, f"{stem} right for the first case"), (1, f"{stem} wrong for another case"), (2, "p1 p2 p3 p4 p5 p6 p7 p8 p9 p10 p11")]
+    rest = " ".join(f"w{i}" for i in range(30))
+    docs = [(0, f"{stem} right for {stem} wrong for another {rest}", 1), (1, f"{items[0][1]} {items[2][1]} {rest[:60]}", 1),
+            (2, f"{stem} right for the wrong for another {rest}", 1), (3, f"{items[1][1]} {items[2][1]} w0 w1 w2", 1), (4, None, 1)]
+    df = spark.createDataFrame(docs, "doc_id long, text string, hits int")
+    tests = spark.createDataFrame(items, "item_id long, text string").coalesce(1)
+    whole, parts = (sorted(map(tuple, remove_leaks(df, tests, shard_words=n).collect())) for n in (10**6, 1))
+    assert whole == parts and [r[0] for r in whole] == [0, 2, 4]
