@@ -18,11 +18,9 @@ from quarry.llm.common import components, documents, materialised
 SIMILARITY = 0.8
 #: At 6 bands of 3 hashes, lines of similarity 0.8 share a bucket with probability 0.987, of 0.9 with 0.9996.
 BANDS, ROWS = 6, 3
+#: Characters of a shingle. One starts at every character that has enough after it; a shorter line is one shingle.
+SHINGLE_CHARS = 5
 MIN_CHARS = 16
-#: Shingles start wherever a Latin word, or any other single character, starts; they hold that word
-#: and the nine characters after it, so that every character of a line is in some shingle.
-LATIN = r"[\x21-\x7EÀ-ɏ]"
-SHINGLE = rf"(?=({LATIN}*.{{0,9}}))(?:{LATIN}+.?|.)"
 #: Shingles of a line are also drawn as so many 64-bit words, to rule out most unlike pairs at once.
 DRAWN_WORDS = 4
 #: Lines of each bucket that the first round compares with the others; each later round takes 64 times as many.
@@ -46,8 +44,25 @@ def row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
+def wide() -> Column:
+    """The line with four bytes for each character, so that a shingle is found without reading what is before it."""
+    return F.encode("line", "UTF-32")
+
+
+def starts(line: Column) -> Column:
+    """Where the shingles of a :func:`wide` line start, in bytes from 1."""
+    return F.sequence(F.lit(1), F.greatest(F.length(line) - (4 * SHINGLE_CHARS - 1), F.lit(1)), F.lit(4))
+
+
+def shingle(line: Column, start: Column) -> Column:
+    return F.substring(line, start, F.lit(4 * SHINGLE_CHARS))
+
+
 def shingles() -> Column:
-    return F.regexp_extract_all("line", F.lit(SHINGLE), F.lit(1))
+    """The set of the line's shingles, as 32-bit hashes."""
+    # the wide line is bound to a name of its own, or it would be made again for each shingle
+    hashes = F.transform(F.array(wide()), lambda line: F.transform(starts(line), lambda start: F.hash(shingle(line, start))))
+    return F.array_distinct(F.flatten(hashes))
 
 
 def masks(count: int) -> list[int]:
@@ -133,8 +148,9 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     """
     lines = lines_of(docs)
     minima = [F.min(F.col("h").bitwiseXOR(F.lit(mask))).alias(f"m{i}") for i, mask in enumerate(masks(BANDS * ROWS))]
-    hashed = lines.select("node", F.xxhash64("row", "line_no").alias("place"), F.explode(shingles()).alias("s"))
-    signed = hashed.select("node", "place", F.shiftright(F.xxhash64("s"), 32).cast("int").alias("h")).groupBy("node").agg(
+    placed = lines.select("node", F.xxhash64("row", "line_no").alias("place"), wide().alias("wide"))
+    hashed = placed.select("node", "place", "wide", F.explode(starts(F.col("wide"))).alias("start"))
+    signed = hashed.select("node", "place", F.hash(shingle(F.col("wide"), F.col("start"))).alias("h")).groupBy("node").agg(
         (F.min("place") != F.max("place")).alias("repeated"), *minima)
     bands = F.array(*(F.xxhash64(F.lit(b), *(f"m{b * ROWS + r}" for r in range(ROWS))) for b in range(BANDS)))
     signed = materialised(signed.select("node", "repeated", bands.alias("bands")), "line_bands")
@@ -146,7 +162,7 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     buckets = materialised(likely_in(banded, shared, "bucket").join(shared, "bucket"), "line_buckets")
     grouped_nodes = buckets.select("node").distinct()
     texts = likely_in(lines.select("node", "line"), grouped_nodes, "node").groupBy("node").agg(F.first("line").alias("line")).join(grouped_nodes, "node")
-    sets = materialised(texts.select("node", F.array_distinct(F.transform(shingles(), lambda s: F.xxhash64(s))).alias("shingles")), "line_shingles")
+    sets = materialised(texts.select("node", shingles().alias("shingles")), "line_shingles")
     groups = similar_lines(buckets, sets, similarity)
 
     grouped = materialised(groups.unionByName(

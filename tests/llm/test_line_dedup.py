@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import random
-import re
 
 from pyspark.sql import functions as F
 
 from quarry.llm import line_dedup
-from quarry.llm.line_dedup import MIN_CHARS, SHINGLE, deduplicated_documents, drop_repeated_lines
+from quarry.llm.line_dedup import MIN_CHARS, deduplicated_documents, drop_repeated_lines
 from quarry.sources.tables import read_table
 
 
@@ -19,7 +18,7 @@ def plain_dedup(rows, similarity=0.8):
         for n, line in enumerate((text or "").split("\n")):
             line = line.strip(" ").lower()
             if len(line) >= MIN_CHARS:
-                lines.append((key, n, set(re.findall(SHINGLE, line))))
+                lines.append((key, n, {line[i:i + 5] for i in range(max(1, len(line) - 4))}))
     group = list(range(len(lines)))
 
     def top(i):
@@ -82,3 +81,15 @@ def test_bit_bound_never_rules_out_alike_sets(spark):
     got = both.select("near", line_dedup.may_be_alike(0.8).alias("kept")).collect()
     assert all(r.kept for r in got if r.near >= 0.8)
     assert not all(r.kept for r in got)
+
+
+def test_one_changed_character_in_a_sentence(spark):
+    rng = random.Random(6)
+    first = ["The committee approved the new budget for 2021 after a long debate."]
+    first += [" ".join("".join(rng.choices("abcdefghijklmn", k=rng.randint(4, 8))) for _ in range(rng.randint(10, 20))) for _ in range(60)]
+    def changed(line):
+        at = rng.randrange(len(line))
+        return line[:at] + "z" + line[at + 1:]
+    copies = [first[0].replace("2021", "2022"), *map(changed, first[1:])]
+    df = spark.createDataFrame(list(enumerate(first + copies)), "doc_id long, text string")
+    assert sorted(r.doc_id for r in drop_repeated_lines(df).where("text != ''").collect()) == list(range(61))
