@@ -20,7 +20,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 6, 3
 #: Characters of a shingle. One starts at every character that has enough after it; a shorter line is one shingle.
 SHINGLE_CHARS = 5
-MIN_CHARS = 16
+#: Lines of nothing else are blank and always stay; at the ends of other lines these do not count.
+BLANKS = " \t\r\x0b\x0c\xa0\u3000"
 #: Shingles of a line are also drawn as so many 64-bit words, to rule out most unlike pairs at once.
 DRAWN_WORDS = 4
 #: Lines of each bucket that the first round compares with the others; each later round takes 64 times as many.
@@ -29,14 +30,14 @@ FILTER_WORDS = 1 << 17
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
-    """``(row, doc_id, line_no, node, line)`` for every line long enough to be judged.
+    """``(row, doc_id, line_no, node, line)`` for every line that is not blank.
 
     ``row`` names a row by its id and text, ``node`` a line by its letters in lower case.
     """
     # the key is made before the lines are cut, or it would hash the whole text again for each of them
     keyed = docs.select(row_key().alias("row"), "doc_id", "text")
     lines = keyed.select("row", "doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line"))
-    lines = lines.where(F.length(F.trim("line")) >= MIN_CHARS).withColumn("line", F.lower(F.trim("line")))
+    lines = lines.withColumn("line", F.lower(F.btrim("line", F.lit(BLANKS)))).where("line != ''")
     return lines.select("row", "doc_id", "line_no", F.xxhash64("line").alias("node"), "line")
 
 
@@ -144,7 +145,7 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     """The lines of ``docs(doc_id, text)`` that repeat an earlier one: ``(row, removed)``.
 
     ``removed`` holds line numbers from 0. Earlier means a smaller ``doc_id`` (null first), then
-    the place in the text. Lines under MIN_CHARS characters are never repeated lines.
+    the place in the text. Blank lines are never repeated lines.
     """
     lines = lines_of(docs)
     minima = [F.min(F.col("h").bitwiseXOR(F.lit(mask))).alias(f"m{i}") for i, mask in enumerate(masks(BANDS * ROWS))]

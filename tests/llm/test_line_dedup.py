@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from quarry.llm import line_dedup
-from quarry.llm.line_dedup import MIN_CHARS, deduplicated_documents, drop_repeated_lines
+from quarry.llm.line_dedup import deduplicated_documents, drop_repeated_lines
 from quarry.sources.tables import read_table
 
 
@@ -16,8 +16,8 @@ def plain_dedup(rows, similarity=0.8):
     lines = []
     for key, text in sorted(rows, key=lambda r: r[0]):
         for n, line in enumerate((text or "").split("\n")):
-            line = line.strip(" ").lower()
-            if len(line) >= MIN_CHARS:
+            line = line.strip().lower()
+            if line:
                 lines.append((key, n, {line[i:i + 5] for i in range(max(1, len(line) - 4))}))
     group = list(range(len(lines)))
 
@@ -93,3 +93,9 @@ def test_one_changed_character_in_a_sentence(spark):
     copies = [first[0].replace("2021", "2022"), *map(changed, first[1:])]
     df = spark.createDataFrame(list(enumerate(first + copies)), "doc_id long, text string")
     assert sorted(r.doc_id for r in drop_repeated_lines(df).where("text != ''").collect()) == list(range(61))
+
+
+def test_short_lines(spark):
+    rows = [(1, "Yes.\n\nab\n今日は。\n \t\n7"), (2, "yes. \n\nabc\n今日は。\r\n \t\n7\nNo"), (3, "\r\nNo")]
+    got = {r.doc_id: r.text for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: rows[0][1], 2: "\nabc\n \t\nNo", 3: "\r"}
