@@ -7,8 +7,6 @@ their shingles, links are joined to components, and of each component the first
 
 from __future__ import annotations
 
-from random import Random
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -23,7 +21,7 @@ SHINGLE_CHARS = 5
 #: Lines of nothing else are blank and always stay; at the ends of other lines these do not count.
 BLANKS = " \t\r\x0b\x0c\xa0\u3000"
 #: Shingles of a line are also drawn as so many 64-bit words, to rule out most unlike pairs at once.
-DRAWN_WORDS = 4
+DRAWN_WORDS = 8
 #: Lines of each bucket that the first round compares with the others; each later round takes 64 times as many.
 HUBS = 32
 FILTER_WORDS = 1 << 17
@@ -45,9 +43,9 @@ def row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def wide() -> Column:
+def wide(line: str = "line") -> Column:
     """The line with four bytes for each character, so that a shingle is found without reading what is before it."""
-    return F.encode("line", "UTF-32")
+    return F.encode(line, "UTF-32")
 
 
 def starts(line: Column) -> Column:
@@ -59,19 +57,13 @@ def shingle(line: Column, start: Column) -> Column:
     return F.substring(line, start, F.lit(4 * SHINGLE_CHARS))
 
 
-def shingles() -> Column:
+def shingles(line: str = "line") -> Column:
     """The set of the line's shingles, as 32-bit hashes."""
     # the wide line is bound to a name of its own, or it would be made again for each shingle
-    hashes = F.transform(F.array(wide()), lambda line: F.transform(starts(line), lambda start: F.hash(shingle(line, start))))
+    hashes = F.transform(F.array(wide(line)), lambda own: F.transform(starts(own), lambda start: F.hash(shingle(own, start))))
     return F.array_distinct(F.flatten(hashes))
 
 
-def masks(count: int) -> list[int]:
-    """Fixed 32-bit numbers; a hash's bits are turned by one of them to give another order of hashes."""
-    random = Random(20)
-    return [random.getrandbits(32) - 2**31 for _ in range(count)]
-
-
 def likely_in(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     """``rows`` whose ``column`` is in ``keys``, and few others, without moving them.
 
@@ -86,11 +78,12 @@ def likely_in(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     return joined.where(F.col("filter_bits").bitwiseAND(F.col("own_bit")) != 0).select(*rows.columns)
 
 
-def drawn() -> Column:
-    """The column ``shingles`` as a picture of ``DRAWN_WORDS`` 64-bit words: each shingle turns one bit."""
-    return F.array(*(F.expr(
-        f"aggregate(shingles, 0L, (bits, s) -> if(pmod(s, {DRAWN_WORDS}) = {i}, bits ^ shiftleft(1L, cast(pmod(shiftright(s, 8), 64) as int)), bits))")
-        for i in range(DRAWN_WORDS)))
+def pictures(sets: DataFrame) -> DataFrame:
+    """``sets(node, shingles)`` as ``(node, size, drawn)``: each shingle turns one bit of ``DRAWN_WORDS`` 64-bit words."""
+    bit = "shiftleft(1L, cast(pmod(shiftright(s, 8), 64) as int))"
+    words = [F.expr(f"bit_xor(if(pmod(s, {DRAWN_WORDS}) = {i}, {bit}, 0L))") for i in range(DRAWN_WORDS)]
+    return sets.select("node", F.explode("shingles").alias("s")).groupBy("node").agg(
+        F.count("*").cast("int").alias("size"), F.array(*words).alias("drawn"))
 
 
 def may_be_alike(similarity: float) -> Column:
@@ -103,15 +96,19 @@ def may_be_alike(similarity: float) -> Column:
     return differing <= (F.col("size") + F.col("hub_size")) * ((1 - similarity) / (1 + similarity)) + 1e-6
 
 
-def alike(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Those of ``pairs(a, b)`` whose ``sets(node, shingles)`` have at least that Jaccard similarity."""
-    sides = [sets.select(F.col("node").alias(c), F.col("shingles").alias(f"of_{c}")) for c in ("a", "b")]
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    near = common / (F.size("of_a") + F.size("of_b") - common)
-    return pairs.distinct().join(sides[0], "a").join(sides[1], "b").where(near >= similarity).select("a", "b")
+def alike(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Those of ``pairs(a, b, total)`` whose lines in ``texts(node, line)`` have at least that Jaccard similarity.
+
+    ``total`` is the number of shingles of both lines together.
+    """
+    sides = [texts.select(F.col("node").alias(c), F.col("line").alias(f"line_{c}")) for c in ("a", "b")]
+    common = F.size(F.array_intersect(shingles("line_a"), shingles("line_b")))
+    # common / (total - common) >= similarity, with the costly side written once
+    near = common >= F.col("total") * (similarity / (1 + similarity)) - 1e-6
+    return pairs.distinct().join(sides[0], "a").join(sides[1], "b").where(near).select("a", "b")
 
 
-def similar_lines(buckets: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+def similar_lines(buckets: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """``(node, component)`` of the lines that share one of ``buckets(bucket, node)`` and are alike.
 
     In each round some lines of every bucket, the hubs, are compared with all others of it that
@@ -119,8 +116,8 @@ def similar_lines(buckets: DataFrame, sets: DataFrame, similarity: float) -> Dat
     component are done. So every two lines of a bucket are joined or have been compared, while a
     large group of copies costs few comparisons per member.
     """
-    pictures = sets.select("node", F.size("shingles").alias("size"), drawn().alias("drawn"))
-    waiting = materialised(buckets.join(pictures, "node").withColumn("component", F.col("node")), "waiting_lines")
+    drawn = pictures(texts.select("node", shingles().alias("shingles")))
+    waiting = materialised(buckets.join(drawn, "node").withColumn("component", F.col("node")), "waiting_lines")
     groups, hubs = None, HUBS
     while True:
         place = F.row_number().over(W.partitionBy("bucket").orderBy(F.xxhash64("node"), "node"))
@@ -129,7 +126,8 @@ def similar_lines(buckets: DataFrame, sets: DataFrame, similarity: float) -> Dat
         # of two hubs, only the later one is compared with the earlier one
         unjoined = (F.col("component") != F.col("hub_component")) & (F.col("place") > F.col("hub_place"))
         pairs = placed.alias("w").join(hub.alias("h"), (F.col("w.bucket") == F.col("h.bucket")) & unjoined & may_be_alike(similarity))
-        links = alike(pairs.select(F.greatest("node", "hub_node").alias("a"), F.least("node", "hub_node").alias("b")), sets, similarity)
+        pairs = pairs.select(F.greatest("node", "hub_node").alias("a"), F.least("node", "hub_node").alias("b"), (F.col("size") + F.col("hub_size")).alias("total"))
+        links = alike(pairs, texts, similarity)
         if groups is not None:
             links = links.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
         groups = materialised(components(links), "line_groups")
@@ -148,10 +146,10 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     the place in the text. Blank lines are never repeated lines.
     """
     lines = lines_of(docs)
-    minima = [F.min(F.col("h").bitwiseXOR(F.lit(mask))).alias(f"m{i}") for i, mask in enumerate(masks(BANDS * ROWS))]
+    minima = [F.min(F.hash("h", F.lit(i))).alias(f"m{i}") for i in range(BANDS * ROWS)]
     placed = lines.select("node", F.xxhash64("row", "line_no").alias("place"), wide().alias("wide"))
     hashed = placed.select("node", "place", "wide", F.explode(starts(F.col("wide"))).alias("start"))
-    signed = hashed.select("node", "place", F.hash(shingle(F.col("wide"), F.col("start"))).alias("h")).groupBy("node").agg(
+    signed = hashed.select("node", "place", F.xxhash64(shingle(F.col("wide"), F.col("start"))).alias("h")).groupBy("node").agg(
         (F.min("place") != F.max("place")).alias("repeated"), *minima)
     bands = F.array(*(F.xxhash64(F.lit(b), *(f"m{b * ROWS + r}" for r in range(ROWS))) for b in range(BANDS)))
     signed = materialised(signed.select("node", "repeated", bands.alias("bands")), "line_bands")
@@ -163,8 +161,7 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     buckets = materialised(likely_in(banded, shared, "bucket").join(shared, "bucket"), "line_buckets")
     grouped_nodes = buckets.select("node").distinct()
     texts = likely_in(lines.select("node", "line"), grouped_nodes, "node").groupBy("node").agg(F.first("line").alias("line")).join(grouped_nodes, "node")
-    sets = materialised(texts.select("node", shingles().alias("shingles")), "line_shingles")
-    groups = similar_lines(buckets, sets, similarity)
+    groups = similar_lines(buckets, materialised(texts.select("node", "line"), "line_texts"), similarity)
 
     grouped = materialised(groups.unionByName(
         signed.where("repeated").select("node", F.col("node").alias("component")).join(groups, "node", "left_anti")), "repeated_lines")

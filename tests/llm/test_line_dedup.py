@@ -74,10 +74,9 @@ def test_bit_bound_never_rules_out_alike_sets(spark):
         own = {rng.getrandbits(63) - 2**62 for _ in range(rng.randint(5, 400))}
         other = set(list(own)[: round(len(own) * rng.uniform(0.7, 1))]) | {rng.getrandbits(62) for _ in range(rng.randint(0, 9))}
         rows.append((list(own), list(other), len(own & other) / len(own | other)))
-    sides = spark.createDataFrame(rows, "own array<long>, other array<long>, near double")
-    hub = sides.select("own", "near", F.col("other").alias("shingles")).select(
-        "own", "near", F.size("shingles").alias("hub_size"), line_dedup.drawn().alias("hub_drawn"))
-    both = hub.withColumnRenamed("own", "shingles").select("*", F.size("shingles").alias("size"), line_dedup.drawn().alias("drawn"))
+    sides = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "node long, own array<long>, other array<long>, near double")
+    own, hub = (line_dedup.pictures(sides.select("node", F.col(c).alias("shingles"))) for c in ("own", "other"))
+    both = sides.join(own, "node").join(hub.select("node", F.col("size").alias("hub_size"), F.col("drawn").alias("hub_drawn")), "node")
     got = both.select("near", line_dedup.may_be_alike(0.8).alias("kept")).collect()
     assert all(r.kept for r in got if r.near >= 0.8)
     assert not all(r.kept for r in got)
@@ -99,3 +98,15 @@ def test_short_lines(spark):
     rows = [(1, "Yes.\n\nab\n今日は。\n \t\n7"), (2, "yes. \n\nabc\n今日は。\r\n \t\n7\nNo"), (3, "\r\nNo")]
     got = {r.doc_id: r.text for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got == {1: rows[0][1], 2: "\nabc\n \t\nNo", 3: "\r"}
+
+
+def test_lines_at_the_threshold_are_found(spark):
+    rng, pairs = random.Random(8), 3000
+    rows = []
+    for i in range(pairs):
+        line = rng.choices("abcdefghijklmnopqrstuvwxyz", k=100)
+        rows.append((2 * i, "".join(line)))
+        line[30], line[70] = "0", "1"  # of 106 shingles, 86 are in both lines
+        rows.append((2 * i + 1, "".join(line)))
+    kept = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("text != ''").count()
+    assert (2 * pairs - kept) / pairs > 0.98
