@@ -100,7 +100,8 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, rows_per_class: int) -
     chosen = known.withColumn("place", F.row_number().over(order)).where(F.col("place") <= rows_per_class)
     sizes = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
     weight = F.when(F.col("toxic"), max(1.0, sizes.get(True, 0) / rows_per_class)).otherwise(max(1.0, sizes.get(False, 0) / rows_per_class))
-    found = docs.where("text is not null").join(chosen, F.col("doc_id") == F.col("labelled_id"))
+    # at most twice rows_per_class ids, so they are sent to the texts and no text moves for the join
+    found = docs.where("text is not null").join(F.broadcast(chosen.drop("place")), F.col("doc_id") == F.col("labelled_id"))
     # few tasks, as each one counts all buckets
     return materialised(found.select("toxic", weight.alias("weight"), "text", "doc_id").repartition(8, "doc_id").drop("doc_id"), "toxicity_examples")
 
