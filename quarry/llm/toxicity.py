@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -126,16 +126,34 @@ def telling_buckets(examples: DataFrame, n_toxic: int, n_clean: int) -> list[int
     return [r.bucket for r in seen.where(ahead > 0).orderBy(sure.desc_nulls_last(), "bucket").limit(FEATURES).collect()]
 
 
-def fit_weights(x: np.ndarray, toxic: np.ndarray, weight: np.ndarray, changes: np.ndarray, penalty: float,
+class Entries:
+    """The entries of a matrix with ``width`` columns that are not 0."""
+
+    def __init__(self, rows: Iterable[np.ndarray], width: int) -> None:
+        found = [(row[at := np.flatnonzero(row)], at) for row in rows]
+        self.shape = len(found), width
+        self.row = np.repeat(np.arange(len(found)), [len(at) for _, at in found])
+        self.value, self.column = (np.concatenate([np.zeros(0), *part]) for part in ([v for v, _ in found], [at for _, at in found]))
+        self.column = self.column.astype(np.int64)
+
+    def times(self, w: np.ndarray) -> np.ndarray:
+        return np.bincount(self.row, self.value * w[self.column], self.shape[0])
+
+    def turned_times(self, v: np.ndarray) -> np.ndarray:
+        """The transposed matrix times ``v``."""
+        return np.bincount(self.column, self.value * v[self.row], self.shape[1])
+
+
+def fit_weights(x: Entries, toxic: np.ndarray, weight: np.ndarray, changes: Entries, penalty: float,
                 ridge: float, steps: int) -> tuple[np.ndarray, float]:
     """Weights and offset of a logistic regression that also pays for the score changes of ``changes``."""
     share = weight / weight.sum()
     base = float(share @ toxic)
-    w, b = np.zeros(x.shape[1], np.float32), np.log(base / (1 - base))
-    pull = 2 * penalty / max(len(changes), 1)
-    top = np.ones(x.shape[1], np.float32)
+    w, b = np.zeros(x.shape[1]), np.log(base / (1 - base))
+    pull = 2 * penalty / max(changes.shape[0], 1)
+    top = np.ones(x.shape[1])
     for _ in range(30):  # the steepest curvature bounds the length of a step
-        top = 0.25 * (x.T @ (share * (x @ top))) + pull * (changes.T @ (changes @ top))
+        top = 0.25 * x.turned_times(share * x.times(top)) + pull * changes.turned_times(changes.times(top))
         steepest = float(np.linalg.norm(top))
         top = top / max(steepest, 1e-12)
     rate = 1 / (1.1 * steepest + 0.25 + ridge)
@@ -144,8 +162,8 @@ def fit_weights(x: np.ndarray, toxic: np.ndarray, weight: np.ndarray, changes: n
         ahead = k / (k + 3)
         at_w, at_b = w + ahead * (w - last_w), b + ahead * (b - last_b)
         last_w, last_b = w, b
-        off = share * (1 / (1 + np.exp(-(x @ at_w + at_b))) - toxic)
-        w = (at_w - rate * (x.T @ off + pull * (changes.T @ (changes @ at_w)) + ridge * at_w)).astype(np.float32)
+        off = share * (1 / (1 + np.exp(-(x.times(at_w) + at_b))) - toxic)
+        w = at_w - rate * (x.turned_times(off) + pull * changes.turned_times(changes.times(at_w)) + ridge * at_w)
         b = at_b - rate * float(off.sum())
     return w, float(b)
 
@@ -180,14 +198,12 @@ def fit(docs: DataFrame, labels: DataFrame, identity_terms: tuple[tuple[str, ...
     rows = sorted(map(tuple, examples.mapInArrow(describe, "toxic boolean, weight double, counts binary, changed binary").collect()),
                   key=lambda r: (r[0], bytes(r[2]), bytes(r[3] or b"")))
 
-    def matrix(packed: list) -> np.ndarray:
-        raw = np.frombuffer(b"".join(zlib.decompress(p) for p in packed), np.uint8)
-        return np.log2(1 + raw.astype(np.float32)).reshape(len(packed), len(buckets))
+    def vector(packed: bytes) -> np.ndarray:
+        return np.log2(1.0 + np.frombuffer(zlib.decompress(packed), np.uint8))
 
-    both = [r for r in rows if r[3] is not None]
-    changes = matrix([r[2] for r in both]) - matrix([r[3] for r in both])
-    weights, offset = fit_weights(matrix([r[2] for r in rows]), np.array([r[0] for r in rows], np.float32),
-                                  np.array([r[1] for r in rows], np.float32), changes, swap_penalty, ridge, steps)
+    changes = Entries((vector(r[2]) - vector(r[3]) for r in rows if r[3] is not None), len(buckets))
+    weights, offset = fit_weights(Entries((vector(r[2]) for r in rows), len(buckets)), np.array([r[0] for r in rows], float),
+                                  np.array([r[1] for r in rows]), changes, swap_penalty, ridge, steps)
     return ToxicityModel(column, weights, offset)
 
 

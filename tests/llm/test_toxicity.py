@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from quarry.llm import toxicity
-from quarry.llm.toxicity import THRESHOLD, document_toxicity, fit, fit_weights, score_texts, swapped, window_buckets
+from quarry.llm.toxicity import THRESHOLD, Entries, document_toxicity, fit, fit_weights, score_texts, swapped, window_buckets
 
 # Groups, insults and sentences are made up for the tests.
 GROUPS = (("martians", "venusians", "saturnians", "plutonians"),)
@@ -49,9 +49,9 @@ def test_swaps_make_neutral_mentions_harmless(tables):
 def test_fit_reaches_the_minimum():
     """The gradient of the stated loss, taken by differences, is near zero."""
     rng = np.random.default_rng(2)
-    x, changes = rng.random((60, 4), np.float32), rng.random((9, 4), np.float32)
-    toxic, weight = (rng.random(60) < 0.4).astype(np.float32), rng.random(60).astype(np.float32) + 1
-    w, b = fit_weights(x, toxic, weight, changes, 0.7, 0.01, 4000)
+    x, changes = rng.random((60, 4)) * (rng.random((60, 4)) < 0.7), rng.random((9, 4))
+    toxic, weight = (rng.random(60) < 0.4).astype(float), rng.random(60) + 1
+    w, b = fit_weights(Entries(x, 4), toxic, weight, Entries(changes, 4), 0.7, 0.01, 4000)
 
     def loss(v):
         z = x @ v[:4] + v[4]
