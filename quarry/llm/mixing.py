@@ -124,7 +124,8 @@ def choose_copies(sizes: DataFrame, share: float = 1.5, weights: tuple[int, ...]
     targets = source_targets(sizes, share, weights).withColumnRenamed("source", "of")
     rows = sizes.join(targets, F.col("source").eqNullSafe(F.col("of"))).drop("of")
     rows = rows.withColumn("rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0))
-    rows = materialised(rows.withColumn("order", F.xxhash64("doc_id", "size")), "mix_rates")
+    # ids as text from here on: beside a null, pandas would round numbers to doubles
+    rows = materialised(rows.withColumns({"order": F.xxhash64("doc_id", "size"), "doc_id": F.col("doc_id").cast("string")}), "mix_rates")
     kinds = rows.schema
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kinds)
     is_large = F.col("size") * LARGE > F.col("source_size")
@@ -153,7 +154,7 @@ def choose_copies(sizes: DataFrame, share: float = 1.5, weights: tuple[int, ...]
     out = done[0]
     for rows in done[1:]:
         out = out.unionByName(rows)
-    return out
+    return out.withColumn("doc_id", F.col("doc_id").cast(sizes.schema["doc_id"].dataType))
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:

@@ -188,12 +188,12 @@ def compare_with_next(docs: DataFrame, ranks: np.ndarray, partitions: int | None
     firsts = np.unique(np.array([*(cuts[0] or []), *([] if cuts[1] is None else [cuts[1]])], np.int64))
 
     @F.pandas_udf("array<struct<part:int,tail:boolean>>")
-    def places(ids):
+    def places(ids, known):  # ids without nulls, or pandas would round them to doubles
         import pandas as pd
 
-        known = ids.notna().to_numpy()
-        at = np.where(known, len(firsts) - 1 - np.searchsorted(firsts, ids.fillna(0).to_numpy(np.int64)), max(len(firsts) - 1, 0))
-        opens = np.isin(ids.fillna(0).to_numpy(np.int64), firsts) & known if len(firsts) else np.ones(len(ids), bool)
+        ids, known = ids.to_numpy(np.int64), known.to_numpy(bool)
+        at = np.where(known, len(firsts) - 1 - np.searchsorted(firsts, ids), max(len(firsts) - 1, 0))
+        opens = np.isin(ids, firsts) & known if len(firsts) else np.ones(len(ids), bool)
         last = max(len(firsts) - 1, 0)
         return pd.Series([[{"part": p, "tail": False}] + ([{"part": p - 1 if p else last, "tail": True}] if o else [])
                           for p, o in zip(at.tolist(), opens.tolist())])
@@ -225,7 +225,7 @@ def compare_with_next(docs: DataFrame, ranks: np.ndarray, partitions: int | None
     def digest(texts: list[str]) -> list[np.ndarray]:
         return [filters(h) for run in blocks([t.encode() for t in texts]) for h in features(run, ranks)]
 
-    dealt = (docs.select(F.explode(places("doc_id")).alias("p"), F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    dealt = (docs.select(F.explode(places(F.coalesce(F.col("doc_id").cast("long"), F.lit(0)), F.col("doc_id").isNotNull())).alias("p"), F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
              .select("p.part", "p.tail", "doc_id", "text")
              .repartition(n, "part").sortWithinPartitions("part", "tail", F.desc_nulls_last("doc_id"), "text"))
     return dealt.mapInArrow(compare, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, "

@@ -124,4 +124,5 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int =
     prints = materialised(fingerprints(docs, shingle_words), "fingerprints")
     copies = near_groups(prints, max_bits).where("doc_id != component_id")
     copies = copies.select(F.col("doc_id").alias("copy_id")).distinct()
-    return docs.join(copies, F.col("doc_id") == F.col("copy_id"), "left_anti")
+    rows = docs.select(F.struct("*").alias("doc"))  # its columns may have any name
+    return rows.join(copies, F.col("doc.doc_id") == F.col("copy_id"), "left_anti").select("doc.*")

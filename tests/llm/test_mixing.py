@@ -59,3 +59,13 @@ def test_rows_are_repeated(spark):
     out = mix(docs)
     assert out.schema == docs.schema
     assert abs(sum(len(r.text.split()) for r in out.collect()) - 1.5 * 1197) < 20
+
+
+def test_large_ids_beside_a_missing_one(spark):
+    """Numbers that a double cannot hold keep their last digits."""
+    rows = [(2**60 + i, "w " * (1 + i % 9), "s") for i in range(200)] + [(None, "a b", "s")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    sizes = docs.selectExpr("doc_id", "source", "size(split(trim(text), ' ')) * 1L as size")
+    assert sorted(r.doc_id or 0 for r in choose_copies(sizes).collect()) == sorted(r[0] or 0 for r in rows)
+    words = sum(len(r.text.split()) for r in mix(docs).collect())
+    assert abs(words - 1.5 * sum(len(t.split()) for _, t, _ in rows)) < 20

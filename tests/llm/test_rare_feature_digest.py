@@ -57,3 +57,10 @@ def test_likeness_on_documents(spark, sf001):
     long = [r for r in got if r.n_chars > 500]
     assert sum(r.near_edited > 0.25 for r in long) > 0.97 * len(long)
     assert sum(r.near_next < 0.25 for r in long) > 0.95 * len(long)
+
+
+def test_large_ids_beside_a_missing_one(spark):
+    """Numbers that a double cannot hold keep their order and their neighbours."""
+    rows = [(2**60 + i, f"text {i} " * 9) for i in range(300)] + [(None, "none")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    check(rows, compare_with_next(docs, level_ranks(docs), partitions=7).collect())

@@ -58,3 +58,8 @@ def test_odd_rows(spark):
     assert sorted(str(r.doc_id) for r in kept) == ["1", "4", "4", "7", "None", "None"]
     assert keep_one_per_group(docs.limit(0)).count() == 0
     assert fingerprint("x " * 70_000, 3) % 2**64 == plain_fingerprint("x " * 70_000)
+
+
+def test_columns_with_clashing_names(spark):
+    docs = spark.createDataFrame([(1, "a b c d", 7, 8), (2, "a b c d", 7, 8)], "doc_id long, text string, copy_id int, component_id int")
+    assert [tuple(r) for r in keep_one_per_group(docs).collect()] == [(1, "a b c d", 7, 8)]
