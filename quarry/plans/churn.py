@@ -17,7 +17,7 @@ from quarry.functions.text import strip
 from quarry.functions.casts import flag_to_double
 from quarry.functions.hashing import md5_bucket
 from quarry.functions.numbers import round_places, round_places_sql, round_significant, round_significant_sql
-from quarry.operators import features, metrics, models, profiling, relational
+from quarry.operators import drift, features, metrics, models, profiling, relational
 from quarry.sources import tables
 
 # The 13 model features, in vector order.
@@ -180,6 +180,30 @@ FROM churn_train
 """
 
 
+def file_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the held-out file differs from the training file, per column, before a score on it is trusted.
+
+    Numbers are compared by their running shares, texts (any case, without white space around them)
+    and the label by the shares of their values. Columns: column_name, n_train, n_test, distance (0 to 1).
+    """
+    files = [load(spark, data_dir, which) for which in ("train", "test")]
+    numbers = numeric_profile_columns(files[0])
+    texts = [c for c, kind in files[0].dtypes if kind == "string"]
+    files = [f.withColumns({c: F.lower(strip(c)) for c in texts}) for f in files]
+    return drift.column_distances(*files, numbers, [*texts, "churn"]).withColumnsRenamed({"n_first": "n_train", "n_second": "n_test"})
+
+
+_SHARES_SQL = """
+SELECT '{c}' AS column_name, CAST(max(a) AS BIGINT) AS n_train, CAST(max(b) AS BIGINT) AS n_test, {distance} AS distance FROM (
+  SELECT {value} AS v, sum(t) AS x, sum(1 - t) AS y, sum(sum(t)) OVER () AS a, sum(sum(1 - t)) OVER () AS b,
+         sum(sum(t)) OVER (ORDER BY {value}) AS run_x, sum(sum(1 - t)) OVER (ORDER BY {value}) AS run_y
+  FROM (SELECT {c}, 1 AS t FROM churn_train UNION ALL SELECT {c}, 0 FROM churn_test) {where} GROUP BY 1)"""
+FILE_DRIFT_SQL = "\nUNION ALL\n".join(
+    [_SHARES_SQL.format(c=c, value=c, where=f"WHERE {c} IS NOT NULL", distance="max(abs(run_x / a - run_y / b))") for c in _NUMERIC]
+    + [_SHARES_SQL.format(c=c, value=f"lower(trim(CAST({c} AS VARCHAR)))", where="", distance="sum(abs(x / a - y / b)) / 2")
+       for c in ("state", "international_plan", "voice_mail_plan", "churn")])
+
+
 def state_churn_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts, churned accounts and churn rate per state code (trimmed, upper case)."""
     df = load(spark, data_dir, "train").select(F.upper(strip("state")).alias("state_code"), "churn")
