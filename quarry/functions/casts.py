@@ -26,11 +26,11 @@ def lenient_integral(c, type_name: str = "bigint") -> Column:
     """Text read as a decimal number and truncated toward zero ('12.7' -> 12, '-12.7' -> -12).
 
     The value goes through ``decimal(38,18)`` so that fractions are accepted and then cut; digits
-    beyond the 18th are cut before, because the cast would round them up. Values that do not fit
+    beyond the 18th are cut before, because the cast would round them up, unless an exponent moves them. Values that do not fit
     the integer type and digits other than 0 to 9 give NULL.
     """
     col = as_col(c).cast("string")
-    cut = F.regexp_replace(col, r"(\.[0-9]{18})[0-9]+", "$1")
+    cut = F.regexp_replace(col, r"(\.[0-9]{18})[0-9]+(?![0-9]*[eE])", "$1")
     return F.when(col.rlike(DECIMAL_TEXT), cut.try_cast("decimal(38,18)").try_cast(type_name))
 
 

@@ -53,3 +53,14 @@ def round_places_sql(expr: str, places: int = 10) -> str:
     """The same rounding as a DuckDB expression over ``expr``."""
     scale = repr(10.0**places)
     return f"(CASE WHEN ({expr}) IS NULL OR isnan({expr}) THEN ({expr}) ELSE round_even(({expr}) * {scale}, 0) / {scale} END)"
+
+
+def decimal_text(c) -> Column:
+    """A number as plain decimal text: 0.00012 and 12345678.5, where a cast gives 1.2E-4 and 1.23456785E7."""
+    text = as_col(c).cast("string")
+    power = F.substring_index(text, "E", -1).try_cast("int")
+    digits = F.regexp_replace(F.translate(F.substring_index(text, "E", 1), "-.", ""), "(?<=.)0+$", "")
+    long = F.rpad(digits, F.greatest(power + 2, F.length(digits)), "0")
+    moved = F.when(power < 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)).otherwise(
+        F.concat(F.substring(long, F.lit(1), power + 1), F.lit("."), F.substring(long, power + 2, F.length(long))))
+    return F.when(text.contains("E"), F.concat(F.when(text.startswith("-"), "-").otherwise(""), moved)).otherwise(text)

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.functions.numbers import decimal_text
+
 _FRACTIONAL = (T.DoubleType, T.FloatType)
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -92,7 +94,7 @@ def _as_text(df: DataFrame, name: str, value: Column) -> Column:
         return F.date_format(F.to_utc_timestamp(value, tz), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
     if isinstance(t, T.BooleanType):
         return F.lit(None).cast("string")
-    return value.cast("string")
+    return decimal_text(value) if isinstance(t, NUMERIC_TYPES) else value.cast("string")
 
 
 def table_profile(df: DataFrame) -> DataFrame:

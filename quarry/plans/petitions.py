@@ -15,7 +15,7 @@ DuckDB over the raw table registered as ``visa_petitions``); the tests compare t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.casts import lenient_double, lenient_flag, lenient_integral
@@ -43,6 +43,17 @@ def raw_petitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_table(spark, data_dir, "visa_petitions", declared=True)
 
 
+def typed_fields() -> dict[str, Column]:
+    """The columns that get another type than text, and how."""
+    return {
+        "full_time_position": lenient_flag("full_time_position"),
+        "prevailing_wage": lenient_integral("prevailing_wage", "bigint"),
+        "year": lenient_integral("year", "smallint"),
+        "lon": lenient_double("lon"),
+        "lat": lenient_double("lat"),
+    }
+
+
 def typed_petitions(raw: DataFrame) -> DataFrame:
     """Type the flag, wage, year and coordinates leniently; other columns are copied unchanged.
 
@@ -50,20 +61,8 @@ def typed_petitions(raw: DataFrame) -> DataFrame:
     ignored), prevailing_wage -> bigint and year -> smallint (decimal text truncated toward
     zero), lon and lat -> double. Text that does not read becomes NULL; no row is dropped.
     """
-    return raw.select(
-        "case_id",
-        "case_status",
-        "employer_name",
-        "soc_name",
-        "job_title",
-        lenient_flag("full_time_position").alias("full_time_position"),
-        lenient_integral("prevailing_wage", "bigint").alias("prevailing_wage"),
-        lenient_integral("year", "smallint").alias("year"),
-        "worksite",
-        lenient_double("lon").alias("lon"),
-        lenient_double("lat").alias("lat"),
-        "submitted_at",
-    )
+    typed = typed_fields()
+    return raw.select(*(typed[c].alias(c) if c in typed else c for c in tables.PETITIONS_RAW_SCHEMA.fieldNames()))
 
 
 def filing_year(c="year"):
@@ -548,13 +547,7 @@ def cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     All five columns are validated in one scan.
     """
     raw = raw_petitions(spark, data_dir)
-    typed = {
-        "full_time_position": lenient_flag("full_time_position"),
-        "prevailing_wage": lenient_integral("prevailing_wage", "bigint"),
-        "year": lenient_integral("year", "smallint"),
-        "lon": lenient_double("lon"),
-        "lat": lenient_double("lat"),
-    }
+    typed = typed_fields()
     aggs = []
     for i, (c, t) in enumerate(typed.items()):
         x = F.col(c)
@@ -770,7 +763,7 @@ def export_by_year(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
     """The rows of a by-year export, exactly as they were written (raw columns, in table order)."""
-    return spark.read.parquet(path).select(*tables.PETITIONS_RAW_SCHEMA.fieldNames())
+    return spark.read.schema(tables.PETITIONS_RAW_SCHEMA).parquet(path).select(*tables.PETITIONS_RAW_SCHEMA.fieldNames())
 
 
 EXPORT_BY_YEAR_SQL = """

@@ -104,6 +104,8 @@ def category_index(spark: SparkSession, data_dir: str, max_categories: int = 4)
     one aggregate over the categorical positions only.
     """
     vecs = _vectors(spark, data_dir)
+    if vecs.isEmpty():  # which the indexer refuses
+        return spark.createDataFrame([], "feature_index int, value double, category int, n_points bigint")
     model = features.category_indexer("features", "indexed", max_categories).fit(vecs)
     mapping = [(int(pos), float(v), int(c)) for pos, m in model.categoryMaps.items() for v, c in m.items()]
     if not mapping:

@@ -29,3 +29,21 @@ def for_each_partition(df: DataFrame, fn: PartitionFn) -> DataFrame:
         )
 
     return df.mapInArrow(run, "partition_id int, n_rows long")
+
+
+def deliver_rows(df: DataFrame, action: Callable[[pa.RecordBatch], pa.Array], receipt: str, path: str) -> DataFrame:
+    """Run ``action`` on every row of ``df``, batch by batch in the tasks, and keep what it returns as receipts.
+
+    ``action`` gets the rows with all their columns and returns one value for each row that it has
+    delivered, of the type in ``receipt`` (such as ``"id bigint"``). Receipts go to the new folder
+    ``path``; only those of tasks that end well are kept. A task that is run again repeats its action, so
+    a row may be delivered more than once. An error in ``action`` ends the job.
+    """
+    name = receipt.split()[0]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([action(batch)], names=[name])
+
+    df.mapInArrow(run, receipt).write.parquet(path)
+    return df.sparkSession.read.schema(receipt).parquet(path)

@@ -279,3 +279,31 @@ def test_command_line_rejects_unknown_jobs():
         assert "no job named" in str(exit_)
     else:
         raise AssertionError("an unknown job name must stop the runner")
+
+
+def test_numbers_as_decimal_text(spark):
+    from decimal import Decimal
+
+    from quarry.functions.numbers import decimal_text
+
+    values = [0.0, -0.5, 1.2e-4, -1.23456785e7, 1e7, 12345678.5, 9.007199254740993e15, -3e-300, 1.5e300, 100.0, 123456789012345680.0]
+    got = [r[0] for r in spark.createDataFrame([(v,) for v in values], "v double").select(decimal_text("v")).collect()]
+    assert all("E" not in t and float(t) == v and Decimal(t) == Decimal(repr(v)) for t, v in zip(got, values)), got
+    assert got[2:5] == ["0.00012", "-12345678.5", "10000000.0"]
+
+
+def test_exponents_move_far_digits(spark):
+    from quarry.functions.casts import lenient_integral
+
+    texts = ["0.00000000000000000012e20", "0.9999999999999999999999", "12.5e0", "-1.9999999999999999999", "1200e-2"]
+    got = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "t string").select(lenient_integral("t")).collect()]
+    assert got == [12, 0, 12, -1, 12]
+
+
+def test_empty_tables_give_empty_reports(spark, scratch):
+    from quarry.plans import petitions, points
+    from quarry.sources.tables import PETITIONS_RAW_SCHEMA
+
+    spark.createDataFrame([], PETITIONS_RAW_SCHEMA).write.parquet(f"{scratch}/visa_petitions.parquet")
+    spark.createDataFrame([], "point_id bigint, line string").write.parquet(f"{scratch}/svm_points.parquet")
+    assert petitions.export_by_year(spark, scratch).collect() == points.category_index(spark, scratch).collect() == []
