@@ -109,6 +109,22 @@ SELECT word, CAST(count(*) AS BIGINT) AS n_occurrences FROM w GROUP BY word
 """
 
 
+def direction_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per word, how often the index rose on days with it, to explain the direction model.
+
+    A distinct row counts once for each of its words; English stop words are left out. ``lift``
+    compares ``up_share`` with the share of all rows, and is null if the index never rose.
+    """
+    up = F.col("label") == 1
+    remover = StopWordsRemover(inputCol="words", outputCol="kept", caseSensitive=False, locale="en_US")
+    word_rows = remover.transform(tokens(spark, data_dir)).select("label", F.explode(F.array_distinct("kept")).alias("word"))
+    rose = tokens(spark, data_dir).agg(F.avg(up.cast("double"))).first()[0]
+    return word_rows.groupBy("word").agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(up).alias("n_up")).withColumns({
+        "up_share": F.col("n_up") / F.col("n_rows"),
+        "lift": F.try_divide(F.col("n_up") / F.col("n_rows"), F.lit(rose).cast("double")),
+    })
+
+
 def date_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training (before 2015-01-01) and test periods: rows, dates, first and last date, label-one rows."""
     df = distinct_headlines(spark, data_dir).withColumn(

@@ -100,3 +100,24 @@ def test_direction_job_reports_consistent_counts(spark, sf001):
     split = {r.split: r.n_rows for r in N.date_split(spark, sf001).collect()}
     job = N.direction_job(spark, sf001).first()
     assert (job.n_train, job.n_test) == (split["train"], split["test"])
+
+
+def test_direction_words_over_lists(spark, odd_dir):
+    """Every word's rows and rises, counted over the tokens in plain Python."""
+    from collections import Counter
+
+    from pyspark.ml.feature import StopWordsRemover
+
+    from quarry.plans import headlines
+
+    stop = set(StopWordsRemover.loadDefaultStopWords("english"))
+    rows = headlines.tokens(spark, odd_dir).collect()
+    seen, rises = Counter(), Counter()
+    for r in rows:
+        kept = {w for w in r.words if w.lower() not in stop}
+        seen.update(kept)
+        rises.update(kept if r.label == 1 else ())
+    rose = sum(r.label == 1 for r in rows) / len(rows)
+    got = headlines.direction_words(spark, odd_dir).collect()
+    assert {r.word: (r.n_rows, r.n_up) for r in got} == {w: (n, rises[w]) for w, n in seen.items()}
+    assert all(abs(r.lift - r.n_up / r.n_rows / rose) < 1e-9 for r in got)
