@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 from quarry.llm.common import components, documents, materialised
 
 SIMILARITY = 0.8
-#: At 6 bands of 3 hashes, lines of similarity 0.8 share a bucket with probability 0.987, of 0.9 with 0.9996.
-BANDS, ROWS = 6, 3
+#: The minima form a square grid of this width. A band takes one of each column along a straight line.
+GRID = 5
+#: Slopes of those lines, each with GRID lines. Two bands have one minimum in common at most. So lines of similarity
+#: 0.8 share a bucket with probability 0.98, of 0.9 with 0.9995, and of 0.3 with 0.035.
+SLOPES = 3
+BANDS = [[GRID * x + (slope * x + start) % GRID for x in range(GRID)] for slope in range(SLOPES) for start in range(GRID)]
 #: Characters of a shingle. One starts at every character that has enough after it; a shorter line is one shingle.
 SHINGLE_CHARS = 5
 #: Lines of nothing else are blank and always stay; at the ends of other lines these do not count.
@@ -117,21 +121,25 @@ def similar_lines(buckets: DataFrame, texts: DataFrame, similarity: float) -> Da
     large group of copies costs few comparisons per member.
     """
     drawn = pictures(texts.select("node", shingles().alias("shingles")))
-    waiting = materialised(buckets.join(drawn, "node").withColumn("component", F.col("node")), "waiting_lines")
+    waiting = materialised(buckets.join(drawn, "node").withColumns({"component": F.col("node"), "turn": F.struct(F.xxhash64("node"), "node")}), "waiting_lines")
     groups, hubs = None, HUBS
     while True:
-        place = F.row_number().over(W.partitionBy("bucket").orderBy(F.xxhash64("node"), "node"))
-        placed = materialised(waiting.withColumn("place", place), "placed_lines")
-        hub = placed.where(F.col("place") <= hubs).select("bucket", *(F.col(c).alias(f"hub_{c}") for c in ("node", "component", "place", "size", "drawn")))
+        # every task cuts its part of a bucket down to the first lines before they meet
+        place = F.row_number().over(W.partitionBy("bucket").orderBy("turn"))
+        first = waiting.withColumn("place", place).where(F.col("place") <= hubs)
+        hub = materialised(first.select("bucket", *(F.col(c).alias(f"hub_{c}") for c in ("node", "component", "turn", "size", "drawn"))), "line_hubs")
         # of two hubs, only the later one is compared with the earlier one
-        unjoined = (F.col("component") != F.col("hub_component")) & (F.col("place") > F.col("hub_place"))
-        pairs = placed.alias("w").join(hub.alias("h"), (F.col("w.bucket") == F.col("h.bucket")) & unjoined & may_be_alike(similarity))
+        unjoined = (F.col("component") != F.col("hub_component")) & (F.col("turn") > F.col("hub_turn"))
+        pairs = waiting.alias("w").join(hub.alias("h"), (F.col("w.bucket") == F.col("h.bucket")) & unjoined & may_be_alike(similarity))
         pairs = pairs.select(F.greatest("node", "hub_node").alias("a"), F.least("node", "hub_node").alias("b"), (F.col("size") + F.col("hub_size")).alias("total"))
         links = alike(pairs, texts, similarity)
         if groups is not None:
             links = links.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
         groups = materialised(components(links), "line_groups")
-        rest = placed.where(F.col("place") > hubs).drop("component", "place").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        # buckets of fewer lines than hubs are done
+        last = hub.groupBy("bucket").agg(F.max("hub_turn").alias("last"), F.count("*").alias("n")).where(F.col("n") == hubs).drop("n")
+        rest = waiting.join(last, "bucket").where(F.col("turn") > F.col("last")).drop("component", "last")
+        rest = materialised(rest.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")), "remaining_lines")
         varied = rest.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
         waiting = materialised(rest.join(varied.select("bucket"), "bucket", "left_semi"), "waiting_lines")
         if waiting.isEmpty():
@@ -146,16 +154,16 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     the place in the text. Blank lines are never repeated lines.
     """
     lines = lines_of(docs)
-    minima = [F.min(F.hash("h", F.lit(i))).alias(f"m{i}") for i in range(BANDS * ROWS)]
+    minima = [F.min(F.hash("h", F.lit(i))).alias(f"m{i}") for i in range(GRID * GRID)]
     placed = lines.select("node", F.xxhash64("row", "line_no").alias("place"), wide().alias("wide"))
     hashed = placed.select("node", "place", "wide", F.explode(starts(F.col("wide"))).alias("start"))
     signed = hashed.select("node", "place", F.xxhash64(shingle(F.col("wide"), F.col("start"))).alias("h")).groupBy("node").agg(
         (F.min("place") != F.max("place")).alias("repeated"), *minima)
-    bands = F.array(*(F.xxhash64(F.lit(b), *(f"m{b * ROWS + r}" for r in range(ROWS))) for b in range(BANDS)))
+    bands = F.array(*(F.xxhash64(F.lit(b), *(f"m{i}" for i in band)) for b, band in enumerate(BANDS)))
     signed = materialised(signed.select("node", "repeated", bands.alias("bands")), "line_bands")
 
     banded = signed.select("node", F.explode("bands").alias("bucket"))
-    shared = banded.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first != last").select("bucket")
+    shared = banded.groupBy("bucket").count().where("count > 1").select("bucket")
     shared = materialised(shared, "shared_buckets")
     # inner joins here and below: a semi join would be moved below the filter, and all rows across the network
     buckets = materialised(likely_in(banded, shared, "bucket").join(shared, "bucket"), "line_buckets")
