@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from quarry.sources.tables import fresh_output_dir, read_table
 
+#: Has Spark delete a job's shuffle files when the job ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 #: Words are runs of anything but ASCII white space.
 WORDS = r"[^\x20\x09-\x0D]++"
 
@@ -19,11 +21,17 @@ def documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 def materialised(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared folder and read back.
 
-    Later steps read the files instead of repeating the work, also after an executor is lost.
+    Later steps read the files instead of repeating the work, also after an executor is lost. So what
+    was shuffled to get there is deleted at once, or a job of many steps would fill the disks.
     """
     spark = df.sparkSession
     path = fresh_output_dir(spark, name)
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
