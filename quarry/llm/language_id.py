@@ -37,13 +37,10 @@ def gram_codes(raw: np.ndarray) -> list[np.ndarray]:
 def text_grams(text: str) -> np.ndarray:
     """The distinct n-gram codes of a text, in lower case; n-grams with a zero byte are left out."""
     raw = np.frombuffer(text.lower().encode() + b"\0\0", np.uint8)
-    found = np.zeros(CODES, bool)
     clear = raw != 0
     triples, pairs, singles = gram_codes(raw)
-    found[triples[clear[:-2] & clear[1:-1] & clear[2:]]] = True
-    found[pairs[clear[:-1] & clear[1:]]] = True
-    found[singles[clear]] = True
-    return np.flatnonzero(found).astype(np.int32)
+    whole = [triples[clear[:-2] & clear[1:-1] & clear[2:]], pairs[clear[:-1] & clear[1:]], singles[clear]]
+    return np.unique(np.concatenate(whole)).astype(np.int32)
 
 
 @dataclass
@@ -129,7 +126,8 @@ def fit(examples: DataFrame, rows_per_language: int = 250, landmarks_per_languag
     """Fit on ``examples(doc_id, text, lang)``; rows with a null in any of the three are not used.
 
     The fit takes at most ``rows_per_language`` examples of each language, chosen by a hash of
-    their ids. Only their distinct n-grams reach the driver, not their texts.
+    their ids. Only their distinct n-grams reach the driver, not their texts. The kernel compares the
+    ``vocabulary_size`` n-grams (at most 32,766) that most landmarks have.
     """
     known = examples.where("doc_id is not null and text is not null and lang is not null")
     order = W.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
