@@ -127,7 +127,7 @@ def shared_dir(spark: SparkSession) -> str:
     if not base and spark.sparkContext.master.startswith("local"):
         # one machine runs every executor here, so a fresh local folder is shared by all of them
         base = tempfile.mkdtemp(prefix="run-")
-        spark.conf.set("spark.checkpoint.dir", base)
+        spark.sparkContext.setCheckpointDir(base)
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; name a folder shared by all executors")
     return base.rstrip("/")
