@@ -1,12 +1,19 @@
-"""Fuzzy line deduplication with MinHash, in DataFrame operations only.
+"""Fuzzy line deduplication with MinHash.
 
 Every line becomes a set of character shingles; minima of their hashes, in bands, bring lines that
 are alike into common buckets. Lines of a bucket are compared exactly by the Jaccard similarity of
 their shingles, links are joined to components, and of each component the first line stays.
+
+Spark cuts, groups and joins the lines. Shingles are hashed and compared in Arrow batches by numpy,
+so they never become rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -14,18 +21,21 @@ from pyspark.sql import functions as F
 from quarry.llm.common import components, documents, materialised
 
 SIMILARITY = 0.8
-#: The minima form a square grid of this width. A band takes one of each column along a straight line.
-GRID = 5
-#: Slopes of those lines, each with GRID lines. Two bands have one minimum in common at most. So lines of similarity
-#: 0.8 share a bucket with probability 0.98, of 0.9 with 0.9995, and of 0.3 with 0.035.
-SLOPES = 3
-BANDS = [[GRID * x + (slope * x + start) % GRID for x in range(GRID)] for slope in range(SLOPES) for start in range(GRID)]
+#: Lines that agree in all minima of a band share a bucket. With these numbers lines of similarity 0.8 do so with
+#: probability 0.98, of 0.9 with 0.9998, and of 0.3 with 0.024.
+BANDS, BAND_MINIMA = 10, 5
+#: Odd factors, each of which puts the hashes of shingles into an order of its own.
+ORDERS = np.random.default_rng(5).integers(1 << 31, size=(BANDS, BAND_MINIMA), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Characters of a shingle. One starts at every character that has enough after it; a shorter line is one shingle.
 SHINGLE_CHARS = 5
 #: Lines of nothing else are blank and always stay; at the ends of other lines these do not count.
 BLANKS = " \t\r\x0b\x0c\xa0\u3000"
 #: Shingles of a line are also drawn as so many 64-bit words, to rule out most unlike pairs at once.
 DRAWN_WORDS = 8
+DRAWN = [f"drawn{i}" for i in range(DRAWN_WORDS)]
+#: Lines that are hashed or compared at a time, and about how many characters they may have together.
+BLOCK_ROWS, BLOCK_CHARS = 1 << 10, 1 << 15
 #: Lines of each bucket that the first round compares with the others; each later round takes 64 times as many.
 HUBS = 32
 FILTER_WORDS = 1 << 17
@@ -47,25 +57,72 @@ def row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def wide(line: str = "line") -> Column:
-    """The line with four bytes for each character, so that a shingle is found without reading what is before it."""
-    return F.encode(line, "UTF-32")
+def blocks(*columns: list[str]) -> Iterator[slice]:
+    """The rows in parts of bounded size; a very long line is a part of its own."""
+    start = size = 0
+    for i, row in enumerate(zip(*columns)):
+        chars = sum(map(len, row))
+        if i > start and (size + chars > BLOCK_CHARS or i - start == BLOCK_ROWS):
+            yield slice(start, i)
+            start, size = i, 0
+        size += chars
+    if columns[0]:
+        yield slice(start, len(columns[0]))
 
 
-def starts(line: Column) -> Column:
-    """Where the shingles of a :func:`wide` line start, in bytes from 1."""
-    return F.sequence(F.lit(1), F.greatest(F.length(line) - (4 * SHINGLE_CHARS - 1), F.lit(1)), F.lit(4))
+def mixed(h: np.ndarray) -> np.ndarray:
+    h = (h ^ (h >> np.uint64(32))) * MIX
+    return h ^ (h >> np.uint64(29))
 
 
-def shingle(line: Column, start: Column) -> Column:
-    return F.substring(line, start, F.lit(4 * SHINGLE_CHARS))
+def shingle_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of the shingles of every line, one line after another, and the number of shingles of each."""
+    lines = [line.ljust(SHINGLE_CHARS, "\n") for line in lines]  # no line has a line end of its own
+    codes = np.frombuffer("".join(lines).encode("utf-32-le"), "<u4").astype(np.uint64)
+    lengths = np.fromiter(map(len, lines), np.int64, len(lines))
+    starts = np.ones(len(codes), bool)
+    starts[(lengths.cumsum()[:, None] - np.arange(1, SHINGLE_CHARS)).ravel()] = False
+    count = len(codes) - SHINGLE_CHARS + 1
+    h = codes[:count]
+    for k in range(1, SHINGLE_CHARS):
+        h = h * MIX + codes[k:count + k]
+    return mixed(h[starts[:count]]), lengths - SHINGLE_CHARS + 1
 
 
-def shingles(line: str = "line") -> Column:
-    """The set of the line's shingles, as 32-bit hashes."""
-    # the wide line is bound to a name of its own, or it would be made again for each shingle
-    hashes = F.transform(F.array(wide(line)), lambda own: F.transform(starts(own), lambda start: F.hash(shingle(own, start))))
-    return F.array_distinct(F.flatten(hashes))
+def signatures(lines: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each line its number of shingles, its picture and its buckets.
+
+    In the picture every shingle sets one bit of ``DRAWN_WORDS`` 64-bit words.
+    """
+    h, sizes = shingle_hashes(lines)
+    first = sizes.cumsum() - sizes
+    drawn = np.zeros((len(lines), 64 * DRAWN_WORDS), np.uint8)
+    drawn[np.repeat(np.arange(len(lines)), sizes), h % np.uint64(64 * DRAWN_WORDS)] = 1
+    drawn = np.packbits(drawn, axis=1).view(np.uint64)
+    buckets, short = [], (h >> np.uint64(32)).astype(np.uint32)
+    ordered = np.empty_like(short)
+    for band, orders in enumerate(ORDERS):
+        key = np.full(len(lines), band, np.uint64)
+        for order in orders:
+            np.multiply(short, order, out=ordered)
+            key = mixed(key + np.minimum.reduceat(ordered, first))
+        buckets.append(key)
+    return sizes, drawn, np.stack(buckets, 1)
+
+
+def signed_lines(lines: DataFrame) -> DataFrame:
+    """``lines(node, line)`` to ``(node, size, drawn0 and so on, buckets)``, one row per row."""
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column("line").to_pylist()
+            for part in blocks(texts):
+                sizes, drawn, buckets = signatures(texts[part])
+                lists = pa.ListArray.from_arrays(np.arange(0, buckets.size + 1, BANDS, dtype=np.int32), pa.array(buckets.ravel().view(np.int64)))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("node")[part.start:part.stop], pa.array(sizes), *(pa.array(d.view(np.int64)) for d in drawn.T.copy()), lists],
+                    names=["node", "size", *DRAWN, "buckets"])
+
+    return lines.select("node", "line").mapInArrow(sign, f"node long, size long, {', '.join(d + ' long' for d in DRAWN)}, buckets array<long>")
 
 
 def likely_in(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
@@ -82,63 +139,68 @@ def likely_in(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     return joined.where(F.col("filter_bits").bitwiseAND(F.col("own_bit")) != 0).select(*rows.columns)
 
 
-def pictures(sets: DataFrame) -> DataFrame:
-    """``sets(node, shingles)`` as ``(node, size, drawn)``: each shingle turns one bit of ``DRAWN_WORDS`` 64-bit words."""
-    bit = "shiftleft(1L, cast(pmod(shiftright(s, 8), 64) as int))"
-    words = [F.expr(f"bit_xor(if(pmod(s, {DRAWN_WORDS}) = {i}, {bit}, 0L))") for i in range(DRAWN_WORDS)]
-    return sets.select("node", F.explode("shingles").alias("s")).groupBy("node").agg(
-        F.count("*").cast("int").alias("size"), F.array(*words).alias("drawn"))
-
-
 def may_be_alike(similarity: float) -> Column:
     """False only for a line and a hub whose similarity is below ``similarity``.
 
     Pictures of two sets differ in at most as many bits as the sets differ in shingles, and sets
     of a given similarity differ in at most a fixed share of their shingles.
     """
-    differing = sum((F.bit_count(F.col("drawn")[i].bitwiseXOR(F.col("hub_drawn")[i])) for i in range(DRAWN_WORDS)), F.lit(0))
+    differing = sum((F.bit_count(F.col(d).bitwiseXOR(F.col(f"hub_{d}"))) for d in DRAWN), F.lit(0))
     return differing <= (F.col("size") + F.col("hub_size")) * ((1 - similarity) / (1 + similarity)) + 1e-6
 
 
+def similarities(left: list[str], right: list[str]) -> np.ndarray:
+    """The Jaccard similarity of the shingle sets of each pair of lines, for up to ``BLOCK_ROWS`` pairs."""
+    sets = []
+    for lines in (left, right):
+        h, sizes = shingle_hashes(lines)
+        # the pair's number replaces the first ten bits, so one sorted array holds the sets of all pairs
+        keys = np.sort(h >> np.uint64(10) | np.repeat(np.arange(len(lines), dtype=np.uint64) << np.uint64(54), sizes))
+        sets.append(keys[np.append(True, keys[1:] != keys[:-1])])
+    both = np.sort(np.concatenate(sets))
+    common, *own = (np.bincount((keys >> np.uint64(54)).astype(np.int64), minlength=len(left)) for keys in (both[1:][both[1:] == both[:-1]], *sets))
+    return common / (own[0] + own[1] - common)
+
+
 def alike(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Those of ``pairs(a, b, total)`` whose lines in ``texts(node, line)`` have at least that Jaccard similarity.
+    """Those of ``pairs(a, b)`` whose lines in ``texts(node, line)`` have at least that Jaccard similarity."""
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            left, right = (batch.column(c).to_pylist() for c in ("line_a", "line_b"))
+            keep = [similarities(left[part], right[part]) >= similarity - 1e-9 for part in blocks(left, right)]
+            if keep:
+                yield batch.select(["a", "b"]).filter(pa.array(np.concatenate(keep)))
 
-    ``total`` is the number of shingles of both lines together.
-    """
     sides = [texts.select(F.col("node").alias(c), F.col("line").alias(f"line_{c}")) for c in ("a", "b")]
-    common = F.size(F.array_intersect(shingles("line_a"), shingles("line_b")))
-    # common / (total - common) >= similarity, with the costly side written once
-    near = common >= F.col("total") * (similarity / (1 + similarity)) - 1e-6
-    return pairs.distinct().join(sides[0], "a").join(sides[1], "b").where(near).select("a", "b")
+    return pairs.distinct().join(sides[0], "a").join(sides[1], "b").mapInArrow(near, "a long, b long")
 
 
 def similar_lines(buckets: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """``(node, component)`` of the lines that share one of ``buckets(bucket, node)`` and are alike.
+    """``(node, component)`` of the lines that share a bucket and are alike.
 
-    In each round some lines of every bucket, the hubs, are compared with all others of it that
-    are not in their component yet, and then leave the bucket. Buckets whose lines are all in one
-    component are done. So every two lines of a bucket are joined or have been compared, while a
-    large group of copies costs few comparisons per member.
+    ``buckets`` has a line's ``node``, size and picture for each ``bucket`` it is in. In each round
+    some lines of every bucket, the hubs, are compared with all others of it that are not in their
+    component yet, and then leave the bucket. Buckets whose lines are all in one component are
+    done. So every two lines of a bucket are joined or have been compared, while a large group of
+    copies costs few comparisons per member.
     """
-    drawn = pictures(texts.select("node", shingles().alias("shingles")))
-    waiting = materialised(buckets.join(drawn, "node").withColumns({"component": F.col("node"), "turn": F.struct(F.xxhash64("node"), "node")}), "waiting_lines")
+    waiting = buckets.withColumn("component", F.col("node"))
     groups, hubs = None, HUBS
     while True:
         # every task cuts its part of a bucket down to the first lines before they meet
-        place = F.row_number().over(W.partitionBy("bucket").orderBy("turn"))
+        place = F.row_number().over(W.partitionBy("bucket").orderBy("node"))
         first = waiting.withColumn("place", place).where(F.col("place") <= hubs)
-        hub = materialised(first.select("bucket", *(F.col(c).alias(f"hub_{c}") for c in ("node", "component", "turn", "size", "drawn"))), "line_hubs")
+        hub = materialised(first.select("bucket", *(F.col(c).alias(f"hub_{c}") for c in ("node", "component", "size", *DRAWN))), "line_hubs")
         # of two hubs, only the later one is compared with the earlier one
-        unjoined = (F.col("component") != F.col("hub_component")) & (F.col("turn") > F.col("hub_turn"))
+        unjoined = (F.col("component") != F.col("hub_component")) & (F.col("node") > F.col("hub_node"))
         pairs = waiting.alias("w").join(hub.alias("h"), (F.col("w.bucket") == F.col("h.bucket")) & unjoined & may_be_alike(similarity))
-        pairs = pairs.select(F.greatest("node", "hub_node").alias("a"), F.least("node", "hub_node").alias("b"), (F.col("size") + F.col("hub_size")).alias("total"))
-        links = alike(pairs, texts, similarity)
+        links = alike(pairs.select(F.col("node").alias("a"), F.col("hub_node").alias("b")), texts, similarity)
         if groups is not None:
             links = links.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
         groups = materialised(components(links), "line_groups")
         # buckets of fewer lines than hubs are done
-        last = hub.groupBy("bucket").agg(F.max("hub_turn").alias("last"), F.count("*").alias("n")).where(F.col("n") == hubs).drop("n")
-        rest = waiting.join(last, "bucket").where(F.col("turn") > F.col("last")).drop("component", "last")
+        last = hub.groupBy("bucket").agg(F.max("hub_node").alias("last"), F.count("*").alias("n")).where(F.col("n") == hubs).drop("n")
+        rest = waiting.join(last, "bucket").where(F.col("node") > F.col("last")).drop("component", "last")
         rest = materialised(rest.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")), "remaining_lines")
         varied = rest.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
         waiting = materialised(rest.join(varied.select("bucket"), "bucket", "left_semi"), "waiting_lines")
@@ -151,28 +213,22 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     """The lines of ``docs(doc_id, text)`` that repeat an earlier one: ``(row, removed)``.
 
     ``removed`` holds line numbers from 0. Earlier means a smaller ``doc_id`` (null first), then
-    the place in the text. Blank lines are never repeated lines.
+    the place in the text. Blank lines are never repeated lines. A line of any length is judged
+    whole; one task must be able to hold it.
     """
     lines = lines_of(docs)
-    minima = [F.min(F.hash("h", F.lit(i))).alias(f"m{i}") for i in range(GRID * GRID)]
-    placed = lines.select("node", F.xxhash64("row", "line_no").alias("place"), wide().alias("wide"))
-    hashed = placed.select("node", "place", "wide", F.explode(starts(F.col("wide"))).alias("start"))
-    signed = hashed.select("node", "place", F.xxhash64(shingle(F.col("wide"), F.col("start"))).alias("h")).groupBy("node").agg(
-        (F.min("place") != F.max("place")).alias("repeated"), *minima)
-    bands = F.array(*(F.xxhash64(F.lit(b), *(f"m{i}" for i in band)) for b, band in enumerate(BANDS)))
-    signed = materialised(signed.select("node", "repeated", bands.alias("bands")), "line_bands")
-
-    banded = signed.select("node", F.explode("bands").alias("bucket"))
-    shared = banded.groupBy("bucket").count().where("count > 1").select("bucket")
+    signed = materialised(signed_lines(lines), "signed_lines")
+    banded = signed.select("node", "size", *DRAWN, F.explode("buckets").alias("bucket"))
+    shared = banded.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high").select("bucket")
     shared = materialised(shared, "shared_buckets")
     # inner joins here and below: a semi join would be moved below the filter, and all rows across the network
-    buckets = materialised(likely_in(banded, shared, "bucket").join(shared, "bucket"), "line_buckets")
+    buckets = materialised(likely_in(banded, shared, "bucket").distinct().join(shared, "bucket"), "line_buckets")
     grouped_nodes = buckets.select("node").distinct()
     texts = likely_in(lines.select("node", "line"), grouped_nodes, "node").groupBy("node").agg(F.first("line").alias("line")).join(grouped_nodes, "node")
     groups = similar_lines(buckets, materialised(texts.select("node", "line"), "line_texts"), similarity)
 
-    grouped = materialised(groups.unionByName(
-        signed.where("repeated").select("node", F.col("node").alias("component")).join(groups, "node", "left_anti")), "repeated_lines")
+    repeated = signed.groupBy("node").count().where("count > 1").select("node", F.col("node").alias("component"))
+    grouped = materialised(groups.unionByName(repeated.join(groups, "node", "left_anti")), "repeated_lines")
     copies = likely_in(lines.select("row", "doc_id", "line_no", "node"), grouped, "node").join(grouped, "node")
     copies = materialised(copies.select("component", F.struct("doc_id", "row", "line_no").alias("place")), "line_copies")
     kept = copies.groupBy("component").agg(F.min("place").alias("kept")).select("kept.row", "kept.line_no")

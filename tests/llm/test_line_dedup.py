@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from pyspark.sql import functions as F
+import numpy as np
 
 from quarry.llm import line_dedup
 from quarry.llm.line_dedup import deduplicated_documents, drop_repeated_lines
@@ -68,16 +68,24 @@ def test_documents(spark, sf0001):
     assert sum(got[k] != want[k] for k in want) <= 2
 
 
-def test_bit_bound_never_rules_out_alike_sets(spark):
-    rng, rows = random.Random(3), []
-    for _ in range(300):
-        own = {rng.getrandbits(63) - 2**62 for _ in range(rng.randint(5, 400))}
-        other = set(list(own)[: round(len(own) * rng.uniform(0.7, 1))]) | {rng.getrandbits(62) for _ in range(rng.randint(0, 9))}
-        rows.append((list(own), list(other), len(own & other) / len(own | other)))
-    sides = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "node long, own array<long>, other array<long>, near double")
-    own, hub = (line_dedup.pictures(sides.select("node", F.col(c).alias("shingles"))) for c in ("own", "other"))
-    both = sides.join(own, "node").join(hub.select("node", F.col("size").alias("hub_size"), F.col("drawn").alias("hub_drawn")), "node")
-    got = both.select("near", line_dedup.may_be_alike(0.8).alias("kept")).collect()
+def test_bit_bound_never_rules_out_alike_lines(spark):
+    rng, pairs = random.Random(3), []
+    for _ in range(400):
+        own = rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(3, 500))
+        other = list(own)
+        for _ in range(rng.randint(0, max(1, len(own) // 20))):
+            other[rng.randrange(len(own))] = "0"
+        pairs.append(("".join(own), "".join(other)))
+    cut = lambda line: {line[i:i + 5] for i in range(max(1, len(line) - 4))}
+    near = [len(cut(a) & cut(b)) / len(cut(a) | cut(b)) for a, b in pairs]
+    assert np.allclose(line_dedup.similarities(*map(list, zip(*pairs))), near)
+    sides = []
+    for lines in zip(*pairs):
+        sizes, drawn, _ = line_dedup.signatures(list(lines))
+        sides.append([[int(n), *map(int, d.view(np.int64))] for n, d in zip(sizes, drawn)])
+    names = ["size", *line_dedup.DRAWN]
+    df = spark.createDataFrame([(s, *a, *b) for s, a, b in zip(near, *sides)], ["near", *names, *(f"hub_{n}" for n in names)])
+    got = df.select("near", line_dedup.may_be_alike(0.8).alias("kept")).collect()
     assert all(r.kept for r in got if r.near >= 0.8)
     assert not all(r.kept for r in got)
 
