@@ -2,7 +2,8 @@
 
 The test items' words form one automaton that recognises every run of words of every item.
 Documents stream through it word by word; where the longest match reaches a window, the words are
-a leak. Items of fewer words than a window match as a whole.
+a leak, and the state of the automaton tells the items. Items of fewer words than a window match as
+a whole.
 """
 
 from __future__ import annotations
@@ -32,22 +33,27 @@ def words_of(text: str | None) -> list[bytes]:
 
 
 class ItemAutomaton:
-    """All runs of words of some test items, and which windows belong to which item."""
+    """All runs of words of some test items, and the items whose windows end in a state."""
 
     def __init__(self, items: list[tuple[object, str | None]], window: int):
         self.window = window
         self.word_ids: dict[bytes, int] = {}
-        self.items_of: dict[tuple[int, ...], set] = {}
+        self.items_at: dict[tuple[int, int], set] = {}
         self.next: list[dict[int, int]] = [{}]
         self.link, self.length = array("l", [-1]), array("l", [0])
-        for item, text in items:
-            ids = [self.word_ids.setdefault(w, len(self.word_ids) + 1) for w in words_of(text)]
+        texts = [(item, [self.word_ids.setdefault(w, len(self.word_ids) + 1) for w in words_of(text)]) for item, text in items]
+        for _, ids in texts:
             last = 0
             for word in ids:
                 last = self._extend(last, word)
-            for at in range(max(1, len(ids) - window + 1) if ids else 0):
-                self.items_of.setdefault(tuple(ids[at:at + window]), set()).add(item)
-        self.lengths = sorted({len(w) for w in self.items_of})
+        for item, ids in texts:
+            state, size = 0, min(window, len(ids))
+            for i, word in enumerate(ids):
+                state = self._suffix(self.next[state][word], size)
+                if i + 1 >= size:
+                    self.items_at.setdefault((state, size), set()).add(item)
+        #: Words of a window, longest first; only items of fewer words have shorter ones.
+        self.lengths = sorted({size for _, size in self.items_at}, reverse=True)
 
     def _state(self, length: int, link: int, moves: dict[int, int]) -> int:
         self.next.append(moves)
@@ -78,15 +84,21 @@ class ItemAutomaton:
             self.link[new] = target if self.length[target] == self.length[at] + 1 else self._split(at, word, target)
         return new
 
+    def _suffix(self, state: int, size: int) -> int:
+        """The state of the last ``size`` words of a run that ends in ``state``."""
+        while state and self.length[self.link[state]] >= size:
+            state = self.link[state]
+        return state
+
     def leaks(self, words: list[bytes]) -> tuple[np.ndarray, set]:
         """Which words lie in a window of some item, and those items."""
         hit, found = np.zeros(len(words), bool), set()
-        if not self.lengths or len(words) < self.lengths[0]:
+        if not self.lengths or len(words) < self.lengths[-1]:
             return hit, found
         ids = np.fromiter(map(self.word_ids.get, words, repeat(0)), np.int64, len(words))
         # only runs of known words that are long enough for the shortest window can match
         edges = np.flatnonzero(np.diff(np.concatenate([[0], ids > 0, [0]]).astype(np.int8)))
-        for start, end in edges.reshape(-1, 2)[np.diff(edges.reshape(-1, 2))[:, 0] >= self.lengths[0]].tolist():
+        for start, end in edges.reshape(-1, 2)[np.diff(edges.reshape(-1, 2))[:, 0] >= self.lengths[-1]].tolist():
             state = matched = 0
             run = ids[start:end].tolist()
             for i, word in enumerate(run):
@@ -95,13 +107,15 @@ class ItemAutomaton:
                     matched = self.length[state]
                 state = self.next[state].get(word, 0)
                 matched = matched + 1 if state else 0
-                if matched >= self.lengths[0]:
-                    for n in self.lengths:
-                        if n > matched:
-                            break
-                        if items := self.items_of.get(tuple(run[i + 1 - n:i + 1])):
+                if matched > self.window:  # no longer match is needed
+                    state, matched = self._suffix(state, self.window), self.window
+                at = state
+                for size in self.lengths if matched >= self.lengths[-1] else ():
+                    if size <= matched:
+                        at = self._suffix(at, size)
+                        if items := self.items_at.get((at, size)):
                             found |= items
-                            hit[start + i + 1 - n:start + i + 1] = True
+                            hit[start + i + 1 - size:start + i + 1] = True
         return hit, found
 
 
