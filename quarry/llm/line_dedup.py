@@ -37,7 +37,8 @@ DRAWN = [f"drawn{i}" for i in range(DRAWN_WORDS)]
 #: Lines that are hashed or compared at a time, and about how many characters they may have together.
 BLOCK_ROWS, BLOCK_CHARS = 1 << 10, 1 << 15
 #: Lines of each bucket that the first round compares with the others; each later round takes 64 times as many.
-HUBS = 32
+#: In a group of copies nearly every line is alike to the first one, so more would only repeat that finding.
+HUBS = 2
 FILTER_WORDS = 1 << 17
 
 
@@ -111,7 +112,10 @@ def signatures(lines: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def signed_lines(lines: DataFrame) -> DataFrame:
-    """``lines(node, line)`` to ``(node, size, drawn0 and so on, buckets)``, one row per row."""
+    """``lines`` with ``size``, ``drawn0`` and so on and ``buckets`` in place of ``line``."""
+    placed = lines.drop("line").schema
+    names = placed.names
+
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("line").to_pylist()
@@ -119,10 +123,11 @@ def signed_lines(lines: DataFrame) -> DataFrame:
                 sizes, drawn, buckets = signatures(texts[part])
                 lists = pa.ListArray.from_arrays(np.arange(0, buckets.size + 1, BANDS, dtype=np.int32), pa.array(buckets.ravel().view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("node")[part.start:part.stop], pa.array(sizes), *(pa.array(d.view(np.int64)) for d in drawn.T.copy()), lists],
-                    names=["node", "size", *DRAWN, "buckets"])
+                    [*(batch.column(c)[part.start:part.stop] for c in names), pa.array(sizes), *(pa.array(d.view(np.int64)) for d in drawn.T.copy()), lists],
+                    names=[*names, "size", *DRAWN, "buckets"])
 
-    return lines.select("node", "line").mapInArrow(sign, f"node long, size long, {', '.join(d + ' long' for d in DRAWN)}, buckets array<long>")
+    kinds = [*(f"{name} {placed[name].dataType.simpleString()}" for name in names), "size long", *(f"{d} long" for d in DRAWN), "buckets array<long>"]
+    return lines.mapInArrow(sign, ", ".join(kinds))
 
 
 def likely_in(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
@@ -229,7 +234,7 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
 
     repeated = signed.groupBy("node").count().where("count > 1").select("node", F.col("node").alias("component"))
     grouped = materialised(groups.unionByName(repeated.join(groups, "node", "left_anti")), "repeated_lines")
-    copies = likely_in(lines.select("row", "doc_id", "line_no", "node"), grouped, "node").join(grouped, "node")
+    copies = likely_in(signed.select("row", "doc_id", "line_no", "node"), grouped, "node").join(grouped, "node")
     copies = materialised(copies.select("component", F.struct("doc_id", "row", "line_no").alias("place")), "line_copies")
     kept = copies.groupBy("component").agg(F.min("place").alias("kept")).select("kept.row", "kept.line_no")
     # joined by place, not by component, of which one may hold a large share of all lines
