@@ -168,7 +168,11 @@ def similarities(left: list[str], right: list[str]) -> np.ndarray:
 
 
 def alike(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Those of ``pairs(a, b)`` whose lines in ``texts(node, line)`` have at least that Jaccard similarity."""
+    """Those of ``pairs(a, b)`` whose lines have at least that Jaccard similarity.
+
+    ``texts`` has a line's ``node``, size, picture and ``line``. Pictures rule out most unlike
+    pairs before the lines are brought together.
+    """
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             left, right = (batch.column(c).to_pylist() for c in ("line_a", "line_b"))
@@ -176,18 +180,22 @@ def alike(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
             if keep:
                 yield batch.select(["a", "b"]).filter(pa.array(np.concatenate(keep)))
 
-    sides = [texts.select(F.col("node").alias(c), F.col("line").alias(f"line_{c}")) for c in ("a", "b")]
-    return pairs.distinct().join(sides[0], "a").join(sides[1], "b").mapInArrow(near, "a long, b long")
+    pictures = texts.select(F.col("node").alias("a"), "size", *DRAWN)
+    hubs = texts.select(F.col("node").alias("b"), *(F.col(c).alias(f"hub_{c}") for c in ("size", *DRAWN)))
+    likely = pairs.distinct().join(pictures, "a").join(hubs, "b").where(may_be_alike(similarity)).select("a", "b")
+    likely = materialised(likely, "likely_pairs")
+    sides = [likely_in(texts.select(F.col("node").alias(c), F.col("line").alias(f"line_{c}")), likely, c) for c in ("a", "b")]
+    return likely.join(sides[0], "a").join(sides[1], "b").mapInArrow(near, "a long, b long")
 
 
 def similar_lines(buckets: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """``(node, component)`` of the lines that share a bucket and are alike.
 
-    ``buckets`` has a line's ``node``, size and picture for each ``bucket`` it is in. In each round
-    some lines of every bucket, the hubs, are compared with all others of it that are not in their
-    component yet, and then leave the bucket. Buckets whose lines are all in one component are
-    done. So every two lines of a bucket are joined or have been compared, while a large group of
-    copies costs few comparisons per member.
+    ``buckets`` has a line's ``node`` for each ``bucket`` it is in; ``texts`` is as in :func:`alike`.
+    In each round some lines of every bucket, the hubs, are compared with all others of it that are
+    not in their component yet, and then leave the bucket. Buckets whose lines are all in one
+    component are done. So every two lines of a bucket are joined or have been compared, while a
+    large group of copies costs few comparisons per member.
     """
     waiting = buckets.withColumn("component", F.col("node"))
     groups, hubs = None, HUBS
@@ -195,10 +203,10 @@ def similar_lines(buckets: DataFrame, texts: DataFrame, similarity: float) -> Da
         # every task cuts its part of a bucket down to the first lines before they meet
         place = F.row_number().over(W.partitionBy("bucket").orderBy("node"))
         first = waiting.withColumn("place", place).where(F.col("place") <= hubs)
-        hub = materialised(first.select("bucket", *(F.col(c).alias(f"hub_{c}") for c in ("node", "component", "size", *DRAWN))), "line_hubs")
+        hub = materialised(first.select("bucket", *(F.col(c).alias(f"hub_{c}") for c in ("node", "component"))), "line_hubs")
         # of two hubs, only the later one is compared with the earlier one
         unjoined = (F.col("component") != F.col("hub_component")) & (F.col("node") > F.col("hub_node"))
-        pairs = waiting.alias("w").join(hub.alias("h"), (F.col("w.bucket") == F.col("h.bucket")) & unjoined & may_be_alike(similarity))
+        pairs = waiting.join(hub, "bucket").where(unjoined)
         links = alike(pairs.select(F.col("node").alias("a"), F.col("hub_node").alias("b")), texts, similarity)
         if groups is not None:
             links = links.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
@@ -223,14 +231,17 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     """
     lines = lines_of(docs)
     signed = materialised(signed_lines(lines), "signed_lines")
-    banded = signed.select("node", "size", *DRAWN, F.explode("buckets").alias("bucket"))
+    # a line has many buckets, so nothing but its node goes with it into each of them
+    banded = signed.select("node", F.explode("buckets").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high").select("bucket")
     shared = materialised(shared, "shared_buckets")
     # inner joins here and below: a semi join would be moved below the filter, and all rows across the network
     buckets = materialised(likely_in(banded, shared, "bucket").distinct().join(shared, "bucket"), "line_buckets")
-    grouped_nodes = buckets.select("node").distinct()
-    texts = likely_in(lines.select("node", "line"), grouped_nodes, "node").groupBy("node").agg(F.first("line").alias("line")).join(grouped_nodes, "node")
-    groups = similar_lines(buckets, materialised(texts.select("node", "line"), "line_texts"), similarity)
+    grouped = materialised(buckets.select("node").distinct(), "grouped_lines")
+    pictures = likely_in(signed.select("node", "size", *DRAWN), grouped, "node").distinct()
+    texts = likely_in(lines.select("node", "line"), grouped, "node").groupBy("node").agg(F.first("line").alias("line"))
+    texts = materialised(texts.join(grouped, "node").join(pictures, "node"), "line_texts")
+    groups = similar_lines(buckets, texts, similarity)
 
     repeated = signed.groupBy("node").count().where("count > 1").select("node", F.col("node").alias("component"))
     grouped = materialised(groups.unionByName(repeated.join(groups, "node", "left_anti")), "repeated_lines")

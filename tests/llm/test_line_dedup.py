@@ -118,3 +118,11 @@ def test_lines_at_the_threshold_are_found(spark):
         rows.append((2 * i + 1, "".join(line)))
     kept = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("text != ''").count()
     assert (2 * pairs - kept) / pairs > 0.98
+
+
+def test_only_keys_of_lines_go_into_the_buckets(spark, monkeypatch):
+    seen, similar_lines = [], line_dedup.similar_lines
+    monkeypatch.setattr(line_dedup, "similar_lines", lambda buckets, *rest: seen.append(buckets.dtypes) or similar_lines(buckets, *rest))
+    df = spark.createDataFrame([(1, "a line with a few words"), (2, "a line with a few words."), (3, "another")], "doc_id long, text string")
+    assert sorted(r.text for r in drop_repeated_lines(df).collect()) == ["", "a line with a few words", "another"]
+    assert sorted(seen[0]) == [("bucket", "bigint"), ("node", "bigint")]
