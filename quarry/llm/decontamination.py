@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import documents
+from quarry.llm.common import documents, small_batches
 from quarry.sources.tables import read_table
 
 # Words are runs of ASCII letters and digits and of all characters beyond ASCII, in lower case.
@@ -150,7 +150,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, window: int = 10, shard_words:
         shared = docs.sparkSession.sparkContext.broadcast(automaton)
 
         def scan(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in small_batches(batches):
                 counts, hits, items = [], [], []
                 for text, old, names in zip(*(batch.column(c).to_pylist() for c in ("text", "hits", "items"))):
                     words = words_of(text)
@@ -194,7 +194,7 @@ def remove_leaks(docs: DataFrame, items: DataFrame, window: int = 10, max_share:
         shared = docs.sparkSession.sparkContext.broadcast(automaton)
 
         def mark(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in small_batches(batches):
                 hits = []
                 for text, old in zip(batch.column("doc").field("text").to_pylist(), batch.column("hits").to_pylist()):
                     hit, _ = shared.value.leaks(words_of(text))
@@ -206,7 +206,7 @@ def remove_leaks(docs: DataFrame, items: DataFrame, window: int = 10, max_share:
         marked = marked.mapInArrow(mark, marked.schema)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             doc = pa.RecordBatch.from_struct_array(batch.column("doc"))
             texts, keep = doc.column("text").to_pylist(), []
             for i, marks in enumerate(batch.column("hits").to_pylist()):

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import components, documents, materialised
+from quarry.llm.common import components, documents, materialised, small_batches
 
 BITS = 64
 LOW_OF_PAIR = 0x5555555555555555
@@ -46,7 +46,7 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     """``docs(doc_id, text)`` to ``(doc_id, fp)``, the fingerprint as a signed 64-bit number."""
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [fingerprint(t, shingle_words) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.int64())], names=["doc_id", "fp"])
 
