@@ -17,7 +17,10 @@ MIN_FAMILIARITY = 0.6
 
 
 def recognised_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose text is in no known language; the labels among ``docs`` train the model."""
+    """Drop documents whose text is in no known language, and label the others by their text.
+
+    The labels among ``docs`` train the model.
+    """
     return language_id.drop_unrecognised(docs, language_id.fit(docs), MIN_FAMILIARITY)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from quarry.llm.common import documents
+from quarry.llm.common import documents, small_batches
 
 #: Codes of 3-byte grams start at 0, of 2-byte grams at 2**24, of single bytes after those.
 PAIRS_AT, SINGLES_AT, CODES = 2**24, 2**24 + 2**16, 2**24 + 2**16 + 2**8
@@ -175,7 +175,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             best, score = shared.value.predict(batch.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(best, pa.string()), pa.array(score, pa.float64())],
                                              names=["doc_id", "lang_pred", "score"])
@@ -185,13 +185,19 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def drop_unrecognised(docs: DataFrame, model: LanguageModel, min_familiarity: float) -> DataFrame:
-    """``docs`` without the rows whose text has no letter or is less familiar than ``min_familiarity``."""
+    """``docs`` without the rows whose text has no letter or is less familiar than ``min_familiarity``.
+
+    In the rows that stay, ``lang`` is the language of the text, whatever label the document came with.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             familiar = map(shared.value.familiarity, batch.column("text").to_pylist())
-            yield batch.filter(pa.array([f > 0 and f >= min_familiarity for f in familiar], pa.bool_()))
+            kept = batch.filter(pa.array([f > 0 and f >= min_familiarity for f in familiar], pa.bool_()))
+            found, _ = shared.value.predict(kept.column("text").to_pylist())
+            at = kept.schema.get_field_index("lang")
+            yield kept.set_column(at, kept.schema.field(at), pa.array(found, kept.schema.field(at).type))
 
     return docs.mapInArrow(keep, docs.schema)
 

@@ -42,3 +42,13 @@ def test_text_in_no_known_language_is_dropped(spark, sf001):
     lost = {r.doc_id for r in docs.select("doc_id").subtract(kept.select("doc_id")).collect()}
     assert kept.where("doc_id < 0").count() == 0
     assert all(not any(map(str.isalpha, r.text or "")) for r in docs.where(docs.doc_id.isin(list(lost))).collect())
+
+
+def test_kept_documents_are_labelled_by_their_text(spark, sf001):
+    docs = read_table(spark, sf001, "documents")
+    texts = {r.lang: r.text for r in docs.where("length(text) > 2000 and lang in ('en', 'de')").orderBy("doc_id").limit(200).collect()}
+    assert set(texts) == {"en", "de"}
+    # made-up labels: one is wrong, one is missing
+    rows = spark.createDataFrame([(-1, texts["en"], "de"), (-2, texts["de"], None)], "doc_id long, text string, lang string")
+    kept = recognised_language(spark, docs.unionByName(rows, allowMissingColumns=True), sf001)
+    assert {r.doc_id: r.lang for r in kept.where("doc_id < 0").collect()} == {-1: "en", -2: "de"}
