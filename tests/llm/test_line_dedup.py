@@ -126,3 +126,21 @@ def test_only_keys_of_lines_go_into_the_buckets(spark, monkeypatch):
     df = spark.createDataFrame([(1, "a line with a few words"), (2, "a line with a few words."), (3, "another")], "doc_id long, text string")
     assert sorted(r.text for r in drop_repeated_lines(df).collect()) == ["", "a line with a few words", "another"]
     assert sorted(seen[0]) == [("bucket", "bigint"), ("node", "bigint")]
+
+
+def test_unlike_lines_of_one_language_seldom_share_a_bucket():
+    rng = random.Random(11)
+    syllables = "the er on an re he in ed nd ha at en es of or nt".split()
+    lines = [" ".join("".join(rng.choices(syllables, k=rng.randint(1, 4))) for _ in range(120)) for _ in range(2000)]
+    buckets = np.concatenate([line_dedup.signatures(lines[i:i + 250])[2] for i in range(0, len(lines), 250)])
+    _, sizes = np.unique(buckets, return_counts=True)
+    assert (sizes * (sizes - 1) // 2).sum() < len(lines) // 100
+
+
+def test_a_character_more_at_an_end_of_a_very_short_line(spark):
+    rng, rows = random.Random(12), []
+    for i in range(300):
+        line = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=9))
+        rows += [(2 * i, line), (2 * i + 1, line[1:] if i % 2 else line[:-1])]
+    kept = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("text != ''")
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(0, 600, 2))
