employer_similar_names: character runs are made once per name, not per petition

Symptom: Finding similar employer names spent half of its CPU before any two names were compared.
Evidence: The scan stage of the count of character runs took 106 s of CPU for 1.8 million petitions; its plan cut every petition's name into runs in a filter below the grouping, only to see whether there were any.
Fix: The count explodes runs with explode_outer, for which Spark adds no such filter, and the length filter on names, which worked out every name a second time, is gone: short and null names have no runs and drop out by themselves.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1627 -> 264 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 123 -> 10 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 8106 -> 680 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 261 -> 12 s, peak JVM execution memory of a task 103 -> 103 MB; with hot keys, at 1 GB of input CPU 1593 -> 259 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 119 -> 9 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -25,16 +25,23 @@ def character_runs(c, size: int = 3) -> Column:
     return F.when(F.length(text) >= size, F.array_distinct(runs)).otherwise(F.array().cast("array<string>"))
 
 
+def rarity_bucket(run: Column) -> Column:
+    return F.pmod(F.hash(run), F.lit(RARITY_BUCKETS))
+
+
+def bucket_counts(rows: DataFrame, runs: str) -> DataFrame:
+    """How many runs in the column ``runs`` of ``rows`` each bucket has."""
+    # outer, or Spark would make the runs of all that ``rows`` groups, to leave out rows without any before it groups them
+    return rows.select(F.explode_outer(runs).alias("run")).groupBy(rarity_bucket(F.col("run")).alias("bucket")).agg(F.count("run").alias("count"))
+
+
 def rarest_first(rows: DataFrame, runs: str) -> Column:
     """The column ``runs`` of ``rows`` with the runs that few rows have in front; equal runs stand in the same order everywhere."""
-    def bucket(run: Column) -> Column:
-        return F.pmod(F.hash(run), F.lit(RARITY_BUCKETS))
-
     counts = [0] * RARITY_BUCKETS
-    for row in rows.select(F.explode(runs).alias("run")).groupBy(bucket(F.col("run")).alias("bucket")).count().collect():
+    for row in bucket_counts(rows, runs).collect():
         counts[row["bucket"]] = row["count"]
     table = F.split(F.lit(",".join(map(str, counts))), ",").cast("array<long>")  # a constant once planned
-    placed = F.sort_array(F.transform(runs, lambda run: F.struct(F.get(table, bucket(run)).alias("count"), run.alias("run"))))
+    placed = F.sort_array(F.transform(runs, lambda run: F.struct(F.get(table, rarity_bucket(run)).alias("count"), run.alias("run"))))
     return placed["run"]
 
 
@@ -45,7 +52,8 @@ def similar_pairs(rows: DataFrame, column: str, threshold: float, size: int = 3)
     that at least one has. Texts must be distinct; null and shorter texts than a run are in no pair.
     Returns ``a`` and ``b``, the whole rows with the smaller text first, and ``similarity``.
     """
-    texts = rows.where(F.length(column) >= size).select(F.struct("*").alias("row"), F.col(column).alias("text"), character_runs(column, size).alias("runs"))
+    # null and short texts have no runs and drop out below; a filter here would work out the texts of grouped rows twice
+    texts = rows.select(F.struct("*").alias("row"), F.col(column).alias("text"), character_runs(column, size).alias("runs"))
     # never null, or Spark would check the runs of every input row for null before it groups them
     n = F.coalesce(F.size("runs"), F.lit(0))
     # alike texts share at least this part of their runs, so one of the runs before it

@@ -7,9 +7,11 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from quarry.operators.similarity import similar_pairs
+from quarry.operators.similarity import bucket_counts, character_runs, similar_pairs
 from quarry.plans.employers import similar_names
+from quarry.plans.petitions import raw_petitions
 from test_plans import nodes, plan
 
 
@@ -54,5 +56,16 @@ def test_plan_has_no_cross_join_and_no_python(spark, sf001):
     assert nodes(text, "CartesianProduct") == nodes(text, "BroadcastNestedLoopJoin") == 0 and "Python" not in text
 
 
+def test_runs_are_made_after_grouping(spark, sf001):
+    names = raw_petitions(spark, sf001).groupBy(F.upper("employer_name").alias("name")).count()
+    assert nodes(plan(bucket_counts(names.select(character_runs("name").alias("runs")), "runs")), "Filter") == 0
+
+
+def test_null_and_short_names_of_groups(spark):
+    rows = spark.createDataFrame([(n,) for n in (None, None, "", "ab", "AB", "abcde", "ABCDE", "abcdef")], "name string")
+    names = rows.groupBy(F.upper("name").alias("name")).agg(F.count(F.lit(1)).alias("n"))
+    assert [(tuple(r.a), tuple(r.b), r.similarity) for r in similar_pairs(names, "name", 0.75).collect()] == [(("ABCDE", 2), ("ABCDEF", 1), 0.75)]
+
+
 def test_no_names(spark):
     assert similar_pairs(spark.createDataFrame([], "name string"), "name", 0.75).collect() == []
