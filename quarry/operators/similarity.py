employer_similar_names: unlike names are ruled out by 64 marks per name

Symptom: After the scan, nearly all CPU went into comparing names that share a run of characters but are otherwise unlike.
Evidence: The join stage took 93 s of CPU for 348000 rows on each side; 8 million pairs passed the length and place bounds and were cut into runs again to be compared, and about 11000 of them were alike.
Fix: Every name carries a number whose bits are set by the hashes of its runs. Bits that differ between two names are a lower bound of the runs they don't share, so the join drops nearly all unlike pairs without reading their texts. What is left is still compared exactly. The number replaces a second copy of the name in the shuffled rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1627 -> 264 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 123 -> 10 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 8106 -> 680 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 261 -> 12 s, peak JVM execution memory of a task 103 -> 103 MB; with hot keys, at 1 GB of input CPU 1593 -> 259 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 119 -> 9 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -3,8 +3,9 @@
 Comparing all pairs is out of the question for many texts, and so is comparing all that share any run:
 some runs are in most of the texts. Every text's runs are therefore put into one common order, rare ones
 first. Two texts that are alike enough must then share one of their first few runs, so only those are
-joined on. Where a shared run stands in both texts bounds what they can still have in common, which
-rules out most of the remaining pairs inside the join. What is left is compared exactly.
+joined on. Where a shared run stands in both texts bounds what they can still have in common, and so do
+64 marks that each text has for its runs. That rules out nearly all unlike pairs inside the join, without
+a look at their texts. What is left is compared exactly.
 """
 
 from __future__ import annotations
@@ -25,6 +26,17 @@ def character_runs(c, size: int = 3) -> Column:
     return F.when(F.length(text) >= size, F.array_distinct(runs)).otherwise(F.array().cast("array<string>"))
 
 
+def run_marks(runs) -> Column:
+    """64 marks as the bits of a number, set where a run's hash falls.
+
+    A mark that only one of two texts has stands for at least one run that the other text lacks.
+    """
+    def mark(run: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(run), F.lit(64)))
+
+    return F.aggregate(runs, F.lit(0).cast("bigint"), lambda marks, run: marks.bitwiseOR(mark(run)))
+
+
 def rarity_bucket(run: Column) -> Column:
     return F.pmod(F.hash(run), F.lit(RARITY_BUCKETS))
 
@@ -53,20 +65,21 @@ def similar_pairs(rows: DataFrame, column: str, threshold: float, size: int = 3)
     Returns ``a`` and ``b``, the whole rows with the smaller text first, and ``similarity``.
     """
     # null and short texts have no runs and drop out below; a filter here would work out the texts of grouped rows twice
-    texts = rows.select(F.struct("*").alias("row"), F.col(column).alias("text"), character_runs(column, size).alias("runs"))
+    texts = rows.select(F.struct("*").alias("row"), character_runs(column, size).alias("runs"))
     # never null, or Spark would check the runs of every input row for null before it groups them
     n = F.coalesce(F.size("runs"), F.lit(0))
     # alike texts share at least this part of their runs, so one of the runs before it
     first = F.slice(rarest_first(texts, "runs"), F.lit(1), n - F.ceil(n * threshold - 1e-9).cast("int") + 1)
-    keyed = texts.select("row", "text", n.alias("n"), F.posexplode(first).alias("place", "run"))
+    keyed = texts.withColumn("marks", run_marks("runs")).select("row", n.alias("n"), "marks", F.posexplode(first).alias("place", "run"))
     other = keyed.select(*(F.col(c).alias(f"other_{c}") for c in keyed.columns))
-    ordered = F.col("text") < F.col("other_text")
-    share = threshold / (1 + threshold)  # of the runs of both texts together, that both must have
-    in_common = F.least(F.col("n") - F.col("place"), F.col("other_n") - F.col("other_place"))  # at most
-    possible = in_common >= (F.col("n") + F.col("other_n")) * share - 1e-9
-    common = F.size(F.array_intersect(character_runs("text", size), character_runs("other_text", size)))
+    text, other_text = F.col("row")[column], F.col("other_row")[column]
+    total = F.col("n") + F.col("other_n")
+    least = total * (threshold / (1 + threshold)) - 1e-9  # of the runs of both texts together, that both must have
+    unshared = F.bit_count(F.col("marks").bitwiseXOR(F.col("other_marks")))  # at least
+    in_common = F.least(F.col("n") - F.col("place"), F.col("other_n") - F.col("other_place"), (total - unshared) / 2)  # at most
+    common = F.size(F.array_intersect(character_runs(text, size), character_runs(other_text, size)))
     # nested, so that only possible pairs are compared run by run
-    alike = F.when(ordered & possible, common >= (F.col("n") + F.col("other_n")) * share - 1e-9).otherwise(False)
+    alike = F.when((text < other_text) & (in_common >= least), common >= least).otherwise(False)
     pairs = keyed.join(other, (F.col("run") == F.col("other_run")) & alike)
-    pairs = pairs.select(F.col("row").alias("a"), F.col("other_row").alias("b"), (F.col("n") + F.col("other_n")).alias("total"), common.alias("common")).distinct()
+    pairs = pairs.select(F.col("row").alias("a"), F.col("other_row").alias("b"), total.alias("total"), common.alias("common")).distinct()
     return pairs.select("a", "b", (F.col("common") / (F.col("total") - F.col("common"))).alias("similarity"))

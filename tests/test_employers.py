@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.operators.similarity import bucket_counts, character_runs, similar_pairs
+from quarry.operators.similarity import bucket_counts, character_runs, run_marks, similar_pairs
 from quarry.plans.employers import similar_names
 from quarry.plans.petitions import raw_petitions
 from test_plans import nodes, plan
@@ -61,6 +61,15 @@ def test_runs_are_made_after_grouping(spark, sf001):
     assert nodes(plan(bucket_counts(names.select(character_runs("name").alias("runs")), "runs")), "Filter") == 0
 
 
+def test_marks_never_overstate_what_differs(spark):
+    rng = random.Random(5)
+    names = ["", "abc"] + ["".join(rng.choices("abé ", k=rng.randrange(3, 90))) for _ in range(60)]
+    runs = {n: {n[i:i + 3] for i in range(len(n) - 2)} for n in names}
+    marks = {r.name: r.marks for r in spark.createDataFrame([(n,) for n in names], "name string").select("name", run_marks(character_runs("name")).alias("marks")).collect()}
+    apart = [(((marks[a] ^ marks[b]) % 2**64).bit_count(), len(runs[a] ^ runs[b])) for a in names for b in names]
+    assert all(least <= n for least, n in apart) and any(least > 20 for least, _ in apart)
+
+
 def test_null_and_short_names_of_groups(spark):
     rows = spark.createDataFrame([(n,) for n in (None, None, "", "ab", "AB", "abcde", "ABCDE", "abcdef")], "name string")
     names = rows.groupBy(F.upper("name").alias("name")).agg(F.count(F.lit(1)).alias("n"))
