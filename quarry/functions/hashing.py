petitions_duplicate_audit: rows are compared by a digest of their content

Symptom: The audit returns one row of counts but shuffled more than ten times what it read.
Evidence: For 0.04 GB of petitions the first stage wrote 239 MB, every row with all twelve columns, and the second 257 MB, most of it the same text again to count distinct content.
Fix: The scan replaces all columns but case_id by the SHA-256 digest of their values, each with its length in front and null told from empty text. Rows, case numbers and content are counted as before, so repeated rows still meet as one partial count per task and no key gathers its rows.
Effect: at 1 GB of input CPU 406 -> 318 s, shuffle 4.99 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 537 -> 604 MB; at 6 GB of input CPU 1734 -> 1178 s, shuffle 30.02 -> 9.46 GB, spill 12.48 -> 0.00 GB, read 2.57 -> 2.57 GB, longest task 37 -> 28 s, peak JVM execution memory of a task 1107 -> 503 MB; with hot keys, at 1 GB of input CPU 365 -> 274 s, shuffle 4.94 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 570 -> 604 MB.

@@ -1,4 +1,4 @@
-"""Repeatable hash buckets for sampling, splitting and fold assignment.
+"""Repeatable hash buckets for sampling, splitting and fold assignment, and digests that stand for long values.
 
 A row's bucket depends only on a seed and its key, so a sample or split is the same for any
 partitioning, any run and any engine that has MD5. ``randomSplit`` does not have that
@@ -28,3 +28,13 @@ def md5_bucket(seed: str, *keys, buckets: int = BUCKETS) -> Column:
         parts.append(as_col(k).cast("string"))
     digest = F.md5(F.concat(*parts))
     return (F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % F.lit(buckets)).cast("int")
+
+
+def sha256_digest(*columns) -> Column:
+    """The SHA-256 digest of several values together, 32 bytes that are equal only if every value is.
+
+    Each value goes in with its length in front, and null as a sign of its own, so neither a text that is
+    split otherwise between the columns nor an empty one gives the same digest.
+    """
+    parts = [F.coalesce(F.concat(F.octet_length(text), F.lit(":"), text), F.lit("-")) for text in (as_col(c).cast("string") for c in columns)]
+    return F.unhex(F.sha2(F.concat(*parts), 256))

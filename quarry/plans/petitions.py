@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.casts import lenient_double, lenient_flag, lenient_integral
-from quarry.functions.hashing import md5_bucket
+from quarry.functions.hashing import md5_bucket, sha256_digest
 from quarry.functions.numbers import round_significant, round_significant_sql
 from quarry.functions.text import last_part, name_key
 from quarry.operators import approx, profiling, relational
@@ -447,19 +447,19 @@ LEFT JOIN c ON c."year" IS NOT DISTINCT FROM y."year" AND c.case_status IS NOT D
 def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, distinct rows, distinct case numbers, distinct content (all but case_id), and the repeats.
 
-    Whole rows are grouped once, keeping each distinct row's multiplicity (so the row count
-    needs no second scan); the case-number and content counts then run over the distinct
-    rows only. That shuffles the table about twice, where three distinct counts over the raw
-    rows would expand and shuffle every row three times.
+    Rows are grouped once, keeping each distinct row's multiplicity (so the row count needs no
+    second scan); the case-number and content counts then run over the distinct rows only. The
+    SHA-256 digest of the content stands for it, so no text is shuffled, however long it is.
     """
     raw = raw_petitions(spark, data_dir)
-    content = [c for c in raw.columns if c != "case_id"]
-    distinct_rows = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    # a point in time is told by its microseconds: as text it would be ambiguous when clocks are put back
+    content = [F.unix_micros(c) if kind == "timestamp" else F.col(c) for c, kind in raw.dtypes if c != "case_id"]
+    distinct_rows = raw.groupBy("case_id", sha256_digest(*content).alias("content")).agg(F.count(F.lit(1)).alias("_copies"))
     row = distinct_rows.agg(
         F.sum("_copies").alias("n_rows"),
         F.count(F.lit(1)).alias("n_distinct_rows"),
         F.count_distinct("case_id").alias("n_distinct_case_ids"),
-        F.count_distinct(F.struct(*content)).alias("n_distinct_content"),
+        F.count_distinct("content").alias("n_distinct_content"),
     )
     return row.select(
         F.coalesce(F.col("n_rows"), F.lit(0)).cast("bigint").alias("n_rows"),

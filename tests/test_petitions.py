@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, duckdb_rows
 from quarry.plans import petitions as P
+from quarry.sources.tables import PETITIONS_RAW_SCHEMA
+from test_plans import plan
 
 EXACT = [
     (P.top_certified_employers, P.TOP_CERTIFIED_EMPLOYERS_SQL),
@@ -173,3 +177,25 @@ def test_typed_load_round_trip(spark, folder, scratch):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     got = P.typed_load(spark, data_dir, f"{scratch}/typed")
     assert_same_rows(got, f"WITH {P.TYPED_PETITIONS_SQL[1:]} SELECT * FROM typed", data_dir)
+
+
+def test_duplicate_audit_of_odd_rows(spark, scratch):
+    """Null, empty text, bounds between columns, case, white space and microseconds all tell rows apart."""
+    late = dt.datetime(2016, 1, 1, 0, 0, 0, 1)
+    contents = [("A", "B", None), ("AB", "", None), ("AB", None, None), ("", "AB", None), (None, "AB", None), ("a", "B", None), ("A ", "B", None),
+                ("-", None, None), (None, "-", None), ("A", "B", late), ("A", "B", late.replace(microsecond=2)), (None, None, None)]
+    rows = [(i, *c) for i, c in enumerate(contents)]
+    rows += [(0, *contents[0]), (0, *contents[0]), (50, *contents[0]), (51, *contents[-1]), (0, *contents[1]), (None, *contents[2]), (None, *contents[2])]
+    raw = [(case, status, name, *[None] * 8, at) for case, status, name, at in rows]
+    spark.createDataFrame(raw, PETITIONS_RAW_SCHEMA).write.mode("overwrite").parquet(f"{scratch}/visa_petitions.parquet")
+    assert tuple(P.duplicate_audit(spark, scratch).first()) == (19, 16, 14, 12, 3, 4)
+
+
+def test_duplicate_audit_of_no_rows(spark, scratch):
+    spark.createDataFrame([], PETITIONS_RAW_SCHEMA).write.mode("overwrite").parquet(f"{scratch}/visa_petitions.parquet")
+    assert tuple(P.duplicate_audit(spark, scratch).first()) == (0,) * 6
+
+
+def test_duplicate_audit_shuffles_no_text(spark, sf001):
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)$", plan(P.duplicate_audit(spark, sf001)), flags=re.M)
+    assert shuffled and not any("employer_name" in columns for columns in shuffled)
