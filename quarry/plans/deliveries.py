petitions_fill_coordinates: only cases without a position are joined

Symptom: Filling the few missing coordinates shuffled every petition three times, more than three times what was read.
Evidence: For 0.04 GB of petitions, of which 2 % lack a coordinate, distinct cases were shuffled twice (52 MB to return them, 51 MB to count the pairs of each worksite) and a third time (36 MB) to join all of them with their worksite's usual pair.
Fix: Cases that have a position and a worksite are set apart. The count of pairs and the result read them from the same shuffle, and they skip the join; only the other cases meet the usual pairs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 308 -> 285 s, shuffle 1.24 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 1163 -> 954 s, shuffle 7.52 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 1.51 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 403 -> 369 MB; with hot keys, at 1 GB of input CPU 294 -> 282 s, shuffle 1.24 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -62,17 +62,21 @@ def fill_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     A position is known if both coordinates are. Others take the pair that most cases of exactly the same
     worksite text have, the smaller longitude and then latitude among equals. ``position_source`` is
     ``given``, ``filled`` or ``missing``. Pairs are counted before they meet, so a worksite with
-    very many cases gathers only its distinct pairs.
+    very many cases gathers only its distinct pairs, and the cases that have none.
     """
     rows = typed_petitions(raw_petitions(spark, data_dir)).select("case_id", "worksite", "lon", "lat").distinct()
     known = F.col("lon").isNotNull() & F.col("lat").isNotNull()
-    pairs = rows.where(known & F.col("worksite").isNotNull()).groupBy("worksite", "lon", "lat").agg(F.count(F.lit(1)).alias("n"))
+    placed = known & F.col("worksite").isNotNull()
+    # most cases: they are counted and returned from one shuffle, and need no look at their worksite's usual pair
+    given = rows.where(placed)
+    pairs = given.groupBy("worksite", "lon", "lat").agg(F.count(F.lit(1)).alias("n"))
     usual = pairs.groupBy("worksite").agg(F.min_by(F.struct("lon", "lat"), F.struct(-F.col("n"), "lon", "lat")).alias("usual"))
-    joined = rows.join(usual, "worksite", "left")
+    joined = rows.where(~placed).join(usual, "worksite", "left")
     filled = ~known & F.col("usual").isNotNull()
     source = F.when(known, "given").when(filled, "filled").otherwise("missing")
-    return joined.select("case_id", "worksite", *(F.when(filled, F.col("usual")[c]).otherwise(F.col(c)).alias(c) for c in ("lon", "lat")),
-                         source.alias("position_source"))
+    others = joined.select("case_id", "worksite", *(F.when(filled, F.col("usual")[c]).otherwise(F.col(c)).alias(c) for c in ("lon", "lat")),
+                           source.alias("position_source"))
+    return given.withColumn("position_source", F.lit("given")).union(others)
 
 
 FILL_COORDINATES_SQL = f"""

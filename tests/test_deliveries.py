@@ -9,6 +9,7 @@ import pytest
 from compare import assert_same_rows
 from quarry.plans import deliveries as D
 from quarry.plans.petitions import raw_petitions
+from test_plans import plan
 
 JOBS = [(D.ingest, D.INGEST_SQL), (D.fill_coordinates, D.FILL_COORDINATES_SQL), (D.row_delivery, D.ROW_DELIVERY_SQL)]
 
@@ -53,6 +54,21 @@ def test_most_frequent_pair_fills(spark, scratch):
     assert got[9] == (4.0, None, "missing") and got[11] == (None, None, "missing") and len(got) == 11
 
 
+def test_null_worksites_and_repeated_cases(spark, scratch):
+    petitions(spark, scratch, [
+        (1, None, "6", "6", "1"), (1, None, "6", "6", "2"), (2, None, "NA", "6", "1"), (3, "", "1", "1", "1"), (4, "", None, "1", "1"), (4, "", None, "1", "1"),
+        (5, "a", "2", "2", "1"), (5, "a", "3", "3", "1"), (5, "a", "x", "3", "1"), (6, "A", None, None, "1")])
+    got = sorted((tuple(r) for r in D.fill_coordinates(spark, scratch).collect()), key=repr)
+    assert got == [(1, None, 6.0, 6.0, "given"), (2, None, None, 6.0, "missing"), (3, "", 1.0, 1.0, "given"), (4, "", 1.0, 1.0, "filled"),
+                   (5, "a", 2.0, 2.0, "filled"), (5, "a", 2.0, 2.0, "given"), (5, "a", 3.0, 3.0, "given"), (6, "A", None, None, "missing")]
+
+
+def test_known_positions_are_shuffled_once(spark, sf001):
+    filled = D.fill_coordinates(spark, sf001)
+    filled.collect()
+    assert "ReusedExchange" in plan(filled)
+
+
 def test_actions(spark, odd_dir):
     """An action sees whole rows; what it leaves out is missing from the report, and its errors end the job."""
     raw = raw_petitions(spark, odd_dir)
